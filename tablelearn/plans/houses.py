@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tablelearn.functions.guards import finite, is_finite, safe_div, safe_log1p, safe_sqrt
 from tablelearn.operators import linear
+from tablelearn.operators.profile import equal_width_histogram, missing_profile, pearson
 from tablelearn.operators.moments import Moments, collect_moments, column_means, moments_frame, moments_from_row
 from tablelearn.operators.ranking import add_rank, assign_folds, holdout_split, sample_rows
 from tablelearn.session import scratch_path, ship_package
@@ -213,26 +214,6 @@ def house_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiling
 
-def missing_profile(df: DataFrame, columns, by: str = "batch", extra: dict | None = None) -> DataFrame:
-    """Per group and column: rows, NULLs, rows with any NULL among ``columns`` and extra counts."""
-    any_null = None
-    for c in columns:
-        x = F.col(c).isNull()
-        any_null = x if any_null is None else any_null | x
-    exprs = [F.count(F.lit(1)).alias("n_rows"), F.count_if(any_null).alias("rows_any_null")]
-    exprs += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)]
-    extra = extra or {}
-    exprs += [e.alias(k) for k, e in extra.items()]
-    agg = df.groupBy(by).agg(*exprs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{i}").alias("n_null")) for i, c in enumerate(columns)
-    ])).alias("_p")
-    return agg.select(by, "n_rows", "rows_any_null", *extra.keys(), stacked).select(
-        by, F.col("_p.column_name").alias("column_name"), F.col("n_rows").cast("long").alias("n_rows"),
-        F.col("_p.n_null").cast("long").alias("n_null"), F.col("rows_any_null").cast("long").alias("rows_any_null"),
-        *[F.col(k).cast("long").alias(k) for k in extra])
-
-
 def house_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column, zero prices and row totals of the current listings, per batch."""
     latest = house_feed_latest(spark, data_dir)
@@ -283,30 +264,6 @@ def house_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_summary(dev)
 
 
-def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
-    """Equal-width histogram between min and max: bin, edges, count and density; empty bins included.
-
-    The maximum falls in the last bin; a constant column gives one bin 0 of density 1.
-    """
-    spark = values.sparkSession
-    v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    st = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    schema = "bin int, lower double, upper double, count bigint, density double"
-    if st["n"] == 0:
-        return spark.createDataFrame([], schema)
-    lo, hi, n = float(st["lo"]), float(st["hi"]), int(st["n"])
-    if hi == lo:
-        return spark.createDataFrame([(0, lo, hi, n, 1.0)], schema)
-    w = (hi - lo) / bins
-    b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(w)), F.lit(bins - 1)).cast("int")
-    counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    out = grid.join(F.broadcast(counts), "bin", "left").withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
-    return out.select(
-        "bin", (F.lit(lo) + F.col("bin") * F.lit(w)).alias("lower"), (F.lit(lo) + (F.col("bin") + 1) * F.lit(w)).alias("upper"),
-        "count", (F.col("count") / F.lit(n * w)).alias("density"))
-
-
 def house_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """40-bin equal-width histogram of dev listing prices (NULL and 0 excluded)."""
     dev = house_feed_latest(spark, data_dir).where(
@@ -364,11 +321,6 @@ def candidate_features(prepared: DataFrame) -> dict:
     }
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Pearson r over rows where both are non-null; NULL when either side is constant."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-
-
 def house_candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank candidate derived features by absolute correlation with price on dev listings."""
     dev = house_prepared_features(spark, data_dir).where(F.col("batch") == "dev")
