@@ -12,9 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dataclasses import replace
+
 from tablelearn.functions.keys import box_muller, fast_uniform
 from tablelearn.operators import metrics
 from tablelearn.operators.arrays import array_sums
+from tablelearn.operators.neural import MLPConfig, train_mlp
+from tablelearn.operators.neural import score as mlp_score
 from tablelearn.operators.profile import class_shares
 from tablelearn.operators.ranking import shuffle_batches, three_way_split
 from tablelearn.session import scratch_path, ship_package
@@ -250,3 +254,143 @@ def glyph_generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         va = r["validation"][col] if "validation" in r else None
         rows.append((metric, tr, va, None if tr is None or va is None else tr - va))
     return spark.createDataFrame(rows, "metric string, train double, validation double, gap double")
+
+
+# ---------------------------------------------------------------- perceptrons
+
+BASELINE = MLPConfig()
+ADAM = replace(BASELINE, optimizer="adam", schedule="linear", min_rate_factor=0.1, patience=5)
+EXTENDED = replace(ADAM, layers=(784, 256, 128, 64, 47), init="torch", dropout=0.2, weight_decay=1e-4,
+                   schedule="linear_floor", restore_best=True)
+EXTENDED_ACTIVATIONS = ["relu", "leaky_relu", "silu", "gelu"]
+SEARCH = {
+    "M0": BASELINE,
+    "M1": replace(BASELINE, batch_size=None, rate=0.1),
+    "M2": replace(BASELINE, optimizer="adam", rate=0.001, schedule="linear", patience=5),
+    "M3": replace(BASELINE, layers=(784, 256, 128, 47), optimizer="adam", rate=0.001, schedule="exponential", patience=5),
+    "M4": replace(BASELINE, l2=1e-3),
+}
+
+# Trained networks kept per session and data folder, so later jobs score the same weights.
+_TRAINED: dict = {}
+
+
+def _training_frames(spark: SparkSession, data_dir: str):
+    d = ingest(spark, data_dir).cache()
+    sub = d.where((F.col("split") == "train") & (F.col("train_rank") < F.floor(F.col("n_train") * F.lit(SUBSAMPLE_FRACTION))))
+    return d, sub.select("image_id", "pixels", "label"), d.where(F.col("split") == "validation").select("image_id", "pixels", "label")
+
+
+def trained(spark: SparkSession, data_dir: str, cfg: MLPConfig):
+    key = (id(spark.sparkContext), data_dir, cfg)
+    if key not in _TRAINED:
+        _, train, val = _training_frames(spark, data_dir)
+        _TRAINED[key] = train_mlp(train, val, cfg)
+    return _TRAINED[key]
+
+
+HISTORY_SCHEMA = "epoch int, train_loss double, val_loss double, train_accuracy double, val_accuracy double"
+
+
+def _history(spark, res, extra=None):
+    rows = []
+    for i, h in enumerate(res.history):
+        rec = (h["epoch"], h["train_loss"], h["val_loss"], h["train_accuracy"], h["val_accuracy"])
+        rows.append(rec + (extra(i, h) if extra else ()))
+    return rows
+
+
+def glyph_mlp_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """784-128-64-47 ReLU network, 50 epochs of mini-batch descent (batch 128, rate 0.01): loss per epoch."""
+    res = trained(spark, data_dir, BASELINE)
+    return spark.createDataFrame(_history(spark, res), HISTORY_SCHEMA)
+
+
+def glyph_mlp_adam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline network with Adam, linear rate decay and early stopping (patience 5)."""
+    res = trained(spark, data_dir, ADAM)
+    last = len(res.history) - 1
+    rows = _history(spark, res, lambda i, h: (bool(res.stopped and i == last),))
+    return spark.createDataFrame(rows, HISTORY_SCHEMA + ", stopped boolean")
+
+
+def glyph_mlp_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deeper networks per activation with dropout and weight decay; the best epoch's weights are kept."""
+    rows = []
+    for act in EXTENDED_ACTIVATIONS:
+        res = trained(spark, data_dir, replace(EXTENDED, activation=act))
+        rows += [(act,) + r for r in _history(spark, res, lambda i, h, res=res: (h["epoch"] == res.best_epoch,))]
+    return spark.createDataFrame(rows, "activation string, " + HISTORY_SCHEMA + ", is_best boolean")
+
+
+def _scored_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
+    conf = metrics.confusion_counts(scored, F.col("label"), F.col("predicted"), CLASSES, by=by)
+    return metrics.summary(conf, N_CLASSES, by)
+
+
+def glyph_network_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train each configuration on the same rows; rank by validation accuracy and report gain over M0."""
+    d, _, val = _training_frames(spark, data_dir)
+    rows = []
+    scored = None
+    for name, cfg in SEARCH.items():
+        res = trained(spark, data_dir, cfg)
+        s = mlp_score(val, res.params, cfg.activation, ["image_id", "label"]).withColumn("config", F.lit(name))
+        scored = s if scored is None else scored.unionByName(s)
+        last = res.history[-1] if res.history else {}
+        rows.append((name, len(res.history), float(res.seconds), last.get("train_accuracy")))
+    base = spark.createDataFrame(rows, "config string, epochs_run int, seconds double, train_accuracy double")
+    scored = scored.cache()
+    m = _scored_metrics(scored, ["config"]).select("config", F.col("accuracy").alias("val_accuracy"),
+                                                    F.col("macro_f1_all").alias("val_macro_f1"))
+    ce = scored.groupBy("config").agg(
+        F.avg(-F.log(F.least(F.greatest(F.col("p_true"), F.lit(P_CLIP)), F.lit(1 - P_CLIP)))).alias("val_loss"))
+    out = base.join(m, "config").join(ce, "config")
+    from pyspark.sql import Window
+
+    w = Window.orderBy(F.col("val_accuracy").desc(), F.col("config"))
+    m0 = F.max(F.when(F.col("config") == "M0", F.col("val_accuracy"))).over(Window.partitionBy())
+    out = out.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
+        "gain_pct", F.when(m0 > 0, 100 * (F.col("val_accuracy") - m0) / m0))
+    best = out.orderBy("rank").first()["config"]
+    test = d.where(F.col("split") == "test")
+    best_res = trained(spark, data_dir, SEARCH[best])
+    _SEARCH_TEST[(id(spark.sparkContext), data_dir)] = (best, mlp_score(test, best_res.params, SEARCH[best].activation,
+                                                                         ["image_id", "label"]))
+    return out.select("config", "epochs_run", "seconds", "train_accuracy", "val_accuracy", "val_loss", "val_macro_f1",
+                      "rank", "gain_pct")
+
+
+_SEARCH_TEST: dict = {}
+
+
+def best_search_config(spark: SparkSession, data_dir: str) -> str:
+    key = (id(spark.sparkContext), data_dir)
+    if key not in _SEARCH_TEST:
+        glyph_network_search(spark, data_dir).collect()
+    return _SEARCH_TEST[key][0]
+
+
+def glyph_noise_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and macro F1 of the baseline, Adam and best searched networks on noisy test glyphs."""
+    test = ingest(spark, data_dir).where(F.col("split") == "test")
+    noisy_rows = noisy(test).cache()
+    models = {"baseline": BASELINE, "adam": ADAM, "search_best": SEARCH[best_search_config(spark, data_dir)]}
+    scored = None
+    for name, cfg in models.items():
+        res = trained(spark, data_dir, cfg)
+        s = mlp_score(noisy_rows, res.params, cfg.activation, ["image_id", "sigma", "label"]).withColumn("model", F.lit(name))
+        scored = s if scored is None else scored.unionByName(s)
+    m = _scored_metrics(scored, ["model", "sigma"]).select("model", "sigma", "accuracy", F.col("macro_f1_all").alias("macro_f1"))
+    from pyspark.sql import Window
+
+    a0 = F.max(F.when(F.col("sigma") == 0, F.col("accuracy"))).over(Window.partitionBy("model"))
+    m = m.withColumn("drop_pct", F.when(a0 > 0, 100 * (a0 - F.col("accuracy")) / a0))
+    top = max(NOISE_LEVELS)
+    a_top = F.max(F.when(F.col("sigma") == top, F.col("accuracy"))).over(Window.partitionBy("model"))
+    m = m.withColumn("_atop", a_top)
+    rank = Window.orderBy(F.col("_atop").desc(), F.col("model"))
+    best = m.select("model", "_atop").distinct().withColumn("_r", F.row_number().over(rank)).where("_r = 1").select(
+        F.col("model").alias("_best"))
+    return m.join(F.broadcast(best), F.col("model") == F.col("_best"), "left").select(
+        "model", "sigma", "accuracy", "macro_f1", "drop_pct", F.col("_best").isNotNull().alias("most_robust"))
