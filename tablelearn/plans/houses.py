@@ -78,6 +78,22 @@ def house_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_listings(read_feed(spark, data_dir))
 
 
+def house_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the feed through the streaming upsert and return the current listings it maintains."""
+    from tablelearn.streaming.feed import read_current_listings, start_current_listings
+
+    base = scratch_path(spark, "house-feed-stream")
+    q = start_current_listings(spark, table_path_of(data_dir, "houses"), base + "/table", base + "/checkpoint")
+    q.awaitTermination()
+    return read_current_listings(spark, base + "/table")
+
+
+def table_path_of(data_dir: str, name: str) -> str:
+    from tablelearn.sources.tables import table_path
+
+    return table_path(data_dir, name)
+
+
 # ---------------------------------------------------------------- preparation
 
 def area_m2(area: Column, unit: Column) -> Column:
