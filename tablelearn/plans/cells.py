@@ -509,3 +509,81 @@ def cell_rebalancing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = row_curve_areas(row_curve(scored, "p1", F.col("diagnosis"), "sample_id", by=["strategy"]), by=["strategy"])
     return counts.join(areas, "strategy", "left").select(
         "strategy", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "tp", "tn", "fp", "fn")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+_CELL_PROFILE_COLS = [f.name for f in CELL_SAMPLES.fields if f.name not in ("sample_id", "batch")]
+
+CELL_MISSING_PROFILE_SQL = (
+    "WITH per_batch AS (SELECT batch, count(*) AS n_rows, count_if("
+    + " OR ".join(f'"{c}" IS NULL' for c in _CELL_PROFILE_COLS) + ") AS rows_any_null, "
+    + ", ".join(f'count_if("{c}" IS NULL) AS "n_{c}"' for c in _CELL_PROFILE_COLS)
+    + " FROM cell_samples GROUP BY batch) "
+    + " UNION ALL ".join(f"""SELECT batch, '{c}' AS column_name, n_rows, "n_{c}" AS n_null, rows_any_null FROM per_batch"""
+                         for c in _CELL_PROFILE_COLS)
+)
+
+CELL_CLASS_DISTRIBUTION_SQL = """
+SELECT batch, Diagnosis::INT AS diagnosis, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY batch) AS share
+FROM cell_samples GROUP BY batch, Diagnosis::INT"""
+
+CELL_BINARY_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT batch,
+    count_if({SCORE_COLUMN} IS NOT NULL AND Diagnosis = 1 AND {SCORE_COLUMN} >= {SCORE_THRESHOLD}) AS tp,
+    count_if({SCORE_COLUMN} IS NOT NULL AND Diagnosis = 0 AND {SCORE_COLUMN} < {SCORE_THRESHOLD}) AS tn,
+    count_if({SCORE_COLUMN} IS NOT NULL AND Diagnosis = 0 AND {SCORE_COLUMN} >= {SCORE_THRESHOLD}) AS fp,
+    count_if({SCORE_COLUMN} IS NOT NULL AND Diagnosis = 1 AND {SCORE_COLUMN} < {SCORE_THRESHOLD}) AS fn,
+    count_if({SCORE_COLUMN} IS NULL) AS excluded
+  FROM cell_samples GROUP BY batch),
+r AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall FROM c)
+SELECT batch, tp, tn, fp, fn, excluded,
+       CASE WHEN tp + tn + fp + fn = 0 THEN 0 ELSE (tp + tn) / (tp + tn + fp + fn) END AS accuracy, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM r"""
+
+CELL_OUTLIER_FENCES_SQL = (
+    "WITH q AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 "
+        f"FROM cell_samples WHERE batch = '{TRAIN_BATCH}'" for c in MEASURES)
+    + "), f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q), m AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count_if(batch = '{TRAIN_BATCH}' AND ({c} < lower OR {c} > upper)) AS masked_dev, "
+        f"count_if(batch = '{TEST_BATCH}' AND ({c} < lower OR {c} > upper)) AS masked_test "
+        f"FROM cell_samples, f WHERE f.column_name = '{c}'" for c in MEASURES)
+    + ") SELECT f.column_name, q1, q3, lower, upper, masked_dev, masked_test FROM f JOIN m USING (column_name)"
+)
+
+_CODE_SQL = {
+    "CellType": "CASE CellType WHEN 'Epthlial' THEN 0.0 WHEN 'Mesnchymal' THEN 1.0 WHEN '???' THEN 2.0 END",
+    "GeneticMutation": "CASE GeneticMutation WHEN 'Absnt' THEN 0.0 WHEN 'Presnt' THEN 1.0 END",
+}
+
+CELL_COMPLETE_CASE_SQL = (
+    "WITH enc AS (SELECT sample_id, CASE WHEN batch = '" + TRAIN_BATCH + "' THEN 'train' ELSE 'test' END AS split, "
+    + ", ".join(MEASURES) + ", " + ", ".join(f"{v} AS {k}" for k, v in _CODE_SQL.items())
+    + f", Diagnosis::INT AS diagnosis FROM cell_samples WHERE batch IN ('{TRAIN_BATCH}', '{TEST_BATCH}')), "
+    + "kept AS (SELECT * FROM enc WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in FEATURES) + "), "
+    + "st AS (SELECT " + ", ".join(
+        f"avg({c}) AS m_{c}, CASE WHEN coalesce(stddev_samp({c}), 0) = 0 THEN 1 ELSE stddev_samp({c}) END AS s_{c}"
+        for c in MEASURES) + " FROM kept WHERE split = 'train') "
+    + "SELECT sample_id, split, " + ", ".join(f"({c} - m_{c}) / s_{c} AS {c}" for c in MEASURES)
+    + ", CellType, GeneticMutation, diagnosis FROM kept, st"
+)
+
+_CORR_COLS = FEATURES + ["Diagnosis"]
+_CORR_EXPR = {c: _CODE_SQL.get(c, c) for c in _CORR_COLS}
+
+CELL_CORRELATION_PAIRS_SQL = (
+    f"WITH d AS (SELECT " + ", ".join(f"({e})::DOUBLE AS {c}" for c, e in _CORR_EXPR.items())
+    + f" FROM cell_samples WHERE batch = '{TRAIN_BATCH}'), p AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS x, '{b}' AS y, regr_count({b}, {a}) AS n, CASE WHEN regr_count({b}, {a}) >= 2 AND "
+        f"regr_sxx({b}, {a}) * regr_syy({b}, {a}) > 0 THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS r FROM d"
+        for i, a in enumerate(_CORR_COLS) for b in _CORR_COLS[i + 1:])
+    + ") SELECT x, y, n, r, round_even(r, 2) AS r2, coalesce(abs(r) > 0.8, false) AS high FROM p"
+)

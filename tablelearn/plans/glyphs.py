@@ -394,3 +394,51 @@ def glyph_noise_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("model").alias("_best"))
     return m.join(F.broadcast(best), F.col("model") == F.col("_best"), "left").select(
         "model", "sigma", "accuracy", "macro_f1", "drop_pct", F.col("_best").isNotNull().alias("most_robust"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+def _order_hash(salt: str, key: str, extra: str | None = None) -> str:
+    """DuckDB form of the keyed order hash (seed 42), optionally mixing a column such as the epoch."""
+    mid = f"'{SEED}:{salt}:' || CAST({extra} AS VARCHAR) || ':'" if extra else f"'{SEED}:{salt}:'"
+    return f"('0x' || substr(md5({mid} || CAST({key} AS VARCHAR)), 1, 13))::BIGINT"
+
+
+LABEL_COVERAGE_SQL = f"""
+WITH ids AS (SELECT DISTINCT image_id FROM glyph_labels),
+per AS (SELECT image_id, count(*) AS r, count(DISTINCT label) AS k FROM glyph_labels GROUP BY image_id)
+SELECT
+  (SELECT count(*) FROM glyph_images) AS images,
+  (SELECT count_if(pixels IS NULL OR len(pixels) <> {N_PIXELS}
+     OR len(list_filter(pixels, lambda x: x IS NULL OR x < 0 OR x > {PIXEL_MAX})) > 0) FROM glyph_images) AS bad_images,
+  (SELECT count(*) FROM glyph_labels) AS label_rows,
+  (SELECT coalesce(sum(r - 1), 0) FROM per)::BIGINT AS repeated_label_rows,
+  (SELECT count_if(k > 1) FROM per) AS conflicting_images,
+  (SELECT count_if(label < 0 OR label > {N_CLASSES - 1}) FROM glyph_labels) AS bad_labels,
+  (SELECT count(*) FROM glyph_images WHERE image_id NOT IN (SELECT image_id FROM ids)) AS unlabeled_images,
+  (SELECT count(*) FROM ids WHERE image_id NOT IN (SELECT image_id FROM glyph_images)) AS orphan_labels"""
+
+CLASS_DISTRIBUTION_SQL = """
+WITH p AS (SELECT i.image_id, l.label FROM glyph_images i JOIN (SELECT DISTINCT image_id, label FROM glyph_labels) l USING (image_id))
+SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM p GROUP BY label"""
+
+_SPLIT_CTE = f"""
+p AS (SELECT i.image_id, l.label FROM glyph_images i JOIN (SELECT DISTINCT image_id, label FROM glyph_labels) l USING (image_id)),
+r AS (SELECT *, row_number() OVER (ORDER BY {_order_hash('glyph-split', 'image_id')}, image_id) - 1 AS rk,
+  count(*) OVER () AS n FROM p),
+c AS (SELECT *, floor(n * 0.2) AS n_test, floor((n - floor(n * 0.2)) * 0.25) AS n_val FROM r),
+train AS (SELECT image_id, label, rk - n_test - n_val AS train_rank, n - n_test - n_val AS n_train
+          FROM c WHERE rk >= n_test + n_val)"""
+
+TRAIN_SUBSAMPLE_SQL = f"""
+WITH {_SPLIT_CTE}
+SELECT image_id, label FROM train WHERE train_rank < floor(n_train * {SUBSAMPLE_FRACTION})"""
+
+SHUFFLE_BATCHES_SQL = f"""
+WITH {_SPLIT_CTE},
+sub AS (SELECT image_id FROM train WHERE train_rank < floor(n_train * {SUBSAMPLE_FRACTION})),
+e AS (SELECT range::INT AS epoch FROM range(1, 6)),
+x AS (SELECT epoch, image_id FROM e, sub)
+SELECT epoch, image_id,
+  ((row_number() OVER (PARTITION BY epoch ORDER BY {_order_hash('epoch', 'image_id', 'epoch')}, image_id) - 1) // 128)::INT AS batch
+FROM x"""

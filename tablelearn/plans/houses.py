@@ -693,3 +693,86 @@ def house_solver_comparison(spark: SparkSession, data_dir: str, rate: float = 0.
     errs = linear.regression_errors(scored, "precio", preds, by=["split"])
     parts = F.split(F.col("model"), r"\|")
     return errs.select(parts[0].alias("model"), parts[1].alias("solver"), "split", "n", "mse", "rmse", "mae")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+# Current row per listing: latest scrape, then greatest price, then the remaining columns in order (NULL lowest).
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in FEED_COLUMNS if c not in ("listing_id", "scraped_at", "precio"))
+LATEST_LISTINGS_SQL = f"""
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id
+    ORDER BY scraped_at DESC, precio DESC NULLS LAST, {_TIE_BREAK}) AS _rn
+  FROM houses) WHERE _rn = 1"""
+
+_PROFILE_COLS = [c for c in FEED_COLUMNS if c not in ("listing_id", "batch")]
+
+MISSING_PROFILE_SQL = (
+    f"WITH latest AS ({LATEST_LISTINGS_SQL}), per_batch AS (SELECT batch, count(*) AS n_rows, "
+    + "count_if(" + " OR ".join(f"{c} IS NULL" for c in _PROFILE_COLS) + ") AS rows_any_null, "
+    + "count_if(precio = 0) AS zero_price, "
+    + ", ".join(f"count_if({c} IS NULL) AS n_{c}" for c in _PROFILE_COLS)
+    + " FROM latest GROUP BY batch) "
+    + " UNION ALL ".join(
+        f"SELECT batch, '{c}' AS column_name, n_rows, n_{c} AS n_null, rows_any_null, zero_price FROM per_batch"
+        for c in _PROFILE_COLS)
+)
+
+FLOOR_RULE_SQL = f"""
+WITH latest AS ({LATEST_LISTINGS_SQL})
+SELECT count_if(pisos IS NULL) AS n_matching,
+       count_if(pisos IS NULL AND (tipo IS NULL OR tipo <> 'depto')) AS n_violating,
+       count_if(pisos IS NULL AND (tipo IS NULL OR tipo <> 'depto')) = 0 AS holds
+FROM latest WHERE batch = 'dev'"""
+
+REGION_SUMMARY_SQL = (
+    f"WITH latest AS ({LATEST_LISTINGS_SQL}), "
+    "regions AS (SELECT * FROM (VALUES " + ", ".join(f"('{n}', {a}, {o})" for n, a, o in CITY_BOXES)
+    + ") t(region, clat, clon)), inside AS (SELECT r.region, l.* FROM latest l JOIN regions r "
+    f"ON abs(l.lat - r.clat) < {BOX_HALF_WIDTH} AND abs(l.lon - r.clon) < {BOX_HALF_WIDTH} WHERE l.batch = 'dev') "
+    + " UNION ALL ".join(
+        f"SELECT region, '{c}' AS column_name, count(*) AS n_rows, count({c}) AS n, avg({c}::DOUBLE) AS mean, "
+        f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS std, min({c}::DOUBLE) AS min, "
+        f"max({c}::DOUBLE) AS max FROM inside GROUP BY region" for c in SUMMARY_COLUMNS)
+)
+
+UNIT_AUDIT_SQL = f"""
+WITH latest AS ({LATEST_LISTINGS_SQL})
+SELECT batch, unidades, count(*) AS n, coalesce(unidades = 'sqft', false) AS converted,
+       min(area) AS min_area, max(area) AS max_area,
+       min(CASE WHEN unidades = 'sqft' THEN area * {SQFT_TO_M2} ELSE area END) AS min_area_m2,
+       max(CASE WHEN unidades = 'sqft' THEN area * {SQFT_TO_M2} ELSE area END) AS max_area_m2
+FROM latest GROUP BY batch, unidades"""
+
+PRICE_HISTOGRAM_SQL = f"""
+WITH latest AS ({LATEST_LISTINGS_SQL}),
+v AS (SELECT precio AS v FROM latest WHERE batch = 'dev' AND precio IS NOT NULL AND precio <> 0),
+st AS (SELECT min(v) AS lo, max(v) AS hi, count(*) AS n, (max(v) - min(v)) / 40 AS w FROM v),
+b AS (SELECT least(floor((v - lo) / w), 39)::INT AS bin, count(*) AS c FROM v, st GROUP BY 1),
+bins AS (SELECT range::INT AS bin FROM range(40))
+SELECT bins.bin, lo + bins.bin * w AS lower, lo + (bins.bin + 1) * w AS upper, coalesce(b.c, 0) AS count,
+       coalesce(b.c, 0) / (n * w) AS density
+FROM bins CROSS JOIN st LEFT JOIN b ON b.bin = bins.bin"""
+
+_FEATURE_SQL = ", ".join(FEATURES)
+PREPARED_FEATURES_SQL = f"""
+WITH latest AS ({LATEST_LISTINGS_SQL}),
+kept AS (SELECT * FROM latest WHERE precio IS NOT NULL AND precio <> 0),
+m AS (SELECT avg(edad) AS mean_edad FROM kept WHERE batch = 'dev'),
+base AS (
+  SELECT listing_id, batch, precio, metros_cubiertos,
+         CASE WHEN unidades = 'sqft' THEN area * {SQFT_TO_M2} ELSE area END AS area_m2,
+         coalesce(pisos, 1.0) AS pisos, ambientes::DOUBLE AS ambientes, coalesce(edad, mean_edad) AS edad,
+         pileta::INT::DOUBLE AS pileta,
+         coalesce((tipo = 'depto')::INT::DOUBLE, 0.0) AS tipo_depto, coalesce((tipo = 'ph')::INT::DOUBLE, 0.0) AS tipo_ph
+  FROM kept, m),
+feat AS (
+  SELECT *, CASE WHEN area_m2 <> 0 THEN metros_cubiertos / area_m2 END AS cubiertos_ratio,
+         metros_cubiertos * pisos AS cubiertos_x_pisos,
+         CASE WHEN area_m2 > -1 THEN ln(1 + area_m2) END AS log_area,
+         CASE WHEN area_m2 >= 0 THEN sqrt(area_m2) END AS sqrt_area,
+         area_m2 * ambientes AS area_x_ambientes, ambientes * pisos AS ambientes_x_pisos
+  FROM base)
+SELECT listing_id, batch, precio, {_FEATURE_SQL} FROM feat
+WHERE {" AND ".join(f"{f} IS NOT NULL AND isfinite({f})" for f in FEATURES)}"""
+

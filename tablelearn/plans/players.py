@@ -401,3 +401,99 @@ def player_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ovr.join(th, "cls", "left").join(rows, "cls", "left")
     return out.select(F.col("cls").cast("int").alias("war_class"), "roc_threshold", "pr_threshold", "roc_row", "pr_row",
                       "precision_ovr", "recall_ovr", "f1_ovr")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+def _order_hash(salt: str, key: str) -> str:
+    """DuckDB form of the keyed order hash used by the splits (seed 42)."""
+    return f"('0x' || substr(md5('{SEED}:{salt}:' || CAST({key} AS VARCHAR)), 1, 13))::BIGINT"
+
+
+_VALID_DEV = "SELECT * FROM player_seasons WHERE batch = 'dev' AND poss >= 0 AND mp >= 0"
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH r AS (SELECT season_row_id, war_class,
+  row_number() OVER (ORDER BY {_order_hash('split', 'season_row_id')}, season_row_id) - 1 AS rk,
+  count(*) OVER () AS n FROM ({_VALID_DEV}))
+SELECT season_row_id, CASE WHEN rk < floor(n * 0.2) THEN 'validation' ELSE 'train' END AS split, war_class FROM r"""
+
+FOLD_ASSIGNMENT_SQL = f"""
+WITH r AS (SELECT season_row_id,
+  row_number() OVER (ORDER BY {_order_hash('folds', 'season_row_id')}, season_row_id) - 1 AS rk,
+  count(*) OVER () AS n FROM ({_VALID_DEV})),
+q AS (SELECT *, n // 5 AS q, n % 5 AS rem FROM r)
+SELECT season_row_id, (CASE WHEN rk < rem * (q + 1) THEN rk // (q + 1) ELSE rem + (rk - rem * (q + 1)) // q END)::INT AS fold
+FROM q"""
+
+DUPLICATE_COUNT_SQL = """
+WITH g AS (SELECT batch, count(*) AS c FROM player_seasons GROUP BY batch, poss, mp, raptor_total, pace_impact, war_class),
+d AS (SELECT batch, sum(c - 1) AS n_duplicates FROM g GROUP BY batch)
+SELECT p.batch, count(*) AS n_rows, any_value(d.n_duplicates)::BIGINT AS n_duplicates,
+  count_if(poss IS NULL OR mp IS NULL OR raptor_total IS NULL OR pace_impact IS NULL OR war_class IS NULL) AS rows_any_null,
+  count_if(poss < 0 OR mp < 0) AS n_negative, count_if(mp = 0) AS n_zero_mp
+FROM player_seasons p JOIN d USING (batch) GROUP BY p.batch"""
+
+STANDARDIZE_SELF_SQL = (
+    "WITH dev AS (SELECT * FROM player_seasons WHERE batch = 'dev'), st AS (SELECT "
+    + ", ".join(f"avg({c}::DOUBLE) AS m_{c}, stddev_samp({c}::DOUBLE) AS s_{c}" for c in STATS)
+    + ") SELECT season_row_id, "
+    + ", ".join(f"CASE WHEN coalesce(s_{c}, 0) = 0 THEN {c}::DOUBLE ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in STATS)
+    + ", war_class FROM dev, st"
+)
+STANDARDIZE_SELF_SQL = STANDARDIZE_SELF_SQL.replace(") SELECT season_row_id", " FROM dev) SELECT season_row_id", 1)
+
+_RULE_SQL = f"CASE WHEN raptor_total < {RULE_CUTS[0]} THEN 1 WHEN raptor_total > {RULE_CUTS[1]} THEN 3 ELSE 2 END"
+
+RULE_CONFUSION_SQL = f"""
+WITH t AS (SELECT war_class, {_RULE_SQL} AS predicted FROM player_seasons WHERE batch = 'test'),
+grid AS (SELECT a.c AS war_class, b.c AS predicted FROM (VALUES (1), (2), (3)) a(c), (VALUES (1), (2), (3)) b(c)),
+cnt AS (SELECT war_class, predicted, count(*) AS n FROM t GROUP BY ALL),
+g AS (SELECT grid.war_class, grid.predicted, coalesce(cnt.n, 0) AS n FROM grid LEFT JOIN cnt USING (war_class, predicted))
+SELECT war_class, predicted, n,
+  CASE WHEN sum(n) OVER (PARTITION BY war_class) = 0 THEN 0 ELSE n / sum(n) OVER (PARTITION BY war_class) END AS row_share
+FROM g"""
+
+RULE_METRICS_SQL = f"""
+WITH t AS (SELECT war_class AS y, {_RULE_SQL} AS p FROM player_seasons WHERE batch = 'test'),
+k AS (SELECT * FROM (VALUES (1), (2), (3)) v(c)),
+pc AS (SELECT c, count_if(y = c AND p = c) AS tp, count_if(y = c) AS sup, count_if(p = c) AS pt FROM k, t GROUP BY c),
+m AS (SELECT *, CASE WHEN pt = 0 THEN 0 ELSE tp / pt END AS prec, CASE WHEN sup = 0 THEN 0 ELSE tp / sup END AS rec FROM pc),
+f AS (SELECT *, CASE WHEN prec + rec = 0 THEN 0 ELSE 2 * prec * rec / (prec + rec) END AS f1 FROM m),
+s AS (SELECT sum(sup) AS n, sum(tp) / sum(sup) AS accuracy,
+  avg(prec) FILTER (WHERE sup > 0) AS mp, avg(rec) FILTER (WHERE sup > 0) AS mr,
+  sum(f1) / 3 AS macro_f1_all, avg(f1) FILTER (WHERE sup > 0) AS macro_f1_supported FROM f)
+SELECT n, accuracy, mp AS macro_precision, mr AS macro_recall, 2 * mp * mr / (mp + mr + 1e-10) AS f1_of_macro,
+  macro_f1_all, macro_f1_supported FROM s"""
+
+THRESHOLD_CURVES_SQL = """
+WITH t AS (SELECT * FROM player_seasons WHERE batch = 'test'),
+s AS (SELECT 1 AS cls, -raptor_total AS score, war_class FROM t UNION ALL
+      SELECT 2, -abs(raptor_total), war_class FROM t UNION ALL
+      SELECT 3, raptor_total, war_class FROM t),
+g AS (SELECT cls, score AS threshold, count_if(war_class = cls) AS tp_at, count(*) AS c_at FROM s GROUP BY cls, score),
+tot AS (SELECT cls, count_if(war_class = cls) AS pos, count(*) AS total FROM s GROUP BY cls),
+c AS (SELECT cls, threshold,
+  sum(tp_at) OVER (PARTITION BY cls ORDER BY threshold DESC) AS tp,
+  sum(c_at) OVER (PARTITION BY cls ORDER BY threshold DESC) AS cnt FROM g)
+SELECT c.cls::INT AS war_class, threshold, tp::BIGINT AS tp, (cnt - tp)::BIGINT AS fp,
+  CASE WHEN pos = 0 THEN 0 ELSE tp / pos END AS tpr,
+  CASE WHEN total - pos = 0 THEN 0 ELSE (cnt - tp) / (total - pos) END AS fpr, tp / cnt AS precision
+FROM c JOIN tot USING (cls)"""
+
+STAT_SUMMARY_SQL = (
+    "WITH dev AS (SELECT * FROM player_seasons WHERE batch = 'dev'), long AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, war_class, {c}::DOUBLE AS v FROM dev" for c in STATS)
+    + "), both_ AS (SELECT column_name, war_class, v FROM long UNION ALL SELECT column_name, NULL, v FROM long), "
+    "q AS (SELECT column_name, war_class, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, max(v) AS max, "
+    "quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 "
+    "FROM both_ GROUP BY column_name, war_class), "
+    "w AS (SELECT q.column_name, q.war_class, "
+    "min(b.v) FILTER (WHERE b.v >= q1 - 1.5 * (q3 - q1)) AS whisker_low, "
+    "max(b.v) FILTER (WHERE b.v <= q3 + 1.5 * (q3 - q1)) AS whisker_high, "
+    "count_if(b.v < q1 - 1.5 * (q3 - q1) OR b.v > q3 + 1.5 * (q3 - q1)) AS n_outliers "
+    "FROM q JOIN both_ b ON b.column_name = q.column_name AND b.war_class IS NOT DISTINCT FROM q.war_class "
+    "GROUP BY q.column_name, q.war_class) "
+    "SELECT q.column_name, q.war_class, n, mean, std, min, max, q1, median, q3, whisker_low, whisker_high, n_outliers "
+    "FROM q JOIN w ON q.column_name = w.column_name AND q.war_class IS NOT DISTINCT FROM w.war_class"
+)
