@@ -48,12 +48,13 @@ def row_curve(df: DataFrame, score: str, label: Column, key: str, by: list[str]
     """
     by = list(by or [])
     d = df.withColumn("_y", label.cast("long"))
-    totals = d.groupBy(*by).agg(F.sum("_y").alias("_P"), F.count(F.lit(1)).alias("_T")) if by else None
-    cum = prefix_sums(d, [F.col(score).desc(), F.col(key).asc()], {"tp": F.col("_y"), "i": F.lit(1)}, by)
-    if by:
-        cum = cum.join(F.broadcast(totals), by, "inner")
-    else:
-        cum = cum.withColumns({"_P": F.sum("_y").over(Window.partitionBy()), "_T": F.count(F.lit(1)).over(Window.partitionBy())})
+    # Without groups, one constant group keeps the totals an aggregate (one row per group) instead of a window over every row.
+    groups = by or ["_g"]
+    if not by:
+        d = d.withColumn("_g", F.lit(0))
+    totals = d.groupBy(*groups).agg(F.sum("_y").alias("_P"), F.count(F.lit(1)).alias("_T"))
+    cum = prefix_sums(d, [F.col(score).desc(), F.col(key).asc()], {"tp": F.col("_y"), "i": F.lit(1)}, groups)
+    cum = cum.join(F.broadcast(totals), groups, "inner")
     cum = cum.withColumn("_N", F.col("_T") - F.col("_P")).withColumn("cum_fp", F.col("cum_i") - F.col("cum_tp"))
     tp_prev = F.col("cum_tp") - F.col("_y")
     i_prev = F.col("cum_i") - 1

@@ -44,22 +44,27 @@ def pearson(x: Column, y: Column) -> Column:
 
 
 def correlation_pairs(df: DataFrame, columns, ordered: bool = False) -> DataFrame:
-    """Pearson r and pairwise-complete counts for each pair (i < j, or every ordered pair) in one pass."""
+    """Pearson r and pairwise-complete counts for each pair (i < j, or every ordered pair) in one pass.
+
+    Every row is exploded into one (pair, x, y) record per column pair and
+    aggregated by pair.  The generated code stays the size of one pair, and
+    each task pre-aggregates to one row per pair before the shuffle, so the
+    exchange holds pairs times tasks rows whatever the table size.
+    """
     cols = list(columns)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    exprs = []
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        exprs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{i}_{j}"), pearson(a, b).alias(f"r_{i}_{j}")]
-    agg = df.agg(*exprs)
-    items = []
-    for i, j in pairs:
-        items.append(F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"),
-                              F.col(f"n_{i}_{j}").cast("long").alias("n"), F.col(f"r_{i}_{j}").alias("r")))
-        if ordered:
-            items.append(F.struct(F.lit(cols[j]).alias("x"), F.lit(cols[i]).alias("y"),
-                                  F.col(f"n_{i}_{j}").cast("long").alias("n"), F.col(f"r_{i}_{j}").alias("r")))
-    return agg.select(F.explode(F.array(*items)).alias("_p")).select("_p.*")
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).cast("double").alias("a"),
+                 F.col(cols[j]).cast("double").alias("b")) for i, j in pairs])).alias("_p")).select("_p.*")
+    agg = long.groupBy("i", "j").agg(
+        F.count_if(F.col("a").isNotNull() & F.col("b").isNotNull()).cast("long").alias("n"),
+        pearson(F.col("a"), F.col("b")).alias("r"))
+    names = F.array(*[F.lit(c) for c in cols])
+    x, y = F.element_at(names, F.col("i") + 1), F.element_at(names, F.col("j") + 1)
+    if not ordered:
+        return agg.select(x.alias("x"), y.alias("y"), "n", "r")
+    both = F.explode(F.array(F.struct(x.alias("x"), y.alias("y")), F.struct(y.alias("x"), x.alias("y")))).alias("_o")
+    return agg.select(both, "n", "r").select("_o.x", "_o.y", "n", "r")
 
 
 def unpivot(df: DataFrame, keep: list[str], columns, name: str = "column_name", value: str = "v") -> DataFrame:

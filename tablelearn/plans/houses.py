@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tablelearn.functions.guards import finite, is_finite, safe_div, safe_log1p, safe_sqrt
 from tablelearn.operators import linear
+from tablelearn.operators.curves import prefix_sums
 from tablelearn.operators.profile import equal_width_histogram, missing_profile, pearson
 from tablelearn.operators.moments import Moments, collect_moments, column_means, moments_frame, moments_from_row
 from tablelearn.operators.ranking import add_rank, assign_folds, holdout_split, sample_rows
@@ -136,9 +137,10 @@ class HousePrep:
             "ambientes_x_pisos": F.col("ambientes") * F.col("pisos"),
         }
         d = d.withColumns({k: finite(v) for k, v in derived.items()})
+        # Derived features are already NULL unless finite; base features are checked here.
         ok = None
         for f in FEATURES:
-            c = is_finite(F.col(f))
+            c = F.col(f).isNotNull() if f in derived else is_finite(F.col(f))
             ok = c if ok is None else ok & c
         return d.where(ok).select("listing_id", "batch", "precio", *FEATURES)
 
@@ -626,8 +628,9 @@ def house_learning_curve(spark: SparkSession, data_dir: str, step: int = 50) ->
     ranked = ranked.where(F.floor(F.col("_r") / step) < F.floor(F.col("_n") / step)).withColumn("block", F.floor(F.col("_r") / step))
     blocks = moments_frame(ranked, cols, by=["block"], shift=shift)
     sums = [c for c in blocks.columns if c != "block"]
-    w = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = blocks.select("block", *[F.sum(c).over(w).alias(c) for c in sums])
+    # Running totals over blocks, range-partitioned: no task holds every block.
+    cum = prefix_sums(blocks, [F.col("block").asc()], {c: F.col(c) for c in sums}).select(
+        "block", *[F.col(f"cum_{c}").alias(c) for c in sums])
     val_n, val_mean, val_C = val_m.n, val_m.mean, val_m.C
     ship_package(spark)
 

@@ -88,13 +88,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Floating-point NaN is read as NULL so that missing values have one form.
     """
     schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
+    df = spread(spark.read.schema(schema).parquet(table_path(base_dir, name)))
     doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
     if doubles:
         df = df.withColumns({c: nan_to_null(F.col(c)) for c in doubles})
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a table that arrives in fewer partitions than the session has task slots.
+
+    A single large row group is read by one task, and everything before the
+    first shuffle (explodes, partial aggregates, per-block model passes) would
+    run in that task.  A table stored as many files already has at least as
+    many partitions as slots and is returned unchanged, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a header row and a declared schema; an empty field is NULL and NaN becomes NULL."""
     df = spark.read.csv(path, header=True, schema=schema, nanValue="NaN")
