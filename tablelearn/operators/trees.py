@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keys import uniform
@@ -38,17 +38,25 @@ def _entropy(counts: list[Column], total: Column) -> Column:
 
 def split_candidates(rows: DataFrame, features: list[str], classes: list[int], label: str = "label",
                      weight: str = "weight", node_keys: list[str] | None = None) -> DataFrame:
-    """Every split x <= t of every node: counts per side, entropy gain, and ``is_best`` per node."""
+    """Every split x <= t of every node: counts per side, entropy gain, and ``is_best`` per node.
+
+    Class totals and the best split of each node are aggregates (one row per
+    node and feature, or per node) joined back by broadcast, so no task ever
+    holds all the values or all the candidates of a node.
+    """
     keys = list(node_keys or [])
+    # Without node keys the whole table is one node; a constant key keeps the same plan.
+    nodes = keys or ["_node"]
+    src = rows if keys else rows.withColumn("_node", F.lit(0))
     feats = F.array(*[F.struct(F.lit(i).alias("fi"), F.col(f).cast("double").alias("value")) for i, f in enumerate(features)])
-    long = rows.select(*keys, F.col(label).alias("_y"), F.col(weight).alias("_w"), F.explode(feats).alias("_f")).select(
-        *keys, "_y", "_w", F.col("_f.fi").alias("fi"), F.col("_f.value").alias("value"))
-    per_value = long.groupBy(*keys, "fi", "value").agg(
-        *[F.sum(F.when(F.col("_y") == c, F.col("_w")).otherwise(F.lit(0.0))).alias(f"c{k}") for k, c in enumerate(classes)])
+    long = src.select(*nodes, F.col(label).alias("_y"), F.col(weight).alias("_w"), F.explode(feats).alias("_f")).select(
+        *nodes, "_y", "_w", F.col("_f.fi").alias("fi"), F.col("_f.value").alias("value"))
     K = len(classes)
-    cum = prefix_sums(per_value, [F.col("value").asc()], {f"c{k}": F.col(f"c{k}") for k in range(K)}, by=[*keys, "fi"])
-    tot_w = Window.partitionBy(*keys, "fi")
-    cum = cum.withColumns({f"t{k}": F.sum(f"c{k}").over(tot_w) for k in range(K)})
+    per_value = long.groupBy(*nodes, "fi", "value").agg(
+        *[F.sum(F.when(F.col("_y") == c, F.col("_w")).otherwise(F.lit(0.0))).alias(f"c{k}") for k, c in enumerate(classes)])
+    totals = per_value.groupBy(*nodes, "fi").agg(*[F.sum(f"c{k}").alias(f"t{k}") for k in range(K)])
+    cum = prefix_sums(per_value, [F.col("value").asc()], {f"c{k}": F.col(f"c{k}") for k in range(K)}, by=[*nodes, "fi"])
+    cum = cum.join(F.broadcast(totals), [*nodes, "fi"], "inner")
     left = [F.col(f"cum_c{k}") for k in range(K)]
     tot = [F.col(f"t{k}") for k in range(K)]
     right = [t - l for t, l in zip(tot, left)]
@@ -56,10 +64,16 @@ def split_candidates(rows: DataFrame, features: list[str], classes: list[int], l
     n_t = sum(tot[1:], tot[0])
     n_r = n_t - n_l
     gain = _entropy(tot, n_t) - (n_l * _entropy(left, n_l) + n_r * _entropy(right, n_r)) / n_t
-    out = cum.select(*keys, "fi", F.col("value").alias("threshold"), n_l.alias("n_left"), n_r.alias("n_right"),
+    out = cum.select(*nodes, "fi", F.col("value").alias("threshold"), n_l.alias("n_left"), n_r.alias("n_right"),
                      F.round(gain, GAIN_DIGITS).alias("gain")).where((F.col("n_left") > 0) & (F.col("n_right") > 0))
-    best = Window.partitionBy(*keys).orderBy(F.col("gain").desc(), F.col("fi").asc(), F.col("threshold").asc())
-    return out.withColumn("is_best", F.row_number().over(best) == 1)
+    # Best per node: highest gain, then first feature, then smallest threshold (max of the negated keys).
+    top = out.groupBy(*nodes).agg(F.max(F.struct(
+        F.col("gain").alias("g"), (-F.col("fi")).alias("f"), (-F.col("threshold")).alias("t"))).alias("_b"))
+    top = top.select(*nodes, F.col("_b.g").alias("_bg"), (-F.col("_b.f")).alias("_bf"), (-F.col("_b.t")).alias("_bt"))
+    best = (F.col("gain").eqNullSafe(F.col("_bg")) & (F.col("fi") == F.col("_bf"))
+            & F.col("threshold").eqNullSafe(F.col("_bt")))
+    out = out.join(F.broadcast(top), nodes, "inner").withColumn("is_best", F.coalesce(best, F.lit(False)))
+    return out.drop("_bg", "_bf", "_bt", *([] if keys else ["_node"]))
 
 
 @dataclass
@@ -115,10 +129,14 @@ def grow_forest(rows: DataFrame, features: list[str], classes: list[int], label:
                     F.col(weight).cast("double").alias("weight"), *[F.col(f).cast("double").alias(f) for f in features])
     d = d.where(F.col("weight") > 0).cache()
     active = d
+    prev = None
     depth = 0
     while True:
         stats = active.groupBy("tree", "node").agg(
             *[F.sum(F.when(F.col("label") == c, F.col("weight")).otherwise(F.lit(0.0))).alias(f"c{k}") for k, c in enumerate(classes)]).collect()
+        # The level's rows are cached now; the previous level's copy is no longer read.
+        if prev is not None and prev is not d:
+            prev.unpersist()
         if not stats:
             break
         to_split = []
@@ -150,8 +168,10 @@ def grow_forest(rows: DataFrame, features: list[str], classes: list[int], label:
         nxt = active.join(F.broadcast(split_df), ["tree", "node"], "inner").withColumn(
             "node", F.col("node") * 2 + (F.element_at(feat_arr, F.col("_fi") + 1) > F.col("_th")).cast("long")).drop("_fi", "_th")
         nxt = nxt.cache()
-        active = nxt
+        prev, active = active, nxt
         depth += 1
+    if active is not d:
+        active.unpersist()
     d.unpersist()
     return forest
 

@@ -146,7 +146,8 @@ class HousePrep:
 
 
 def prepared_features(spark: SparkSession, data_dir: str):
-    latest = house_feed_latest(spark, data_dir)
+    # Fitting reads the current listings once and every model pass reads them again: dedupe the feed once.
+    latest = house_feed_latest(spark, data_dir).cache()
     prep = HousePrep.fit(latest)
     return prep.transform(latest), prep
 
@@ -626,7 +627,8 @@ def house_learning_curve(spark: SparkSession, data_dir: str, step: int = 50) ->
     shift = column_means(train, cols)
     ranked = add_rank(train, "listing_id", SEED, "curve", rank_col="_r", total_col="_n")
     ranked = ranked.where(F.floor(F.col("_r") / step) < F.floor(F.col("_n") / step)).withColumn("block", F.floor(F.col("_r") / step))
-    blocks = moments_frame(ranked, cols, by=["block"], shift=shift)
+    # One row per block (a fiftieth of the train rows); the running sums read it twice.
+    blocks = moments_frame(ranked, cols, by=["block"], shift=shift).cache()
     sums = [c for c in blocks.columns if c != "block"]
     # Running totals over blocks, range-partitioned: no task holds every block.
     cum = prefix_sums(blocks, [F.col("block").asc()], {c: F.col(c) for c in sums}).select(
