@@ -84,6 +84,8 @@ class Node:
     feature: int | None = None
     threshold: float | None = None
     label: int | None = None
+    weight: float = 0.0
+    gain: float | None = None
 
 
 @dataclass
@@ -114,6 +116,17 @@ class Forest:
     def trees(self):
         return sorted({t for t, _ in self.nodes})
 
+    def importance_rows(self):
+        """Per (tree, feature): the split nodes' entropy gain weighted by their share of the tree's root weight."""
+        roots = {t: n.weight for (t, nd), n in self.nodes.items() if nd == 1}
+        out = {}
+        for (t, _), n in self.nodes.items():
+            if n.feature is None or not roots.get(t):
+                continue
+            key = (t, self.features[n.feature])
+            out[key] = out.get(key, 0.0) + n.gain * n.weight / roots[t]
+        return [(t, f, v) for (t, f), v in sorted(out.items())]
+
 
 def grow_forest(rows: DataFrame, features: list[str], classes: list[int], label: str = "label", weight: str = "weight",
                 tree_col: str = "tree", max_depth: int = 5, min_samples_split: int = 2) -> Forest:
@@ -144,7 +157,7 @@ def grow_forest(rows: DataFrame, features: list[str], classes: list[int], label:
             counts = [r[f"c{k}"] for k in range(len(classes))]
             total = sum(counts)
             best_k = max(range(len(classes)), key=lambda k: (counts[k], -k))
-            node = Node(int(r["tree"]), int(r["node"]), depth, label=int(classes[best_k]))
+            node = Node(int(r["tree"]), int(r["node"]), depth, label=int(classes[best_k]), weight=float(total))
             forest.nodes[(node.tree, node.node)] = node
             pure = sum(1 for c in counts if c > 0) <= 1
             if depth < max_depth and total >= min_samples_split and not pure:
@@ -159,7 +172,7 @@ def grow_forest(rows: DataFrame, features: list[str], classes: list[int], label:
         chosen = {}
         for r in best:
             n = forest.nodes[(int(r["tree"]), int(r["node"]))]
-            n.feature, n.threshold, n.label = int(r["fi"]), float(r["threshold"]), None
+            n.feature, n.threshold, n.label, n.gain = int(r["fi"]), float(r["threshold"]), None, float(r["gain"])
             chosen[(n.tree, n.node)] = (n.feature, n.threshold)
         # Route rows of split nodes to their children; other rows are finished.
         split_df = active.sparkSession.createDataFrame(

@@ -312,6 +312,29 @@ def player_forest(spark: SparkSession, data_dir: str) -> DataFrame:
                        argmax_class(votes, CLASSES).alias("predicted"), "war_class")
 
 
+def player_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statistic separates the WAR classes: total entropy gain per feature of the ten-tree forest.
+
+    Each split contributes its gain times the share of its tree's (bootstrap
+    weighted) training rows that reach it; ``importance`` is the mean over
+    trees and ``share`` its fraction of the total.  Every base feature gets a
+    row, zero when no tree splits on it.
+    """
+    d = _set_frame(feature_sets(spark, data_dir, ["base"]), "base").where(F.col("split") == "train")
+    feats = [f"x{j}" for j in range(len(FEATURE_SETS["base"]))]
+    forest = _grow(d, feats, FOREST_TREES)
+    names = dict(zip(feats, FEATURE_SETS["base"]))
+    per_tree = spark.createDataFrame([(t, names[f], v) for t, f, v in forest.importance_rows()],
+                                     "tree int, feature string, gain double")
+    n_trees = max(len(forest.trees()), 1)
+    grid = spark.createDataFrame([(i, f) for i, f in enumerate(FEATURE_SETS["base"])], "position int, feature string")
+    tot = per_tree.groupBy("feature").agg((F.sum("gain") / F.lit(n_trees)).alias("importance"),
+                                          F.countDistinct("tree").cast("long").alias("n_trees"))
+    out = grid.join(tot, "feature", "left").fillna({"importance": 0.0, "n_trees": 0})
+    share = F.col("importance") / F.sum("importance").over(Window.partitionBy())
+    return out.select("position", "feature", "importance", F.coalesce(share, F.lit(0.0)).alias("share"), "n_trees")
+
+
 def player_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """LDA, softmax and forest on each feature set: one-vs-rest metrics and curve areas per class on test."""
     fs = feature_sets(spark, data_dir).cache()

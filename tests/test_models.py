@@ -46,6 +46,40 @@ def test_tree_separates_clean_classes(spark):
     assert forest.nodes[(0, 2)].label == 1 and forest.nodes[(0, 3)].label == 2
 
 
+def test_importance_is_weighted_gain_per_feature(spark):
+    # f0 splits the classes into 4 + 16 rows at the root (gain h0 - 16/20 * h(6, 10)); a second
+    # split of the 16-row side on f1 then separates them.
+    rows = []
+    for i in range(20):
+        f0 = 0.0 if i < 4 else 1.0
+        label = 1 if i < 4 else (1 if i < 10 else 2)
+        f1 = 0.0 if label == 1 else 1.0
+        f1 = f1 if i >= 4 else 5.0
+        rows.append((f0, f1, label, 1.0, 0))
+    df = spark.createDataFrame(rows, "f0 double, f1 double, label int, weight double, tree int")
+    forest = grow_forest(df, ["f0", "f1"], [1, 2], max_depth=5)
+    y = np.array([r[2] for r in rows])
+    f1 = np.array([r[1] for r in rows])
+    got = {f: v for _, f, v in forest.importance_rows()}
+    # Brute force over every node the tree grew: gain of its split times its share of rows.
+    ref = {}
+    reach = {1: np.ones(len(rows), bool)}
+    cols = {"f0": np.array([r[0] for r in rows]), "f1": f1}
+    for (t, nd), n in sorted(forest.nodes.items(), key=lambda kv: kv[0][1]):
+        m = reach[nd]
+        if n.feature is None:
+            continue
+        x = cols[forest.features[n.feature]]
+        left = m & (x <= n.threshold)
+        right = m & (x > n.threshold)
+        reach[2 * nd], reach[2 * nd + 1] = left, right
+        g = _entropy(y[m]) - (left.sum() * _entropy(y[left]) + right.sum() * _entropy(y[right])) / m.sum()
+        ref[forest.features[n.feature]] = ref.get(forest.features[n.feature], 0.0) + g * m.sum() / len(rows)
+    assert got.keys() == ref.keys()
+    for k in ref:
+        assert got[k] == pytest.approx(ref[k], abs=1e-9)
+
+
 def test_softmax_newton_reaches_descent_optimum(spark):
     rng = np.random.default_rng(4)
     X = rng.normal(size=(150, 2))
