@@ -142,14 +142,11 @@ def grow_forest(rows: DataFrame, features: list[str], classes: list[int], label:
                     F.col(weight).cast("double").alias("weight"), *[F.col(f).cast("double").alias(f) for f in features])
     d = d.where(F.col("weight") > 0).cache()
     active = d
-    prev = None
+    levels = []
     depth = 0
     while True:
         stats = active.groupBy("tree", "node").agg(
             *[F.sum(F.when(F.col("label") == c, F.col("weight")).otherwise(F.lit(0.0))).alias(f"c{k}") for k, c in enumerate(classes)]).collect()
-        # The level's rows are cached now; the previous level's copy is no longer read.
-        if prev is not None and prev is not d:
-            prev.unpersist()
         if not stats:
             break
         to_split = []
@@ -181,10 +178,12 @@ def grow_forest(rows: DataFrame, features: list[str], classes: list[int], label:
         nxt = active.join(F.broadcast(split_df), ["tree", "node"], "inner").withColumn(
             "node", F.col("node") * 2 + (F.element_at(feat_arr, F.col("_fi") + 1) > F.col("_th")).cast("long")).drop("_fi", "_th")
         nxt = nxt.cache()
-        prev, active = active, nxt
+        levels.append(nxt)
+        active = nxt
         depth += 1
-    if active is not d:
-        active.unpersist()
+    # Each level's cache feeds the next one's plan; release them together once the trees are grown.
+    for lv in reversed(levels):
+        lv.unpersist()
     d.unpersist()
     return forest
 
