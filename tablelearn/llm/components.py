@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.session import scratch_path
 
 
+@contextmanager
+def bloom_filters(spark: SparkSession) -> Iterator[None]:
+    """Let Spark sift the larger side of a join by a Bloom filter of the other side at any size.
+
+    Rows without a partner then stay out of the shuffle.  The other side needs a filter with a comparison.
+    Spark bounds the size of the Bloom filter.
+    """
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1t", "maxNumItems": "8000000", "expectedNumItems": "8000000"}
+    before = {name: spark.conf.get(prefix + name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(prefix + name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(prefix + name, value)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared scratch folder and read it back, which cuts its lineage."""
     spark: SparkSession = df.sparkSession

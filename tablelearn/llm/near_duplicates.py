@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.llm.batches import Piece, find_words, map_batches, mix, short_hash, span_hashes, text_pieces, window_hashes
-from tablelearn.llm.components import connected_components, stored
+from tablelearn.llm.components import bloom_filters, connected_components, stored
 
 SHINGLE_WORDS = 5
 BANDS, BAND_BUCKETS = 20, 4
@@ -179,9 +179,10 @@ def near_duplicates(df: DataFrame, similarity: float = 0.85, key: str = "doc_id"
     pairs = stars.join(small, "doc").join(small.select(F.col("doc").alias("leader"), F.col("bands").alias("leader_bands")), "leader")
     pairs = stored(pairs.where(estimate >= likely).select("doc", "leader"), "likely")
 
-    needed = stars.select("doc").union(stars.select("leader")).distinct()
+    needed = stored(stars.select("doc").union(stars.select("leader")).groupBy("doc").agg(F.count("*").alias("uses")), "needed")
     texts = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    sets = stored(_sets(texts.join(needed, "doc", "left_semi")), "sets")
+    with bloom_filters(df.sparkSession):
+        sets = stored(_sets(texts.join(needed.where("uses > 0"), "doc", "left_semi")), "sets")
     both = F.size(F.array_intersect("shingles", "leader_shingles"))
     linked = (
         pairs.join(sets, "doc")
