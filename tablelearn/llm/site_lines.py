@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.llm.components import stored
+
 #: A line on a larger share of a site's pages than this is boilerplate.
 BOILERPLATE_RATIO = 0.05
 #: Pages that must have a line before its share means anything.
@@ -56,7 +58,8 @@ def drop_site_lines(df: DataFrame, site: str, text: str = "text", ratio: float =
     rows are treated alike; an empty table stays empty.
     """
     kept_names, added = df.columns, "n_dropped_lines"
-    common = boilerplate_lines(df, site, text, ratio, least_pages).select(F.col("site").alias("_site"), F.col("common").alias("_common"))
+    # once it is written, Spark knows its size and can join it without a shuffle of the pages
+    common = stored(boilerplate_lines(df, site, text, ratio, least_pages), "site-lines").select(F.col("site").alias("_site"), F.col("common").alias("_common"))
     rows = df.drop(added).join(common, F.col(site) == F.col("_site"), "left")
     lines = F.split(text, "\n")
     left = F.filter(lines, lambda x: ~F.array_contains("_common", F.xxhash64(F.trim(x))) | (F.trim(x) == ""))
