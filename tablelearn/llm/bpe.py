@@ -25,26 +25,21 @@ import json
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.batches import map_batches
-from tablelearn.llm.vocabulary import RecentTokens, chunks, send_file, task_file
+from tablelearn.llm.vocabulary import RecentTokens, byte_alphabet, encode_texts, send_file, task_file
 
 #: Symbols of a word read beyond the lookahead before tokens are emitted.
 BLOCK_SYMBOLS = 128
 
 
-def byte_alphabet() -> dict[int, str]:
-    """The printable character that byte-level vocabularies write for each byte."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(sorted({*range(256)} - {*plain}))}
-
-
 class MergeRules:
     """A merge list over token ids: rule ``n`` joins two tokens into a third."""
 
@@ -139,7 +134,7 @@ class WordEncoder:
         names = self.rules.tokens | {i: t for t, i in self.special.items()}
         self.names = [names.get(i, "").encode() for i in range(max(names) + 1)]
         self.numbers = [str(i) for i in range(len(self.names))]
-        self.recent = RecentTokens(self._chunk)
+        self.recent = RecentTokens(lambda word: np.fromiter(self._tokens(word), np.uint32).tobytes())
 
     def _symbols(self, word: str) -> Iterator[int]:
         """Byte symbols of a word, the last one with the end mark; encodes a slice at a time."""
@@ -152,23 +147,32 @@ class WordEncoder:
             else:
                 yield from map(self.inner.__getitem__, body)
 
-    def _chunk(self, chunk: str) -> Iterator[int]:
-        """Tokens of text without white space between words, in order."""
+    def _words(self, chunk: str) -> Iterator[str]:
+        """Words and special tokens of text without white space, in order and in lower case."""
         for part in self.specials.split(chunk) if "<" in chunk else (chunk,):
             if part in self.special:
-                yield self.special[part]
+                yield part
                 continue
             if not part.isascii():
-                part = unicodedata.normalize("NFC", part)
-                part = "".join(map(str.lower, part))  # letter by letter: no final sigma
+                part = "".join(map(str.lower, unicodedata.normalize("NFC", part)))  # letter by letter: no final sigma
             else:
                 part = part.lower()
-            for word in self.words.finditer(part):
-                yield from self.rules.stream(self._symbols(word[0]), self.sizes)
+            yield from (found[0] for found in self.words.finditer(part))
+
+    def _tokens(self, word: str) -> Iterator[int]:
+        if word in self.special:
+            return iter((self.special[word],))
+        return self.rules.stream(self._symbols(word), self.sizes)
 
     def encode(self, text: str) -> Iterator[int]:
-        """Token ids of a text, one after the other."""
-        return chain.from_iterable(map(self.recent.__getitem__, chunks(text)))
+        """Token ids of a text, one after the other; texts and words of any length stream."""
+        chunks = (found[0] for found in regex.finditer(r"[^ \t\n\r]+", text))
+        return chain.from_iterable(map(self._tokens, chain.from_iterable(map(self._words, chunks))))
+
+    def encode_column(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of every text of a string column; a null text has none."""
+        recent = self.recent.__getitem__
+        return encode_texts(column, lambda chunks: [b"".join(map(recent, self._words(chunk))) for chunk in chunks])
 
     def decode(self, ids: Iterable[int], block: int = 1 << 16) -> Iterator[str]:
         """Text of a stream of ids, in blocks.
@@ -223,10 +227,11 @@ def encode_documents(df: DataFrame, vocabulary: str, key: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load_encoder(task_file(vocabulary, name))
         for batch in batches:
+            found = coder.encode_column(batch.column(1))
             for start in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(start, 256), []
-                for value in part.column(1):
-                    ids = list(coder.encode(value.as_py() or ""))
+                for ids in islice(found, part.num_rows):
+                    ids = ids.tolist()
                     row = {"n_tokens": len(ids), "ids_sha256": hashlib.sha256(" ".join(map(coder.numbers.__getitem__, ids)).encode()).hexdigest()}
                     digest, texts = hashlib.sha256(), []
                     for piece in coder.decode(ids):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.bpe import encode_documents
+from tablelearn.llm.components import stored
 from tablelearn.llm.decontaminate import find_leaks
 from tablelearn.llm.line_quality import fit_quality, score_quality
 from tablelearn.llm.near_duplicates import near_duplicates
@@ -84,7 +85,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text of every web page without its host's boilerplate lines."""
     pages = table(spark, data_dir, "pages").select("page_id", url_host(F.col("url")).alias("host"), html_text(F.col("html")).alias("text"))
-    return drop_site_lines(pages, "host")
+    return drop_site_lines(stored(pages, "page-text"), "host")
 
 
 def held_out(key: Column) -> Column:

@@ -106,9 +106,9 @@ def write_token_blocks(df: DataFrame, vocabulary: str, path: str, end_id: int, k
             return pa.RecordBatch.from_arrays([pa.array(a, t) for a, t in zip(arrays, types)], names=["shard", "segment", "first_id", "keys", "sizes", "body"])
 
         for batch in batches:
-            for document, value in zip(batch.column(0), batch.column(1)):
+            for document, own in zip(batch.column(0), encoder.encode(batch.column(1))):
                 keys.append(document.as_py())
-                ids.append(np.append(encoder.ids(value.as_py() or ""), np.uint32(end_id)))
+                ids.append(np.append(own, np.uint32(end_id)))
                 size += len(ids[-1])
                 if size >= SEGMENT_IDS:
                     yield close()

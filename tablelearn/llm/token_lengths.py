@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.llm.batches import map_batches
+from tablelearn.llm.components import stored
 from tablelearn.llm.vocabulary import library_encoder, send_file, task_file
 
 #: Neighbouring lengths that are summed in one task.
@@ -22,7 +23,7 @@ def count_tokens(df: DataFrame, vocabulary: str, text: str = "text") -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(task_file(vocabulary, name))
         for batch in batches:
-            counts = [encoder.count(value.as_py() or "") for value in batch.column(0)]
+            counts = [len(ids) for ids in encoder.encode(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], names=["n_tokens"])
 
     return map_batches(df.select(F.col(text)), run, "n_tokens long")
@@ -37,7 +38,7 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     Null lengths are left out; an empty table gives an empty histogram.
     """
     counts = lengths.where(F.col(length).isNotNull()).groupBy(F.col(length).cast("long").alias("n_tokens")).agg(F.count("*").alias("documents"))
-    counts = counts.withColumns({"part": F.floor(F.col("n_tokens") / LENGTHS_TOGETHER), "own_tokens": F.col("n_tokens") * F.col("documents")})
+    counts = stored(counts.withColumns({"part": F.floor(F.col("n_tokens") / LENGTHS_TOGETHER), "own_tokens": F.col("n_tokens") * F.col("documents")}), "lengths")
     later = Window.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)  # one row for each LENGTHS_TOGETHER lengths
     parts = counts.groupBy("part").agg(F.sum("documents").alias("d"), F.sum("own_tokens").alias("t"))
     everything = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -6,12 +6,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tablelearn.llm.bpe import ByteDecoder, MergeRules, WordEncoder, encode_documents
 from tablelearn.llm.token_blocks import pack_ids, read_token_blocks, unpack_ids, write_token_blocks
 from tablelearn.llm.token_lengths import count_tokens, length_histogram, length_quantile, truncated_total
+from tablelearn.llm.vocabulary import LibraryEncoder
 from tablelearn.session import scratch_path
 
 PIECES = ["a", "the", "ing", "'s", "'", "É", "É", "Σ", "İ", "ß", "1", "½", "中", "́", " ", "\n", "\x1c", "\x85", "\x00", "😀", ",,", "<|endoftext|>", "<|", "ﬁ", "　"]
@@ -41,6 +43,18 @@ def test_encoding_equals_the_library(coder, library):
         assert "".join(coder.decode(ids, block=3)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_columns_equal_the_library(coder, vocabulary, library, monkeypatch):
+    monkeypatch.setattr("tablelearn.llm.vocabulary.REMEMBERED_WORDS", 50)
+    monkeypatch.setattr("tablelearn.llm.vocabulary.CHUNKS_TOGETHER", 20)
+    column = lambda texts: pa.array(["cut off", *texts], pa.string())[1:]
+    draw = random.Random(9)
+    pieces = [*PIECES, " ", " ", "Word,", "ÀÉ.", "'", "_", "x" * 50, "\x1f"]
+    texts = [None, *("".join(draw.choice(pieces) for _ in range(draw.randint(0, 30))) for _ in range(3000))]
+    for found in (LibraryEncoder(vocabulary).encode(column(texts)), coder.encode_column(column(texts))):
+        for text, ids in zip(texts, found, strict=True):
+            assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def test_words_longer_than_the_buffer(coder, library):
     draw = random.Random(4)
     for letters in ("aetinohrs", "aab", "-=_", "中é"):
