@@ -3,7 +3,9 @@
 ``prefix_sums`` never sorts all rows in one task: rows are range-partitioned
 on (group, order) so a large group spans many partitions, each partition
 computes its own running totals, and the small table of per-partition totals
-(partitions x groups rows) supplies each partition's offset.  The curve areas
+(at most partitions + groups rows) supplies each partition's offset.  Range
+boundaries come from a sample and differ each time Spark draws one, so the
+partitioned rows are written once and both sums read them.  The curve areas
 need no ``lag``: a point's predecessor is its running total minus its own row.
 """
 
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.session import stored
+
 
 def prefix_sums(df: DataFrame, order: list[Column], sums: dict, by: list[str] | None = None,
                 partitions: int | None = None) -> DataFrame:
@@ -20,11 +24,10 @@ def prefix_sums(df: DataFrame, order: list[Column], sums: dict, by: list[str] |
     ``order`` must be a total order (end it with a unique key).
     """
     by = list(by or [])
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     d = df.withColumns({f"_ps_{k}": v for k, v in sums.items()})
     keys = [F.col(b).asc() for b in by] + list(order)
-    ranged = d.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id())
+    ranged = stored(d.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id()), "running-sums")
     local_w = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({f"_loc_{k}": F.sum(f"_ps_{k}").over(local_w) for k in sums})
     totals = ranged.groupBy("_pid", *by).agg(*[F.sum(f"_ps_{k}").alias(f"_tot_{k}") for k in sums])

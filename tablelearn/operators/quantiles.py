@@ -109,6 +109,8 @@ def exact_percentiles(long: DataFrame, by: list[str], value: str, probs: list[fl
                 done = False
         if done:
             break
+    else:
+        raise RuntimeError(f"percentile brackets still too wide after {MAX_PASSES} passes")
     # Final pass: distinct bracketed values with counts, numbered by a running count per target.
     t = frame()
     inside = d.join(F.broadcast(t), by, "inner").where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))

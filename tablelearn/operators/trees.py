@@ -14,7 +14,6 @@ keyed draws pick it, so a forest is grown in the same passes as one tree.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame

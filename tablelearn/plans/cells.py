@@ -8,14 +8,13 @@ imputation rules and z-scores (:class:`CellPreparer`).
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.operators import metrics, rebalance
 from tablelearn.operators.curves import row_curve, row_curve_areas
 from tablelearn.operators.linear import linear_grid
-from tablelearn.operators.profile import class_shares, correlation_pairs, gaussian_kde, missing_profile, pearson, unpivot
+from tablelearn.operators.profile import class_shares, correlation_pairs, gaussian_kde, missing_profile, unpivot
 from tablelearn.operators.quantiles import exact_percentiles
 from tablelearn.operators.ranking import holdout_split
 from tablelearn.operators.softmax import fit_softmax

@@ -145,7 +145,6 @@ class Prototype:
 
     def score(self, df: DataFrame, keep: list[str]) -> DataFrame:
         """Adds predicted, p_true and p_all (probabilities over all declared classes) per image."""
-        import pandas as pd
 
         ship_package(df.sparkSession)
         M = self.M

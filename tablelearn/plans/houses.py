@@ -75,8 +75,10 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of every listing in the feed."""
-    return latest_listings(read_feed(spark, data_dir))
+    """The current row of every listing in the feed, from the written table that later deliveries merge into."""
+    path = scratch_path(spark, "house-listings")
+    write_current_listings(latest_listings(read_feed(spark, data_dir)), path)
+    return spark.read.schema(HOUSES).parquet(path)
 
 
 def house_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,7 +447,7 @@ def _scaler_on(df: DataFrame, features):
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    df = read_csv(spark, path, EXPORT_SCHEMA.add("split", T.StringType()))
+    df = read_csv(spark, path, T.StructType([*EXPORT_SCHEMA.fields, T.StructField("split", T.StringType())]))
     return df.select("listing_id", "split", "precio", *FEATURES)
 
 

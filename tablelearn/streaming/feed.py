@@ -6,7 +6,7 @@ with an older ``scraped_at`` never replaces the held row and one with a newer
 ``scraped_at`` always does.  No watermark is set, so no row is dropped for
 lateness; state is one row per listing.
 
-Each micro-batch's changed listings are written to ``changes/batch=<id>``
+Each micro-batch's changed listings are written to ``changes/delivery=<id>``
 with overwrite, so a batch replayed after a restart rewrites the same folder.
 The current table is the batch reduction over all change folders, which is
 idempotent: replays and restarts change nothing.
@@ -15,7 +15,6 @@ idempotent: replays and restarts change nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelearn.plans.houses import FEED_COLUMNS, latest_listings
@@ -29,16 +28,16 @@ def start_current_listings(spark: SparkSession, source: str, table: str, checkpo
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source.endswith(".parquet"):
-        # A single Parquet file: stream it through a glob inside its folder.
+        # One Parquet file or table folder: stream it through a pattern that only its own name fits.
         folder, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("basePath", folder)
-        source = f"{folder}/{name[:-len('.parquet')]}*.parquet"
+        source = f"{folder}/{name[:-1]}[{name[-1]}]"
     feed = reader.parquet(source)
     state = latest_listings(feed)
     changes = table.rstrip("/") + "/changes"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{changes}/delivery={batch_id}")
 
     w = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

@@ -2,9 +2,8 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tablelearn.operators.neural import MLPConfig, activate, erf, gradients, init_params, forward, row_losses
+from tablelearn.operators.neural import MLPConfig, erf, gradients, init_params, forward, row_losses
 from tablelearn.operators.softmax import fit_softmax
 from tablelearn.operators.trees import grow_forest, split_candidates
 

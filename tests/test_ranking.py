@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators.ranking import add_rank, assign_folds, holdout_split, sample_rows, shuffle_batches, three_way_split

@@ -1,7 +1,6 @@
 """Jobs against their DuckDB reference SQL on the same Parquet tables."""
 
 import math
-import os
 
 import duckdb
 import pytest
