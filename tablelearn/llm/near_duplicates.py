@@ -20,11 +20,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.batches import Piece, find_words, map_batches, mix, short_hash, span_hashes, text_pieces, window_hashes
-from tablelearn.llm.components import bloom_filters, connected_components, stored
+from tablelearn.llm.components import bloom_filters, connected_components
+from tablelearn.session import stored
 
 SHINGLE_WORDS = 5
 BANDS, BAND_BUCKETS = 20, 4

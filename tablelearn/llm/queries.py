@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.bpe import encode_documents
-from tablelearn.llm.components import stored
 from tablelearn.llm.decontaminate import find_leaks
 from tablelearn.llm.line_quality import fit_quality, score_quality
 from tablelearn.llm.near_duplicates import near_duplicates
@@ -21,7 +20,7 @@ from tablelearn.llm.secret_scan import KINDS, find_secrets, listed
 from tablelearn.llm.site_lines import drop_site_lines, html_text, url_host
 from tablelearn.llm.token_blocks import read_token_blocks, write_token_blocks
 from tablelearn.llm.token_lengths import count_tokens, length_histogram
-from tablelearn.session import scratch_path
+from tablelearn.session import scratch_path, stored
 
 #: Score from which a document counts as good.
 GOOD_SCORE = 0.3
