@@ -241,5 +241,7 @@ def encode_documents(df: DataFrame, vocabulary: str, key: str = "doc_id", text:
                     rows.append(row | {"decoded_sha256": digest.hexdigest(), "ids": ids, "decoded": "".join(texts)})
                 arrays = [part.column(0), *(pa.array([row[c] for row in rows], t) for c, t in types.items())]
                 yield pa.RecordBatch.from_arrays(arrays, names=[key, *types])
+        coder.recent.forget()
+        pa.default_memory_pool().release_unused()
 
     return map_batches(df.select(F.col(key), F.col(text)), run, schema)

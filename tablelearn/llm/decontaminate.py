@@ -29,6 +29,8 @@ WINDOW = 40
 #: Steps of the walk that are sampled in each repetition, after how many of them windows are sifted, and steps in all.
 SAMPLES, HALFWAY, STEPS = 14, 8, 56
 REPETITIONS = 5
+#: Bits of a half-way key that the filter of a repetition tells apart.
+FILTER_BITS = 22
 #: Words from one window of a document to the next.
 STRIDE = 2
 #: Letters of benchmark items that are held in memory at once; more items take more passes over the documents.
@@ -74,7 +76,7 @@ def window_keys(data: np.ndarray, starts: np.ndarray, repetition: int, wanted: n
                 if wanted is None:
                     half = value
                 else:
-                    stay = wanted[value >> np.uint64(40)]
+                    stay = wanted[value >> np.uint64(64 - FILTER_BITS)]
                     at, rows, value, letters = at[stay], rows[stay], value[stay], letters[stay]
         at = at + _MOVES[repetition, step][letters]
     return (mix(value), rows) if wanted is not None else (mix(value), half)
@@ -105,8 +107,8 @@ class Benchmark:
         for repetition in range(REPETITIONS):
             keys, half = window_keys(data, words, repetition)
             order = np.argsort(keys)
-            seen = np.zeros(1 << 24, dtype=bool)
-            seen[half >> np.uint64(40)] = True
+            seen = np.zeros(1 << FILTER_BITS, dtype=bool)
+            seen[half >> np.uint64(64 - FILTER_BITS)] = True
             self.keys.append(keys[order])
             self.places.append(places[order])
             self.halves.append(np.packbits(seen))

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 #: Longest word, in characters, whose tokens a worker remembers.
 REMEMBERED_CHARS = 40
 #: Words in each of the two generations of remembered ones.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 #: Chunks of neighbouring texts whose ids are put together at once.
 CHUNKS_TOGETHER = 200_000
 
@@ -49,6 +49,11 @@ class RecentTokens(dict):
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Empty the store, so that an idle worker doesn't hold its memory."""
+        self.clear()
+        self.older = {}
+
 
 def encode_texts(column: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> Iterator[np.ndarray]:
     """Token ids of every whole text of a string column; a null text has none.
