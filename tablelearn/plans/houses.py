@@ -19,7 +19,7 @@ from tablelearn.operators.curves import prefix_sums
 from tablelearn.operators.profile import equal_width_histogram, missing_profile, pearson
 from tablelearn.operators.moments import Moments, collect_moments, column_means, moments_frame, moments_from_row
 from tablelearn.operators.ranking import add_rank, assign_folds, holdout_split, sample_rows
-from tablelearn.session import scratch_path, ship_package
+from tablelearn.session import scratch_path, ship_package, stored
 from tablelearn.sources.tables import HOUSES, read_table, read_csv, write_csv
 
 SEED = 42
@@ -233,6 +233,35 @@ def house_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select("listing_id", "precio", pred.alias("predicted"), (pred - F.col("precio")).alias("residual"))
 
 
+def house_region_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare one shared price model with a model per city, on the test listings of each city.
+
+    A listing belongs to the nearer city centre; one without coordinates trains the shared model only.
+    """
+    prepared, _ = prepared_features(spark, data_dir)
+    places = house_feed_latest(spark, data_dir).select("listing_id", *[
+        (F.pow(F.col("lat") - lat, F.lit(2.0)) + F.pow(F.col("lon") - lon, F.lit(2.0))).alias(f"_to_{name}") for name, lat, lon in CITY_BOXES])
+    (first, *_), (second, *_) = CITY_BOXES
+    nearer = F.when(F.col(f"_to_{first}") <= F.col(f"_to_{second}"), first).when(F.col(f"_to_{second}").isNotNull(), second)
+    rows = stored(prepared.join(places, "listing_id").withColumn("region", nearer), "region-listings")
+    counts = {(r["batch"], r["region"]): r["count"] for r in rows.groupBy("batch", "region").count().collect()}
+    n_dev = sum(n for (batch, _), n in counts.items() if batch == "dev")
+    dev, test = _dev_test(rows)
+    out = []
+    for region, *_ in CITY_BOXES:
+        trains = {"shared": (dev, n_dev), "regional": (dev.where(F.col("region") == region), counts.get(("dev", region), 0))}
+        n_test, errors = counts.get(("test", region), 0), {}
+        for model, (train, n_train) in trains.items():
+            if n_train and n_test:
+                miss = PriceModel.fit(train).predict() - F.col("precio")
+                mse, mae = test.where(F.col("region") == region).agg(F.avg(miss * miss), F.avg(F.abs(miss))).first()
+                errors[model] = (mse, mse**0.5, mae)
+        regional_wins = len(errors) == 2 and errors["regional"][1] < errors["shared"][1]
+        for model, (_, n_train) in trains.items():
+            out.append((region, model, n_train, n_test, *errors.get(model, (None,) * 3), (model == "regional") == regional_wins))
+    return spark.createDataFrame(out, "region string, model string, n_train bigint, n_test bigint, mse double, rmse double, mae double, is_better boolean")
+
+
 # ---------------------------------------------------------------- profiling
 
 def house_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
