@@ -1,53 +1,56 @@
-"""Penalised multinomial logistic (softmax) regression, many models per pass.
+"""Penalised multinomial logistic (softmax) regression by full-batch descent, many models at once.
 
-The objective is the one a fixed-step full-batch descent minimises:
+Weights start at zero and every epoch takes one step of fixed rate on
 
     (1/n) sum_i w_i CE(softmax(x_i W + b), y_i) + (lambda / 2n) ||W||^2
 
 with row weights ``w_i`` (1 by default), the divisor n the row count, and no
-penalty on ``b``.  It is solved by Newton's method: each iteration is one
-Spark pass in which every task turns its cached NumPy block into the
-gradient and Hessian of every model (all penalties, and all training sets
-tagged by ``group``), a tree reduction sums them, and the driver solves a
-system sized by features times classes per model.  A descent run of tens of
-thousands of epochs would need as many passes; Newton reaches the same
-minimiser in a few dozen.
+penalty on ``b``.  The result is the weights after exactly ``epochs`` steps,
+which may be well short of the minimum.
+
+Reading the data once per epoch would take thousands of Spark passes, so a
+pass serves a whole stretch of epochs.  At the start of a stretch one pass
+gives the exact gradient and its derivative.  They predict the next weights;
+a further pass measures the exact gradient at a few epochs along that path,
+a polynomial in time carries the difference to the epochs between, and the
+stretch is stepped through again, until the path no longer moves.  The path is
+smooth, so stretches can double in length as the descent slows down.  A
+stretch whose polynomial isn't accurate is halved; the shortest ones measure
+every epoch and need no polynomial.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
+from numpy.polynomial import chebyshev
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.operators.linear import pinv_sym
 from tablelearn.session import ship_package
 
+BLOCK_ROWS = 4096
+NODES = 12
+SWEEPS = 8
+
 
 def _blocks(df: DataFrame, features, label: str, weight: str | None, group: str | None):
-    cols = list(features) + [label] + ([weight] if weight else []) + ([group] if group else [])
+    """Cached NumPy blocks of at most BLOCK_ROWS rows: inputs with a constant column, classes, weights, groups."""
     d = len(features)
+    cols = [F.col(f).cast("double") for f in features] + [
+        F.col(label).cast("double"), F.col(weight).cast("double") if weight else F.lit(1.0),
+        F.col(group).cast("double") if group else F.lit(0.0)]
+
+    def to_blocks(rows):
+        while part := list(islice(rows, BLOCK_ROWS)):
+            a = np.array(part, dtype=float)
+            yield np.hstack([a[:, :d], np.ones((len(a), 1))]), a[:, d].astype(int), a[:, d + 1], a[:, d + 2].astype(int)
 
-    def to_block(rows):
-        data = [tuple(r) for r in rows]
-        if not data:
-            return
-        a = np.array(data, dtype=float)
-        X = np.hstack([a[:, :d], np.ones((len(a), 1))])
-        y = a[:, d].astype(int)
-        pos = d + 1
-        w = a[:, pos] if weight else np.ones(len(a))
-        pos += 1 if weight else 0
-        g = a[:, pos].astype(int) if group else np.zeros(len(a), dtype=int)
-        yield (X, y, w, g)
-
-    d_ = df.select(*cols)
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if d_.rdd.getNumPartitions() > slots:
-        d_ = d_.coalesce(slots)
-    return d_.rdd.mapPartitions(to_block).cache()
+    return df.select(*cols).rdd.coalesce(slots).mapPartitions(to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _softmax(Z):
@@ -58,11 +61,14 @@ def _softmax(Z):
 
 @dataclass
 class SoftmaxModels:
-    """Fitted weights ``W`` (groups, models, features + 1, classes); the last feature row is the bias."""
+    """Fitted weights ``W`` (groups, models, features + 1, classes); the last feature row is the bias.
+
+    ``passes`` counts the reads of the training rows.
+    """
 
     W: np.ndarray
     lambdas: list
-    iterations: int
+    passes: int
 
     def logits(self, g: int, m: int, features) -> list:
         Wm = self.W[g, m]
@@ -86,66 +92,174 @@ class SoftmaxModels:
         return [x / tot for x in e]
 
 
-def fit_softmax(df: DataFrame, features, label: str, n_classes: int, lambdas, weight: str | None = None,
-                group: str | None = None, n_groups: int = 1, max_iter: int = 100, tol: float = 1e-9) -> SoftmaxModels:
-    """Fit one model per (group, lambda) by Newton's method; ``label`` holds class indices 0..K-1."""
+def _all_classes(U: np.ndarray) -> np.ndarray:
+    """Weights of every class from those of all but the last: they start at zero and each step keeps their sum there."""
+    return np.concatenate([U, -U.sum(axis=-2, keepdims=True)], axis=-2)
+
+
+class _Gradients:
+    """Exact mean gradients of all models, one Spark pass per call; models are (group, penalty) pairs."""
+
+    def __init__(self, blocks, lambdas, n_groups: int, n_classes: int, width: int):
+        self.blocks = blocks
+        self.G, self.M, self.K, self.d = n_groups, len(lambdas), n_classes, width
+        n = blocks.map(lambda b: np.bincount(b[3], minlength=n_groups)).fold(np.zeros(n_groups), lambda a, b: a + b)
+        self.n = np.maximum(n, 1.0)[:, None, None, None]
+        penalised = np.ones(width)
+        penalised[-1] = 0.0
+        self.ridge = np.asarray(lambdas, dtype=float)[None, :, None, None] * penalised / self.n
+        self.passes = 1
+
+    def _sum(self, part, zero):
+        self.passes += 1
+        return self.blocks.mapPartitions(lambda it: [_total(map(part, it), zero)]).treeReduce(_add_all, depth=2)
+
+    def along(self, path: np.ndarray) -> np.ndarray:
+        """Gradients at each point of ``path`` (points, groups, models, classes - 1, width)."""
+        K = self.K
+
+        def part(block):
+            X, y, w, g = block
+            out = np.zeros(path.shape)
+            for gi in np.unique(g):
+                sel = g == gi
+                Xg, wg = X[sel], w[sel]
+                Y = np.eye(K)[y[sel]][:, :K - 1]
+                for t, point in enumerate(path):
+                    P = _softmax(np.einsum("nd,mkd->mnk", Xg, _all_classes(point[gi]), optimize=True))
+                    R = wg[:, None] * (P[:, :, :K - 1] - Y)
+                    out[t, gi] = np.einsum("mnk,nd->mkd", R, Xg, optimize=True)
+            return (out,)
+
+        total, = self._sum(part, (np.zeros(path.shape),))
+        return total / self.n + self.ridge * path
+
+    def with_slope(self, U: np.ndarray):
+        """Gradient at ``U`` and its derivative, a (classes - 1) * width square matrix per model."""
+        G, M, K, d = self.G, self.M, self.K, self.d
+        shape = (G, M, K - 1, d, K - 1, d)
+
+        def part(block):
+            X, y, w, g = block
+            grad, slope = np.zeros(U.shape), np.zeros(shape)
+            for gi in np.unique(g):
+                sel = g == gi
+                Xg, wg = X[sel], w[sel]
+                Y = np.eye(K)[y[sel]][:, :K - 1]
+                P = _softmax(np.einsum("nd,mkd->mnk", Xg, _all_classes(U[gi]), optimize=True))
+                grad[gi] = np.einsum("mnk,nd->mkd", wg[:, None] * (P[:, :, :K - 1] - Y), Xg, optimize=True)
+                pairs = (Xg[:, :, None] * Xg[:, None, :]).reshape(len(Xg), d * d)
+                for k in range(K - 1):
+                    for l in range(K - 1):
+                        a = wg * P[:, :, k] * ((k == l) - P[:, :, l] + P[:, :, K - 1])
+                        slope[gi, :, k, :, l, :] = (a @ pairs).reshape(M, d, d)
+            return grad, slope
+
+        grad, slope = self._sum(part, (np.zeros(U.shape), np.zeros(shape)))
+        D = (K - 1) * d
+        J = slope.reshape(G, M, D, D) / self.n
+        ridge = np.broadcast_to(self.ridge, U.shape).reshape(G, M, D)
+        return grad / self.n + self.ridge * U, J + ridge[..., None] * np.eye(D)
+
+
+def _add_all(a, b):
+    return tuple(x + y for x, y in zip(a, b))
+
+
+def _total(parts, zero):
+    for p in parts:
+        zero = _add_all(zero, p)
+    return zero
+
+
+def _measured_epochs(length: int) -> np.ndarray:
+    """Epochs of a stretch at which gradients are measured: all of a short one, else Chebyshev points."""
+    if length <= NODES:
+        return np.arange(length)
+    x = 0.5 * (1 - np.cos(np.pi * np.arange(NODES) / (NODES - 1)))
+    return np.unique(np.rint(x * (length - 1)).astype(int))
+
+
+def _walk(U, g0, J, rate, length, measured, coef):
+    """Step through a stretch; ``coef`` is the gradient's difference from its linear form, as a series in time.
+
+    Returns the weights at the measured epochs and after the stretch.
+    """
+    step = np.zeros_like(U)
+    at = []
+    wanted = set(measured.tolist())
+    scale = 2.0 / max(length - 1, 1)
+    basis = None if coef is None else chebyshev.chebvander(np.arange(length) * scale - 1.0, len(coef) - 1)
+    flat = None if coef is None else coef.reshape(len(coef), -1)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for t in range(length):
+            if t in wanted:
+                at.append(U + step)
+            slope = g0 + (J @ step[..., None])[..., 0]
+            if coef is not None:
+                slope = slope + (basis[t] @ flat).reshape(U.shape)
+            step = step - rate * slope
+    return np.array(at), U + step
+
+
+def _descend(gradients: _Gradients, rate: float, epochs: int, tol: float) -> np.ndarray:
+    G, M, K, d = gradients.G, gradients.M, gradients.K, gradients.d
+    D = (K - 1) * d
+    U = np.zeros((G, M, D))
+    done, length = 0, NODES
+    while done < epochs:
+        g0, J = gradients.with_slope(U.reshape(G, M, K - 1, d))
+        g0 = g0.reshape(G, M, D)
+        length = min(length, epochs - done)
+        while True:
+            end = _stretch(gradients, U, g0, J, rate, length, tol)
+            if end is not None:
+                break
+            if length <= NODES:
+                raise ValueError(f"descent with rate {rate} diverges")
+            length = max(length // 2, NODES)
+        U = end
+        done += length
+        length *= 2
+    return U.reshape(G, M, K - 1, d)
+
+
+def _stretch(gradients, U, g0, J, rate, length, tol):
+    """Weights after ``length`` more epochs, or None if the stretch is too long to be followed accurately."""
+    G, M, K, d = gradients.G, gradients.M, gradients.K, gradients.d
+    measured = _measured_epochs(length)
+    series = np.linalg.pinv(chebyshev.chebvander(measured * (2.0 / max(length - 1, 1)) - 1.0, len(measured) - 1))
+    path, end = _walk(U, g0, J, rate, length, measured, None)
+    for _ in range(max(SWEEPS, length + 1 if length <= NODES else 0)):
+        if not np.isfinite(end).all():
+            return None
+        exact = gradients.along(path.reshape(-1, G, M, K - 1, d)).reshape(path.shape)
+        linear = g0 + (J @ (path - U)[..., None])[..., 0]
+        coef = np.tensordot(series, exact - linear, axes=1)
+        if length > NODES and np.abs(coef[-2:]).max() * rate * length > tol:
+            return None
+        before = path, end
+        path, end = _walk(U, g0, J, rate, length, measured, coef)
+        if max(np.abs(path - before[0]).max(), np.abs(end - before[1]).max()) < tol:
+            return end
+    return None
+
+
+def fit_softmax(df: DataFrame, features, label: str, n_classes: int, lambdas, rate: float, epochs: int,
+                weight: str | None = None, group: str | None = None, n_groups: int = 1, tol: float = 1e-8) -> SoftmaxModels:
+    """Weights after ``epochs`` descent steps for every (group, lambda); ``label`` holds class indices 0..K-1.
+
+    ``tol`` bounds the error of the weights per stretch of epochs.  A group without rows keeps zero weights.
+    Raises ValueError if the rate is so large that the descent diverges.
+    """
     ship_package(df.sparkSession)
-    d = len(features) + 1
-    K = n_classes
-    M = len(lambdas)
-    G = n_groups
-    lam = np.asarray(lambdas, dtype=float)
-    counts = df.groupBy(F.col(group).cast("int").alias("g") if group else F.lit(0).alias("g")).count().collect()
-    n = np.zeros(G)
-    for r in counts:
-        n[int(r["g"])] = r["count"]
     blocks = _blocks(df, features, label, weight, group)
-    W = np.zeros((G, M, d, K))
-    it = 0
     try:
-        for it in range(1, max_iter + 1):
-            Wb = W
-
-            def partial(block, Wb=Wb):
-                X, y, w, g = block
-                grad = np.zeros((G, M, d, K))
-                hess = np.zeros((G, M, K, K, d, d))
-                for gi in np.unique(g):
-                    sel = g == gi
-                    Xg, yg, wg = X[sel], y[sel], w[sel]
-                    Y = np.eye(K)[yg]
-                    P = _softmax(np.einsum("nd,mdk->mnk", Xg, Wb[gi]))
-                    R = wg[None, :, None] * (P - Y[None, :, :])
-                    grad[gi] = np.einsum("nd,mnk->mdk", Xg, R)
-                    for k in range(K):
-                        for l in range(k, K):
-                            a = wg[None, :] * ((P[:, :, k] if k == l else 0.0) - P[:, :, k] * P[:, :, l])
-                            h = np.einsum("mn,ni,nj->mij", a, Xg, Xg, optimize=True)
-                            hess[gi, :, k, l] = h
-                            if l != k:
-                                hess[gi, :, l, k] = h
-                return grad, hess
-
-            grad, hess = blocks.map(partial).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=2)
-            step_max = 0.0
-            for gi in range(G):
-                if n[gi] == 0:
-                    continue
-                for m in range(M):
-                    reg = np.ones((d, K))
-                    reg[d - 1, :] = 0.0
-                    gvec = (grad[gi, m] / n[gi] + lam[m] / n[gi] * reg * W[gi, m])
-                    H = hess[gi, m].transpose(0, 2, 1, 3).reshape(K * d, K * d) / n[gi]
-                    H = H + np.diag((lam[m] / n[gi] * reg).T.reshape(-1))
-                    step = pinv_sym(H) @ gvec.T.reshape(-1)
-                    step = step.reshape(K, d).T
-                    W[gi, m] = W[gi, m] - step
-                    step_max = max(step_max, float(np.max(np.abs(step))))
-            if step_max < tol:
-                break
+        gradients = _Gradients(blocks, lambdas, n_groups, n_classes, len(features) + 1)
+        U = _descend(gradients, rate, epochs, tol)
     finally:
         blocks.unpersist()
-    return SoftmaxModels(W, list(lambdas), it)
+    return SoftmaxModels(np.swapaxes(_all_classes(U), -1, -2), list(lambdas), gradients.passes)
 
 
 def predicted_class(probs: list) -> Column:

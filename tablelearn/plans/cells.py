@@ -43,6 +43,7 @@ SCORE_THRESHOLD = 1.6
 
 # Penalty grid of the softmax model: evenly spaced values.
 SOFTMAX_LAMBDAS = dict(lo=1e-4, hi=10.0, k=100)
+SOFTMAX_DESCENT = dict(rate=0.01, epochs=10000)
 WEIGHTED_LAMBDA = 0.01
 
 
@@ -460,7 +461,7 @@ def cell_softmax_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     train = prepared.where(F.col("split") == "train")
     valid = prepared.where(F.col("split") == "test")
     lambdas = linear_grid(SOFTMAX_LAMBDAS["lo"], SOFTMAX_LAMBDAS["hi"], SOFTMAX_LAMBDAS["k"])
-    models = fit_softmax(train, FEATURES, "diagnosis", 2, lambdas)
+    models = fit_softmax(train, FEATURES, "diagnosis", 2, lambdas, **SOFTMAX_DESCENT)
     t = _tuning_table(valid, models, 0, lambdas)
     return _mark_best(t).select("lambda", "precision", "recall", "f1", "is_best")
 
@@ -469,7 +470,7 @@ def cell_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Softmax diagnosis model with minority reweighting (lambda 0.01), scored on test samples."""
     prepared = prepared_imputed(spark, data_dir).cache()
     train = rebalance.prior_weights(prepared.where(F.col("split") == "train"), "diagnosis")
-    models = fit_softmax(train, FEATURES, "diagnosis", 2, [WEIGHTED_LAMBDA], weight="weight")
+    models = fit_softmax(train, FEATURES, "diagnosis", 2, [WEIGHTED_LAMBDA], weight="weight", **SOFTMAX_DESCENT)
     p0, p1 = models.probabilities(0, 0, FEATURES)
     test = prepared.where(F.col("split") == "test")
     return test.select("sample_id", p1.alias("p1"), (p1 >= 0.5).cast("int").alias("predicted"), "diagnosis")
@@ -479,8 +480,7 @@ def cell_rebalancing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation metrics of the tuned softmax model under each rebalancing strategy.
 
     The imbalanced dev file is split 80/20; preparation is fitted on the 80%.
-    All strategies and penalties are fitted together: one Newton pass per
-    iteration over the stacked training sets.
+    All strategies and penalties are fitted together on the stacked training sets.
     """
     dev = read_cells(spark, data_dir).where(F.col("batch") == TRAIN_BATCH)
     split = holdout_split(dev, "sample_id", 0.2, seed=SEED, salt="rebalance")
@@ -492,7 +492,8 @@ def cell_rebalancing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     idx = F.element_at(F.create_map(*[x for i, s in enumerate(STRATEGIES) for x in (F.lit(s), F.lit(i))]), F.col("strategy"))
     sets = sets.withColumn("g", idx).cache()
     lambdas = linear_grid(SOFTMAX_LAMBDAS["lo"], SOFTMAX_LAMBDAS["hi"], SOFTMAX_LAMBDAS["k"])
-    models = fit_softmax(sets, FEATURES, "diagnosis", 2, lambdas, weight="weight", group="g", n_groups=len(STRATEGIES))
+    models = fit_softmax(sets, FEATURES, "diagnosis", 2, lambdas, weight="weight", group="g", n_groups=len(STRATEGIES),
+                         **SOFTMAX_DESCENT)
     tables = [_tuning_table(valid, models, g, lambdas).withColumn("strategy", F.lit(s)) for g, s in enumerate(STRATEGIES)]
     tuning = tables[0]
     for t in tables[1:]:

@@ -33,6 +33,7 @@ STATS = ["poss", "mp", "raptor_total", "pace_impact"]
 # Stand-in rule: class 1 below -1.5 raptor_total, class 3 above 1.5, class 2 between.
 RULE_CUTS = (-1.5, 1.5)
 SOFTMAX_LAMBDA = 0.01
+SOFTMAX_DESCENT = dict(rate=0.1, epochs=2000)
 FOREST_TREES = 10
 TREE_DEPTH = 5
 OVERALL = -(2**31)
@@ -237,7 +238,7 @@ def player_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-class softmax model (L2 0.01 on the weights) scored on test seasons."""
     d = _set_frame(feature_sets(spark, data_dir, ["base"]), "base").withColumn("_y", _class_index()).cache()
     feats = [f"x{j}" for j in range(4)]
-    models = fit_softmax(d.where(F.col("split") == "train"), feats, "_y", 3, [SOFTMAX_LAMBDA])
+    models = fit_softmax(d.where(F.col("split") == "train"), feats, "_y", 3, [SOFTMAX_LAMBDA], **SOFTMAX_DESCENT)
     probs = models.probabilities(0, 0, feats)
     test = d.where(F.col("split") == "test")
     return test.select("season_row_id", *[p.alias(f"p_{c}") for c, p in zip(CLASSES, probs)],
@@ -346,7 +347,7 @@ def player_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
         lda = LDA.fit(train, feats)
         lda_pred = argmax_class(lda.scores(feats), lda.classes)
         lda_scores = [(lda_pred == F.lit(c)).cast("double") for c in CLASSES]
-        sm = fit_softmax(train, feats, "_y", 3, [SOFTMAX_LAMBDA])
+        sm = fit_softmax(train, feats, "_y", 3, [SOFTMAX_LAMBDA], **SOFTMAX_DESCENT)
         sm_probs = sm.probabilities(0, 0, feats)
         forest = _grow(train, feats, FOREST_TREES)
         votes = forest_votes(forest, [F.col(f) for f in feats])

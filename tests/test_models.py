@@ -79,28 +79,41 @@ def test_importance_is_weighted_gain_per_feature(spark):
         assert got[k] == pytest.approx(ref[k], abs=1e-9)
 
 
-def test_softmax_newton_reaches_descent_optimum(spark):
-    rng = np.random.default_rng(4)
-    X = rng.normal(size=(150, 2))
-    y = (X[:, 0] - X[:, 1] + rng.normal(size=150) > 0).astype(int)
-    w = np.where(y == 1, 2.0, 1.0)
-    df = spark.createDataFrame([(float(a), float(b), int(c), float(d)) for (a, b), c, d in zip(X, y, w)],
-                               "a double, b double, y int, w double")
-    lam = 0.5
-    models = fit_softmax(df, ["a", "b"], "y", 2, [lam], weight="w")
-    # Long full-batch descent on the same objective, in NumPy.
-    Wd, bd = np.zeros((2, 2)), np.zeros(2)
-    Y = np.eye(2)[y]
-    for _ in range(20000):
-        Z = X @ Wd + bd
+def _descent(X, y, w, k, lam, rate, epochs):
+    """Plain full-batch descent in NumPy; returns weights with the bias as last row."""
+    n = len(X)
+    W, b = np.zeros((X.shape[1], k)), np.zeros(k)
+    Y = np.eye(k)[y]
+    for _ in range(epochs):
+        Z = X @ W + b
         P = np.exp(Z - Z.max(1, keepdims=True))
         P /= P.sum(1, keepdims=True)
         R = w[:, None] * (P - Y)
-        Wd -= 0.5 * (X.T @ R / 150 + lam / 150 * Wd)
-        bd -= 0.5 * R.sum(0) / 150
-    W = models.W[0, 0]
-    assert W[:2] == pytest.approx(Wd, abs=1e-5)
-    assert W[2] == pytest.approx(bd, abs=1e-5)
+        W, b = W - rate * (X.T @ R / n + lam / n * W), b - rate * R.sum(0) / n
+    return np.vstack([W, b])
+
+
+@pytest.mark.parametrize("epochs", [1, 7, 2000])
+def test_softmax_equals_stepwise_descent(spark, epochs):
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(150, 3)) * [1.0, 1.0, 0.1]
+    y = np.clip(np.rint(X[:, 0] - X[:, 1] + 0.2 * rng.normal(size=150)) + 1, 0, 2).astype(int)
+    w = np.where(y == 1, 2.0, 1.0)
+    g = (np.arange(150) % 3 == 0).astype(int)
+    df = spark.createDataFrame([(*map(float, x), int(c), float(d), int(e)) for x, c, d, e in zip(X, y, w, g)],
+                               "a double, b double, c double, y int, w double, g int")
+    models = fit_softmax(df, ["a", "b", "c"], "y", 3, [0.01, 5.0], rate=0.1, epochs=epochs, weight="w", group="g", n_groups=3)
+    for gi in range(2):
+        for m, lam in enumerate([0.01, 5.0]):
+            assert models.W[gi, m] == pytest.approx(_descent(X[g == gi], y[g == gi], w[g == gi], 3, lam, 0.1, epochs), abs=1e-6)
+    assert not models.W[2].any()
+    assert models.passes < 150
+
+
+def test_softmax_says_when_descent_diverges(spark):
+    df = spark.createDataFrame([(1e4, 0), (-1e4, 1), (2e4, 1)], "a double, y int")
+    with pytest.raises(ValueError):
+        fit_softmax(df, ["a"], "y", 2, [1e9], rate=10.0, epochs=500)
 
 
 def test_erf_approximation():
