@@ -1,12 +1,11 @@
-"""Multilayer perceptrons trained on Spark with exact mini-batch gradients.
+"""Multilayer perceptrons trained on Spark by mini-batch descent, one pass over the rows per epoch.
 
-Training rows stay in cached NumPy blocks, one per task.  Every update step
-is one Spark pass: the driver ships the current weights with the task, each
-task adds the gradient of its rows that belong to the step's mini-batch,
-and a tree reduction sums the parts, so every step uses exactly the batch a
-single machine would.  Mini-batch membership per epoch comes from a seeded
-order computed by Spark (:func:`tablelearn.operators.ranking.shuffle_batches`).
-The driver holds only the weights and optimizer state.
+Training rows stay in cached NumPy blocks of bounded size, spread over tasks by
+a hash of their id.  In every epoch each task starts from the current weights,
+takes its rows in a new seeded order and makes one update per mini-batch; the
+resulting weights are averaged by row count.  A table of up to TASK_ROWS
+rows is one task, which makes that plain mini-batch descent.  Without a batch
+size the tasks add up their gradients for one exact full-batch step.
 
 Options cover the study's two trainers: plain descent or bias-corrected
 Adam, L2 on the weights scaled by the batch size, weight decay on all
@@ -19,14 +18,19 @@ from __future__ import annotations
 import math
 import time
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.ranking import shuffle_batches
 from tablelearn.session import ship_package
 
+TASK_ROWS = 65536
+BLOCK_ROWS = 4096
+
 P_CLIP = 1e-12
 
 # Abramowitz and Stegun 7.1.26 coefficients for erf (absolute error below 1.5e-7).
@@ -169,16 +173,6 @@ def gradients(params, X, y, activation, dropout=0.0, mask_fn=None):
     return grads
 
 
-def _add(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    if isinstance(a, (list, tuple)):
-        return [_add(x, y) for x, y in zip(a, b)]
-    return a + b
-
-
 @dataclass
 class TrainResult:
     """Per-epoch history and the weights kept for scoring."""
@@ -191,98 +185,121 @@ class TrainResult:
     seconds: float = 0.0
 
 
-def _train_blocks(df: DataFrame, epochs: int, batch_size: int | None, seed: int):
-    """Cached NumPy blocks (ids, X, y, batch numbers per epoch) of the training rows."""
-    spark = df.sparkSession
-    if batch_size:
-        b = shuffle_batches(df.select("image_id"), "image_id", epochs, batch_size, seed=seed, salt="epoch")
-        per_row = b.groupBy("image_id").agg(F.sort_array(F.collect_list(F.struct("epoch", "batch"))).alias("_b"))
-        d = df.join(per_row, "image_id", "inner").select("image_id", "pixels", "label", F.col("_b.batch").alias("batches"))
-    else:
-        d = df.select("image_id", "pixels", "label", F.array_repeat(F.lit(0), epochs).alias("batches"))
-    return _blocks(d, spark, with_batches=True)
+def _blocks(df: DataFrame, n_rows: int):
+    """Cached blocks (ids, X, y) of at most BLOCK_ROWS rows, whose make-up depends on the ids alone."""
+    tasks = max(1, math.ceil(n_rows / TASK_ROWS))
+    order = F.xxhash64("image_id")
+    d = df.select("image_id", "pixels", "label").repartition(tasks, order).sortWithinPartitions(order, "image_id")
+
+    def to_blocks(rows):
+        while part := list(islice(rows, BLOCK_ROWS)):
+            yield (np.array([r[0] for r in part], dtype=np.int64), np.array([r[1] for r in part], dtype=np.float32),
+                   np.array([r[2] for r in part], dtype=np.int64))
+
+    return d.rdd.mapPartitions(to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+@dataclass
+class _State:
+    """Weights, Adam's two running moments, and the number of updates made."""
+
+    params: list
+    first: list
+    second: list
+    step: int = 0
+
+    @classmethod
+    def start(cls, cfg: MLPConfig) -> "_State":
+        params = init_params(cfg)
+        return cls(params, [[np.zeros_like(x) for x in p] for p in params], [[np.zeros_like(x) for x in p] for p in params])
+
+    def updated(self, cfg: MLPConfig, rate: float, grads, n: int) -> "_State":
+        """The state after one step on summed gradients of ``n`` rows."""
+        new = _State([], [], [], self.step + 1)
+        for layer, g, m, v in zip(self.params, grads, self.first, self.second):
+            g = [g[0] / n + (cfg.l2 / n) * layer[0] + cfg.weight_decay * layer[0], g[1] / n + cfg.weight_decay * layer[1]]
+            if cfg.optimizer == "adam":
+                m = [0.9 * a + 0.1 * b for a, b in zip(m, g)]
+                v = [0.999 * a + 0.001 * b * b for a, b in zip(v, g)]
+                c1, c2 = 1 - 0.9 ** new.step, 1 - 0.999 ** new.step
+                g = [(a / c1) / (np.sqrt(b / c2) + 1e-8) for a, b in zip(m, v)]
+            new.params.append([w - rate * x for w, x in zip(layer, g)])
+            new.first.append(m)
+            new.second.append(v)
+        return new
+
+    def times(self, n: float) -> "_State":
+        return _State(*[[[x * n for x in layer] for layer in part] for part in (self.params, self.first, self.second)], self.step)
+
+    def plus(self, other: "_State") -> "_State":
+        parts = [(self.params, other.params), (self.first, other.first), (self.second, other.second)]
+        return _State(*[[[x + y for x, y in zip(p, q)] for p, q in zip(a, b)] for a, b in parts], max(self.step, other.step))
+
 
+def _batch_gradients(params, block, rows, cfg: MLPConfig, epoch: int):
+    ids, X, y = block
+    mask = (lambda li, width: keyed_uniform(cfg.seed, epoch, li, ids[rows], width)) if cfg.dropout > 0 else None
+    return gradients(params, X[rows].astype(float), y[rows], cfg.activation, cfg.dropout, mask)
 
-def _blocks(d: DataFrame, spark, with_batches: bool):
-    slots = spark.sparkContext.defaultParallelism
-    if d.rdd.getNumPartitions() > slots:
-        d = d.coalesce(slots)
 
-    def to_block(rows):
-        rows = list(rows)
-        if not rows:
-            return
-        ids = np.array([r["image_id"] for r in rows], dtype=np.int64)
-        X = np.array([r["pixels"] for r in rows], dtype=float)
-        y = np.array([r["label"] for r in rows], dtype=np.int64)
-        B = np.array([r["batches"] for r in rows], dtype=np.int64) if with_batches else None
-        yield (ids, X, y, B)
+def _epoch_by_batches(blocks, state: _State, cfg: MLPConfig, epoch: int) -> _State:
+    """One mini-batch epoch of every task from the same state; the mean of the results, weighted by rows."""
+    rate = cfg.rate_at(epoch)
 
-    return d.rdd.mapPartitions(to_block).cache()
+    def run(part):
+        local, n = state, 0
+        for block in part:
+            ids = block[0]
+            order = np.argsort(keyed_uniform(cfg.seed, epoch, len(cfg.layers), ids, 1)[:, 0], kind="stable")
+            for at in range(0, len(ids), cfg.batch_size):
+                rows = order[at:at + cfg.batch_size]
+                local = local.updated(cfg, rate, _batch_gradients(local.params, block, rows, cfg, epoch), len(rows))
+            n += len(ids)
+        return [(local.times(n), n)] if n else []
+
+    total, n = blocks.mapPartitions(run).treeReduce(lambda a, b: (a[0].plus(b[0]), a[1] + b[1]), depth=2)
+    return total.times(1.0 / n)
+
+
+def _full_step(blocks, state: _State, cfg: MLPConfig, epoch: int) -> _State:
+    """One step on the exact gradient of all rows."""
+
+    def run(block):
+        return _batch_gradients(state.params, block, slice(None), cfg, epoch), len(block[0])
+
+    def add(a, b):
+        return [[x + y for x, y in zip(p, q)] for p, q in zip(a[0], b[0])], a[1] + b[1]
+
+    grads, n = blocks.map(run).treeReduce(add, depth=2)
+    return state.updated(cfg, cfg.rate_at(epoch), grads, n)
 
 
 def train_mlp(train: DataFrame, val: DataFrame, cfg: MLPConfig) -> TrainResult:
-    """Train on ``train`` (image_id, pixels in [0, 1], label), tracking loss and accuracy on ``val`` per epoch."""
+    """Train on ``train`` (image_id, pixels in [0, 1], label), tracking loss and accuracy on ``val`` per epoch.
+
+    Raises ValueError if there are no training rows.
+    """
     ship_package(train.sparkSession)
-    spark = train.sparkSession
     t0 = time.time()
-    tb = _train_blocks(train, cfg.epochs, cfg.batch_size, cfg.seed)
-    vb = _blocks(val.select("image_id", "pixels", "label", F.lit(None).cast("array<int>").alias("batches")), spark, False)
     n_train = train.count()
-    n_batches = max(1, math.ceil(n_train / cfg.batch_size)) if cfg.batch_size else 1
-    params = init_params(cfg)
-    m_state = [[np.zeros_like(W), np.zeros_like(b)] for W, b in params]
-    v_state = [[np.zeros_like(W), np.zeros_like(b)] for W, b in params]
-    step = 0
-    res = TrainResult(cfg, params)
+    if n_train == 0:
+        raise ValueError("no rows to train on")
+    tb, vb = _blocks(train, n_train), _blocks(val, val.count())
+    state = _State.start(cfg)
+    res = TrainResult(cfg, state.params)
     best_loss, best_params, since_best = math.inf, None, 0
-    act, drop, seed = cfg.activation, cfg.dropout, cfg.seed
     try:
         for epoch in range(1, cfg.epochs + 1):
-            rate = cfg.rate_at(epoch)
-            for batch in range(n_batches):
-                cur = params
-
-                def part(block, cur=cur, epoch=epoch, batch=batch):
-                    ids, X, y, B = block
-                    sel = B[:, epoch - 1] == batch
-                    if not sel.any():
-                        return (None, 0)
-                    mask_fn = (lambda li, w: keyed_uniform(seed, epoch, li, ids[sel], w)) if drop > 0 else None
-                    return (gradients(cur, X[sel], y[sel], act, drop, mask_fn), int(sel.sum()))
-
-                g, cnt = tb.map(part).treeReduce(lambda a, b: (_add(a[0], b[0]), a[1] + b[1]), depth=2)
-                if cnt == 0:
-                    continue
-                step += 1
-                new = []
-                for li, ((W, b), (gW, gb)) in enumerate(zip(params, g)):
-                    gW = gW / cnt + (cfg.l2 / cnt) * W + cfg.weight_decay * W
-                    gb = gb / cnt + cfg.weight_decay * b
-                    if cfg.optimizer == "adam":
-                        m, v = m_state[li], v_state[li]
-                        m[0] = 0.9 * m[0] + 0.1 * gW
-                        m[1] = 0.9 * m[1] + 0.1 * gb
-                        v[0] = 0.999 * v[0] + 0.001 * gW * gW
-                        v[1] = 0.999 * v[1] + 0.001 * gb * gb
-                        c1, c2 = 1 - 0.9 ** step, 1 - 0.999 ** step
-                        W = W - rate * (m[0] / c1) / (np.sqrt(v[0] / c2) + 1e-8)
-                        b = b - rate * (m[1] / c1) / (np.sqrt(v[1] / c2) + 1e-8)
-                    else:
-                        W = W - rate * gW
-                        b = b - rate * gb
-                    new.append([W, b])
-                params = new
-            tr, va = evaluate_pair(tb, vb, params, act)
+            state = (_epoch_by_batches if cfg.batch_size else _full_step)(tb, state, cfg, epoch)
+            tr, va = evaluate_pair(tb, vb, state.params, cfg.activation)
             pen = 0.0
             if cfg.l2 > 0:
-                sq = sum(float((W * W).sum()) for W, _ in params)
-                pen = cfg.l2 * sq / (2 * (cfg.batch_size or n_train))
-            rec = dict(epoch=epoch, train_loss=float(tr[0] + pen), val_loss=float(va[0] + pen), train_accuracy=tr[1],
-                       val_accuracy=va[1])
+                pen = cfg.l2 * sum(float((W * W).sum()) for W, _ in state.params) / (2 * (cfg.batch_size or n_train))
+            rec = dict(epoch=epoch, train_loss=tr[0] + pen, val_loss=None if va[0] is None else va[0] + pen,
+                       train_accuracy=tr[1], val_accuracy=va[1])
             res.history.append(rec)
-            if rec["val_loss"] < best_loss:
-                best_loss, best_params, since_best, res.best_epoch = rec["val_loss"], params, 0, epoch
+            if rec["val_loss"] is not None and rec["val_loss"] < best_loss:
+                best_loss, best_params, since_best, res.best_epoch = rec["val_loss"], state.params, 0, epoch
             else:
                 since_best += 1
             if cfg.patience is not None and since_best >= cfg.patience and epoch < cfg.epochs:
@@ -291,17 +308,46 @@ def train_mlp(train: DataFrame, val: DataFrame, cfg: MLPConfig) -> TrainResult:
     finally:
         tb.unpersist()
         vb.unpersist()
-    res.params = best_params if (cfg.restore_best and best_params is not None) else params
+    res.params = best_params if (cfg.restore_best and best_params is not None) else state.params
     res.seconds = time.time() - t0
     return res
 
 
+NETWORK_SCHEMA = (
+    "name string, layers array<struct<inputs: int, outputs: int, weights: array<double>, bias: array<double>>>, "
+    "history array<struct<epoch: int, train_loss: double, val_loss: double, train_accuracy: double, val_accuracy: double>>, "
+    "stopped boolean, best_epoch int, seconds double")
+HISTORY_FIELDS = ("epoch", "train_loss", "val_loss", "train_accuracy", "val_accuracy")
+
+
+def save_network(spark: SparkSession, res: TrainResult, path: str, name: str) -> None:
+    """Add a trained network to the table of networks at ``path``; it becomes visible whole or not at all."""
+    layers = [(W.shape[0], W.shape[1], W.ravel().tolist(), b.tolist()) for W, b in res.params]
+    history = [tuple(h[f] for f in HISTORY_FIELDS) for h in res.history]
+    row = (name, layers, history, res.stopped, res.best_epoch, float(res.seconds))
+    spark.createDataFrame([row], NETWORK_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def load_network(spark: SparkSession, path: str, name: str, cfg: MLPConfig) -> TrainResult | None:
+    """The network saved under ``name``, or None; ``cfg`` is the configuration it was trained with."""
+    try:
+        row = spark.read.schema(NETWORK_SCHEMA).parquet(path).where(F.col("name") == name).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if row is None:
+        return None
+    params = [[np.array(x["weights"]).reshape(x["inputs"], x["outputs"]), np.array(x["bias"])] for x in row["layers"]]
+    return TrainResult(cfg, params, [h.asDict() for h in row["history"]], row["stopped"], row["best_epoch"], row["seconds"])
+
+
 def evaluate_pair(train_blocks, val_blocks, params, activation: str):
     """Mean loss and accuracy of train and validation blocks in one pass."""
     both = train_blocks.map(lambda b: (0, b)).union(val_blocks.map(lambda b: (1, b)))
 
     def part(tagged):
-        tag, (ids, X, y, _) = tagged
+        tag, (_, X, y) = tagged
         P, _ = forward(params, X, activation)
         out = np.zeros((2, 3))
         out[tag] = (float(row_losses(P, y).sum()), int((P.argmax(axis=1) == y).sum()), len(y))
@@ -316,9 +362,12 @@ def evaluate_pair(train_blocks, val_blocks, params, activation: str):
 
 
 def score(df: DataFrame, params, activation: str, keep: list[str]) -> DataFrame:
-    """Predicted class and true-label probability per row, computed in Arrow batches with the given weights."""
+    """Adds the predicted class and its probability ``p`` to the kept columns, in Arrow batches.
 
+    With a column ``label`` there is also ``p_true``, the probability of the label.
+    """
     ship_package(df.sparkSession)
+    labelled = "label" in df.columns
 
     def run(batches):
         for pdf in batches:
@@ -326,13 +375,16 @@ def score(df: DataFrame, params, activation: str, keep: list[str]) -> DataFrame:
                 continue
             X = np.stack(pdf["pixels"].to_numpy()).astype(float)
             P, _ = forward(params, X, activation)
-            y = pdf["label"].to_numpy().astype(int)
             out = pdf[keep].copy()
             out["predicted"] = P.argmax(axis=1).astype("int32")
-            ok = (y >= 0) & (y < P.shape[1])
-            out["p_true"] = np.where(ok, P[np.arange(len(y)), np.clip(y, 0, P.shape[1] - 1)], 0.0)
+            out["p"] = P.max(axis=1)
+            if labelled:
+                y = pdf["label"].to_numpy().astype(int)
+                ok = (y >= 0) & (y < P.shape[1])
+                out["p_true"] = np.where(ok, P[np.arange(len(y)), np.clip(y, 0, P.shape[1] - 1)], 0.0)
             yield out
 
-    schema = ", ".join([f"{k} {df.schema[k].dataType.simpleString()}" for k in keep] + ["predicted int", "p_true double"])
-    cols = list(dict.fromkeys(keep + ["pixels", "label"]))
+    added = ["predicted int", "p double"] + (["p_true double"] if labelled else [])
+    schema = ", ".join([f"{k} {df.schema[k].dataType.simpleString()}" for k in keep] + added)
+    cols = list(dict.fromkeys(keep + ["pixels"] + (["label"] if labelled else [])))
     return df.select(*cols).mapInPandas(run, schema)

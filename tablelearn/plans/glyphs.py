@@ -8,20 +8,21 @@ for the metric jobs; :mod:`tablelearn.operators.neural` trains perceptrons.
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import replace
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dataclasses import replace
-
 from tablelearn.functions.keys import box_muller, fast_uniform
 from tablelearn.operators import metrics
 from tablelearn.operators.arrays import array_sums
-from tablelearn.operators.neural import MLPConfig, train_mlp
+from tablelearn.operators.neural import MLPConfig, TrainResult, load_network, save_network, train_mlp
 from tablelearn.operators.neural import score as mlp_score
 from tablelearn.operators.profile import class_shares
 from tablelearn.operators.ranking import shuffle_batches, three_way_split
-from tablelearn.session import scratch_path, ship_package
+from tablelearn.session import checkpoint_root, scratch_path, ship_package, stored
 from tablelearn.sources.tables import read_table
 
 SEED = 42
@@ -48,6 +49,12 @@ def paired(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_images(spark, data_dir).join(labels, "image_id", "inner")
 
 
+def damaged_pixels() -> Column:
+    """True unless there are exactly N_PIXELS values, all of them in 0..PIXEL_MAX."""
+    return (F.col("pixels").isNull() | (F.size("pixels") != N_PIXELS)
+            | F.exists("pixels", lambda x: x.isNull() | (x < 0) | (x > PIXEL_MAX)))
+
+
 def scaled_pixels(c: str = "pixels") -> Column:
     return F.transform(F.col(c), lambda x: x / F.lit(PIXEL_MAX))
 
@@ -69,9 +76,7 @@ def glyph_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes, value ranges, repeated, conflicting, missing and orphan labels of the paired files."""
     img = read_images(spark, data_dir)
     lab = read_labels(spark, data_dir)
-    bad = (F.col("pixels").isNull() | (F.size("pixels") != N_PIXELS)
-           | F.exists("pixels", lambda x: x.isNull() | (x < 0) | (x > PIXEL_MAX)))
-    i = img.agg(F.count(F.lit(1)).alias("images"), F.count_if(bad).alias("bad_images"))
+    i = img.agg(F.count(F.lit(1)).alias("images"), F.count_if(damaged_pixels()).alias("bad_images"))
     per_id = lab.groupBy("image_id").agg(F.count(F.lit(1)).alias("_rows"), F.countDistinct("label").alias("_labels"))
     l = lab.agg(F.count(F.lit(1)).alias("label_rows"),
                 F.count_if((F.col("label") < 0) | (F.col("label") > N_CLASSES - 1)).alias("bad_labels"))
@@ -225,8 +230,6 @@ def glyph_worst_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     per = s.groupBy("label").agg(F.count(F.lit(1)).alias("total"),
                                  F.count_if(F.col("label") != F.col("predicted")).alias("errors"))
     top = per.orderBy(F.col("errors").desc(), F.col("label").asc()).limit(5)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("errors").desc(), F.col("label").asc())
     return top.select(F.row_number().over(w).cast("int").alias("position"), "label", F.col("errors").cast("long"),
                       F.col("total").cast("long"), (1 - F.col("errors") / F.col("total")).alias("class_accuracy"))
@@ -234,8 +237,6 @@ def glyph_worst_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glyph_top_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent wrong (label, predicted) pairs of the prototype classifier."""
-    from pyspark.sql import Window
-
     s = _all_image_scores(spark, data_dir)
     cells = s.where(F.col("label") != F.col("predicted")).groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n"))
     top = cells.orderBy(F.col("n").desc(), "label", "predicted").limit(10)
@@ -270,22 +271,28 @@ SEARCH = {
     "M4": replace(BASELINE, l2=1e-3),
 }
 
-# Trained networks kept per session and data folder, so later jobs score the same weights.
-_TRAINED: dict = {}
 
 
 def _training_frames(spark: SparkSession, data_dir: str):
-    d = ingest(spark, data_dir).cache()
+    d = ingest(spark, data_dir)
     sub = d.where((F.col("split") == "train") & (F.col("train_rank") < F.floor(F.col("n_train") * F.lit(SUBSAMPLE_FRACTION))))
-    return d, sub.select("image_id", "pixels", "label"), d.where(F.col("split") == "validation").select("image_id", "pixels", "label")
+    return sub.select("image_id", "pixels", "label"), d.where(F.col("split") == "validation").select("image_id", "pixels", "label")
+
 
+def trained(spark: SparkSession, data_dir: str, cfg: MLPConfig) -> TrainResult:
+    """The network of a configuration, from the saved ones or else trained and saved.
 
-def trained(spark: SparkSession, data_dir: str, cfg: MLPConfig):
-    key = (id(spark.sparkContext), data_dir, cfg)
-    if key not in _TRAINED:
-        _, train, val = _training_frames(spark, data_dir)
-        _TRAINED[key] = train_mlp(train, val, cfg)
-    return _TRAINED[key]
+    Networks are saved in the shared scratch folder under a digest of their configuration and of all
+    images and labels, so changed data means a new network.
+    """
+    rows = paired(spark, data_dir).agg(F.count(F.lit(1)), F.sum(F.xxhash64("image_id", "pixels", "label").cast("decimal(38,0)")))
+    name = hashlib.sha256(repr((tuple(rows.first()), cfg)).encode()).hexdigest()
+    path = checkpoint_root(spark).rstrip("/") + "/glyph-networks"
+    res = load_network(spark, path, name, cfg)
+    if res is None:
+        res = train_mlp(*_training_frames(spark, data_dir), cfg)
+        save_network(spark, res, path, name)
+    return res
 
 
 HISTORY_SCHEMA = "epoch int, train_loss double, val_loss double, train_accuracy double, val_accuracy double"
@@ -327,74 +334,91 @@ def _scored_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
     return metrics.summary(conf, N_CLASSES, by)
 
 
-def glyph_network_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train each configuration on the same rows; rank by validation accuracy and report gain over M0."""
-    d, _, val = _training_frames(spark, data_dir)
+def search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every configuration trained on the same rows, ranked by validation accuracy, with its gain over M0."""
+    _, val = _training_frames(spark, data_dir)
+    val = stored(val, "glyph-validation")
     rows = []
     scored = None
     for name, cfg in SEARCH.items():
         res = trained(spark, data_dir, cfg)
         s = mlp_score(val, res.params, cfg.activation, ["image_id", "label"]).withColumn("config", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
-        last = res.history[-1] if res.history else {}
-        rows.append((name, len(res.history), float(res.seconds), last.get("train_accuracy")))
+        rows.append((name, len(res.history), float(res.seconds), res.history[-1]["train_accuracy"]))
     base = spark.createDataFrame(rows, "config string, epochs_run int, seconds double, train_accuracy double")
-    scored = scored.cache()
-    m = _scored_metrics(scored, ["config"]).select("config", F.col("accuracy").alias("val_accuracy"),
-                                                    F.col("macro_f1_all").alias("val_macro_f1"))
-    ce = scored.groupBy("config").agg(
-        F.avg(-F.log(F.least(F.greatest(F.col("p_true"), F.lit(P_CLIP)), F.lit(1 - P_CLIP)))).alias("val_loss"))
-    out = base.join(m, "config").join(ce, "config")
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("val_accuracy").desc(), F.col("config"))
+    m = report(stored(scored, "glyph-search"), ["config"]).select(
+        "config", F.col("accuracy").alias("val_accuracy"), F.col("cross_entropy").alias("val_loss"),
+        F.col("macro_f1_all").alias("val_macro_f1"))
     m0 = F.max(F.when(F.col("config") == "M0", F.col("val_accuracy"))).over(Window.partitionBy())
-    out = out.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
-        "gain_pct", F.when(m0 > 0, 100 * (F.col("val_accuracy") - m0) / m0))
-    best = out.orderBy("rank").first()["config"]
-    test = d.where(F.col("split") == "test")
-    best_res = trained(spark, data_dir, SEARCH[best])
-    _SEARCH_TEST[(id(spark.sparkContext), data_dir)] = (best, mlp_score(test, best_res.params, SEARCH[best].activation,
-                                                                         ["image_id", "label"]))
-    return out.select("config", "epochs_run", "seconds", "train_accuracy", "val_accuracy", "val_loss", "val_macro_f1",
-                      "rank", "gain_pct")
+    return base.join(m, "config").select(
+        "config", "epochs_run", "seconds", "train_accuracy", "val_accuracy", "val_loss", "val_macro_f1",
+        F.row_number().over(Window.orderBy(F.col("val_accuracy").desc(), "config")).cast("int").alias("rank"),
+        F.when(m0 > 0, 100 * (F.col("val_accuracy") - m0) / m0).alias("gain_pct"))
 
 
-_SEARCH_TEST: dict = {}
+def best_search_config(spark: SparkSession, data_dir: str) -> MLPConfig:
+    """The configuration that the search ranks first."""
+    return SEARCH[search_ranking(spark, data_dir).where("rank = 1").first()["config"]]
 
 
-def best_search_config(spark: SparkSession, data_dir: str) -> str:
-    key = (id(spark.sparkContext), data_dir)
-    if key not in _SEARCH_TEST:
-        glyph_network_search(spark, data_dir).collect()
-    return _SEARCH_TEST[key][0]
-
+def glyph_network_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train each configuration on the same rows; rank by validation accuracy and report gain over M0.
 
-def glyph_noise_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and macro F1 of the baseline, Adam and best searched networks on noisy test glyphs."""
+    The winner is scored once on the test images; that report is written to the scratch folder.
+    """
+    ranking = stored(search_ranking(spark, data_dir), "glyph-search-ranking")
+    best = SEARCH[ranking.where("rank = 1").first()["config"]]
     test = ingest(spark, data_dir).where(F.col("split") == "test")
-    noisy_rows = noisy(test).cache()
-    models = {"baseline": BASELINE, "adam": ADAM, "search_best": SEARCH[best_search_config(spark, data_dir)]}
+    scored = mlp_score(test, trained(spark, data_dir, best).params, best.activation, ["image_id", "label"])
+    report(scored).write.parquet(scratch_path(spark, "glyph-search-test"))
+    return ranking
+
+
+def noisy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the baseline, Adam and best searched networks for the same noisy test glyphs."""
+    rows = stored(noisy(ingest(spark, data_dir).where(F.col("split") == "test")), "glyph-noisy")
     scored = None
-    for name, cfg in models.items():
-        res = trained(spark, data_dir, cfg)
-        s = mlp_score(noisy_rows, res.params, cfg.activation, ["image_id", "sigma", "label"]).withColumn("model", F.lit(name))
+    for name, cfg in {"baseline": BASELINE, "adam": ADAM, "search_best": best_search_config(spark, data_dir)}.items():
+        s = mlp_score(rows, trained(spark, data_dir, cfg).params, cfg.activation, ["image_id", "sigma", "label"])
+        s = s.withColumn("model", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
-    m = _scored_metrics(scored, ["model", "sigma"]).select("model", "sigma", "accuracy", F.col("macro_f1_all").alias("macro_f1"))
-    from pyspark.sql import Window
+    return stored(scored, "glyph-noisy-scores")
+
 
+def glyph_noise_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and macro F1 of the baseline, Adam and best searched networks on noisy test glyphs."""
+    m = _scored_metrics(noisy_scores(spark, data_dir), ["model", "sigma"]).select(
+        "model", "sigma", "accuracy", F.col("macro_f1_all").alias("macro_f1"))
     a0 = F.max(F.when(F.col("sigma") == 0, F.col("accuracy"))).over(Window.partitionBy("model"))
     m = m.withColumn("drop_pct", F.when(a0 > 0, 100 * (a0 - F.col("accuracy")) / a0))
-    top = max(NOISE_LEVELS)
-    a_top = F.max(F.when(F.col("sigma") == top, F.col("accuracy"))).over(Window.partitionBy("model"))
-    m = m.withColumn("_atop", a_top)
-    rank = Window.orderBy(F.col("_atop").desc(), F.col("model"))
-    best = m.select("model", "_atop").distinct().withColumn("_r", F.row_number().over(rank)).where("_r = 1").select(
-        F.col("model").alias("_best"))
+    noisiest = m.where(F.col("sigma") == max(NOISE_LEVELS)).orderBy(F.col("accuracy").desc(), "model").limit(1)
+    best = noisiest.select(F.col("model").alias("_best"))
     return m.join(F.broadcast(best), F.col("model") == F.col("_best"), "left").select(
         "model", "sigma", "accuracy", "macro_f1", "drop_pct", F.col("_best").isNotNull().alias("most_robust"))
 
 
+def glyph_per_class_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which glyph classes break first as noise grows: accuracy per network, noise level and class."""
+    c = noisy_scores(spark, data_dir).groupBy("model", "sigma", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("predicted")).alias("correct"))
+    c = c.withColumn("accuracy", F.col("correct") / F.col("n"))
+    clean = F.max(F.when(F.col("sigma") == 0, F.col("accuracy"))).over(Window.partitionBy("model", "label"))
+    c = c.withColumn("drop", clean - F.col("accuracy"))
+    rank = F.row_number().over(Window.partitionBy("model", "sigma").orderBy(F.col("drop").desc(), "label"))
+    return c.select("model", "sigma", "label", "n", "correct", "accuracy", "drop", rank.cast("int").alias("drop_rank"))
+
+
+def glyph_fill_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels for the images that came without one, by the best searched network; null where pixels are damaged."""
+    rest = read_images(spark, data_dir).join(read_labels(spark, data_dir).select("image_id").distinct(), "image_id", "left_anti")
+    good = F.coalesce(~damaged_pixels(), F.lit(False))
+    cfg = best_search_config(spark, data_dir)
+    guessed = mlp_score(rest.where(good).select("image_id", scaled_pixels().alias("pixels")),
+                        trained(spark, data_dir, cfg).params, cfg.activation, ["image_id"])
+    nothing = rest.where(~good).select("image_id", F.lit(None).cast("int").alias("predicted"), F.lit(None).cast("double").alias("p"))
+    return guessed.unionByName(nothing)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 def _order_hash(salt: str, key: str, extra: str | None = None) -> str:
