@@ -64,3 +64,9 @@ class Standardizer:
 
     def as_rows(self):
         return [(c, m, s) for c, m, s in zip(self.columns, self.means, self.stds)]
+
+
+def align_columns(df: DataFrame, columns, keep=()) -> DataFrame:
+    """The kept columns and then the given ones in order: absent ones are 0, any others are dropped."""
+    have = set(df.columns)
+    return df.select(*keep, *[F.col(c) if c in have else F.lit(0.0).alias(c) for c in columns])

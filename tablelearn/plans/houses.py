@@ -8,6 +8,8 @@ ridge and lasso fitted from one moments aggregate.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,9 +18,11 @@ from pyspark.sql import types as T
 from tablelearn.functions.guards import finite, is_finite, safe_div, safe_log1p, safe_sqrt
 from tablelearn.operators import linear
 from tablelearn.operators.curves import prefix_sums
+from tablelearn.operators.discriminant import LDA
 from tablelearn.operators.profile import equal_width_histogram, missing_profile, pearson
 from tablelearn.operators.moments import Moments, collect_moments, column_means, moments_frame, moments_from_row
 from tablelearn.operators.ranking import add_rank, assign_folds, holdout_split, sample_rows
+from tablelearn.operators.scaling import Standardizer, align_columns
 from tablelearn.session import scratch_path, ship_package, stored
 from tablelearn.sources.tables import HOUSES, read_table, read_csv, write_csv
 
@@ -104,32 +108,48 @@ def area_m2(area: Column, unit: Column) -> Column:
     return F.when(unit.eqNullSafe(F.lit(SQFT_UNIT)), area * F.lit(SQFT_TO_M2)).otherwise(area)
 
 
+# Columns of the model that tell the type of a listing, and the text each one stands for.
+TYPE_COLUMNS = {"tipo_depto": "depto", "tipo_ph": "ph"}
+
+
+def has_price() -> Column:
+    return F.col("precio").isNotNull() & (F.col("precio") != 0)
+
+
 class HousePrep:
-    """Fitted preparation: the dev mean of ``edad`` used to fill gaps in any batch."""
+    """Fitted preparation: the mean ``edad`` that fills gaps, and the type texts that get a 0/1 column."""
 
-    def __init__(self, mean_edad: float | None):
+    def __init__(self, mean_edad: float | None, types: dict | None = None):
         self.mean_edad = mean_edad
+        self.types = dict(TYPE_COLUMNS if types is None else types)
 
     @classmethod
     def fit(cls, latest: DataFrame, fit_batch: str = "dev") -> "HousePrep":
-        kept = latest.where(F.col("precio").isNotNull() & (F.col("precio") != 0) & (F.col("batch") == fit_batch))
-        row = kept.agg(F.avg("edad").alias("m")).first()
-        return cls(row["m"])
+        """Mean ``edad`` of one batch's priced listings, with the study's two type columns."""
+        return cls(latest.where(has_price() & (F.col("batch") == fit_batch)).agg(F.avg("edad")).first()[0])
 
-    def transform(self, latest: DataFrame) -> DataFrame:
-        d = latest.where(F.col("precio").isNotNull() & (F.col("precio") != 0))
-        edad_fill = F.lit(self.mean_edad).cast("double")
+    @classmethod
+    def fit_types(cls, known: DataFrame) -> "HousePrep":
+        """Mean ``edad`` of all priced rows and a column for each type text found, but the first by code point."""
+        texts = sorted(r[0] for r in known.where(F.col("tipo").isNotNull()).select("tipo").distinct().collect())
+        return cls(known.where(has_price()).agg(F.avg("edad")).first()[0], {f"tipo_{i}": t for i, t in enumerate(texts[1:], 1)})
+
+    @property
+    def features(self) -> list[str]:
+        return [f for f in FEATURES if f not in TYPE_COLUMNS] + list(self.types)
+
+    def derive(self, latest: DataFrame) -> DataFrame:
+        """All features of every row, priced or not; values that can't be derived are NULL."""
         base = {
             "metros_cubiertos": F.col("metros_cubiertos"),
             "area_m2": area_m2(F.col("area"), F.col("unidades")),
             "pisos": F.coalesce(F.col("pisos"), F.lit(1.0)),
             "ambientes": F.col("ambientes").cast("double"),
-            "edad": F.coalesce(F.col("edad"), edad_fill),
+            "edad": F.coalesce(F.col("edad"), F.lit(self.mean_edad).cast("double")),
             "pileta": F.col("pileta").cast("int").cast("double"),
-            "tipo_depto": F.coalesce((F.col("tipo") == "depto").cast("double"), F.lit(0.0)),
-            "tipo_ph": F.coalesce((F.col("tipo") == "ph").cast("double"), F.lit(0.0)),
+            **{c: F.coalesce((F.col("tipo") == text).cast("double"), F.lit(0.0)) for c, text in self.types.items()},
         }
-        d = d.select("listing_id", "batch", "precio", *[v.alias(k) for k, v in base.items()])
+        d = latest.select("listing_id", "batch", "precio", *[v.alias(k) for k, v in base.items()])
         derived = {
             "cubiertos_ratio": safe_div(F.col("metros_cubiertos"), F.col("area_m2")),
             "cubiertos_x_pisos": F.col("metros_cubiertos") * F.col("pisos"),
@@ -138,13 +158,19 @@ class HousePrep:
             "area_x_ambientes": F.col("area_m2") * F.col("ambientes"),
             "ambientes_x_pisos": F.col("ambientes") * F.col("pisos"),
         }
-        d = d.withColumns({k: finite(v) for k, v in derived.items()})
-        # Derived features are already NULL unless finite; base features are checked here.
-        ok = None
-        for f in FEATURES:
-            c = F.col(f).isNotNull() if f in derived else is_finite(F.col(f))
-            ok = c if ok is None else ok & c
-        return d.where(ok).select("listing_id", "batch", "precio", *FEATURES)
+        return d.withColumns({k: finite(v) for k, v in derived.items()}).select("listing_id", "batch", "precio", *self.features)
+
+    def transform(self, latest: DataFrame) -> DataFrame:
+        """Features of the priced rows that have them all."""
+        return self.derive(latest.where(has_price())).where(all_finite(self.features))
+
+
+def all_finite(columns) -> Column:
+    """True if every column holds a number other than an infinity."""
+    ok = F.lit(True)
+    for c in columns:
+        ok = ok & is_finite(F.col(c))
+    return F.coalesce(ok, F.lit(False))
 
 
 def prepared_features(spark: SparkSession, data_dir: str):
@@ -193,6 +219,29 @@ class PriceModel:
         return [(0, "intercept", self.intercept)] + [(i + 1, f, float(w)) for i, (f, w) in enumerate(zip(self.features, self.slopes))]
 
 
+PRICE_MODEL_SCHEMA = ("mean_edad double, types map<string, string>, intercept double, "
+                      "terms array<struct<feature: string, mean: double, deviation: double, coefficient: double>>")
+
+
+def save_price_model(spark: SparkSession, prep: HousePrep, model: PriceModel, path: str) -> None:
+    """Write a fitted preparation and price model, to score listings in later jobs."""
+    terms = [(f, float(m), float(s), float(w)) for f, m, s, w in zip(model.features, model.means, model.sds, model.slopes)]
+    spark.createDataFrame([(prep.mean_edad, prep.types, model.intercept, terms)], PRICE_MODEL_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def load_price_model(spark: SparkSession, path: str) -> tuple[HousePrep, PriceModel]:
+    """The preparation and model that :func:`save_price_model` wrote."""
+    row = spark.read.schema(PRICE_MODEL_SCHEMA).parquet(path).first()
+    return HousePrep(row["mean_edad"], row["types"]), PriceModel(*zip(*[t[:3] for t in row["terms"]]), row["intercept"],
+                                                                 [t["coefficient"] for t in row["terms"]])
+
+
+def estimate_prices(listings: DataFrame, prep: HousePrep, model: PriceModel) -> DataFrame:
+    """Listings with the price that a model predicts, NULL where a feature is missing."""
+    d = align_columns(prep.derive(listings), model.features, keep=("listing_id", "batch"))
+    return d.select("listing_id", "batch", F.when(all_finite(model.features), model.predict()).alias("predicted"))
+
+
 COEF_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()), T.StructField("term", T.StringType()),
     T.StructField("coefficient", T.DoubleType()),
@@ -211,8 +260,15 @@ def fit_price_model(spark: SparkSession, data_dir: str):
 
 
 def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train (dev) and test errors of the fourteen-feature least-squares price model."""
-    prepared, model = fit_price_model(spark, data_dir)
+    """Train (dev) and test errors of the fourteen-feature least-squares price model.
+
+    The coefficient table and the model with its scaling statistics are written to the scratch folder.
+    """
+    prepared, prep = prepared_features(spark, data_dir)
+    prepared = stored(prepared, "house-features")
+    model = PriceModel.fit(_dev_test(prepared)[0])
+    save_price_model(spark, prep, model, scratch_path(spark, "house-price-model"))
+    spark.createDataFrame(model.coefficient_rows(), COEF_SCHEMA).write.parquet(scratch_path(spark, "house-price-coefficients"))
     d = prepared.withColumn("split", F.when(F.col("batch") == "dev", F.lit("train")).otherwise(F.lit("test")))
     d = d.where(F.col("batch").isin("dev", "test"))
     errs = linear.regression_errors(d, "precio", {"ols": model.predict()}, by=["split"])
@@ -262,6 +318,63 @@ def house_region_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "region string, model string, n_train bigint, n_test bigint, mse double, rmse double, mae double, is_better boolean")
 
 
+def house_unpriced_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated price of every current listing that states none, scored from the saved final model."""
+    latest = house_feed_latest(spark, data_dir)
+    prep = HousePrep.fit(latest)
+    path = scratch_path(spark, "house-price-model")
+    save_price_model(spark, prep, PriceModel.fit(prep.transform(latest.where(F.col("batch") == "dev"))), path)
+    return estimate_prices(latest.where(~F.coalesce(has_price(), F.lit(False))), *load_price_model(spark, path))
+
+
+TYPE_FEATURES = ["metros_cubiertos", "area_m2", "pisos", "ambientes", "edad", "pileta"]
+
+
+def house_type_guess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely type of each current listing that states none, by a discriminant model of six features.
+
+    The model learns from dev listings with a type; a listing that lacks a feature gets NULL.
+    """
+    latest = house_feed_latest(spark, data_dir)
+    rows = HousePrep.fit(latest).derive(latest).join(latest.select("listing_id", "tipo"), "listing_id")
+    train = rows.where((F.col("batch") == "dev") & F.col("tipo").isNotNull() & all_finite(TYPE_FEATURES))
+    scaler = Standardizer.fit(train, TYPE_FEATURES)
+    model = LDA.fit(scaler.transform(train), TYPE_FEATURES, "tipo")
+    unknown = scaler.transform(rows.where(F.col("tipo").isNull()))
+    if not model.classes:
+        return unknown.select("listing_id", "batch", F.lit(None).cast("string").alias("predicted"),
+                              F.lit(None).cast("double").alias("confidence"))
+    d = unknown.select("listing_id", "batch", all_finite(TYPE_FEATURES).alias("_ok"), F.array(*model.scores(TYPE_FEATURES)).alias("_d"))
+    top = F.array_max("_d")
+    others = F.aggregate("_d", F.lit(0.0), lambda total, x: total + F.exp(x - top))
+    guess = F.element_at(F.array(*[F.lit(c) for c in model.classes]), F.array_position("_d", top).cast("int"))
+    return d.select("listing_id", "batch", F.when(F.col("_ok"), guess).alias("predicted"), F.when(F.col("_ok"), 1 / others).alias("confidence"))
+
+
+def _new_year(year: int) -> Column:
+    return F.timestamp_seconds(F.lit(int(datetime(year, 1, 1, tzinfo=timezone.utc).timestamp())))
+
+
+def house_price_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model trained on the feed as known each New Year (UTC) prices listings of the year that follows."""
+    feed, latest = read_feed(spark, data_dir), house_feed_latest(spark, data_dir)
+    days = F.floor(F.unix_seconds("listed_at") / 86400).cast("int")
+    years = sorted(r[0] for r in latest.select(F.year(F.date_from_unix_date(days))).distinct().collect())
+    out = []
+    for year in years[1:]:
+        known = stored(latest_listings(feed.where(F.col("scraped_at") < _new_year(year))), f"known-{year}")
+        listed = (F.col("listed_at") >= _new_year(year)) & (F.col("listed_at") < _new_year(year + 1))
+        prep = HousePrep.fit_types(known)
+        train = prep.transform(known)
+        test = prep.transform(latest.where(listed).join(known.select("listing_id"), "listing_id", "left_anti"))
+        n_train, n_test, mse, mae = train.count(), test.count(), None, None
+        if n_train and n_test:
+            miss = PriceModel.fit(train, prep.features).predict() - F.col("precio")
+            mse, mae = test.agg(F.avg(miss * miss), F.avg(F.abs(miss))).first()
+        out.append((year, n_train, n_test, mse, None if mse is None else mse**0.5, mae))
+    return spark.createDataFrame(out, "year int, n_train bigint, n_test bigint, mse double, rmse double, mae double")
+
+
 # ---------------------------------------------------------------- profiling
 
 def house_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

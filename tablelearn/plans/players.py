@@ -8,21 +8,18 @@ confusion, F1 and curve conventions.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.guards import safe_div
 from tablelearn.operators import metrics
 from tablelearn.operators.curves import row_curve, row_curve_areas, threshold_curve, threshold_curve_areas
-from tablelearn.operators.linear import pinv_sym
-from tablelearn.operators.moments import collect_moments
+from tablelearn.operators.discriminant import LDA, argmax_class
 from tablelearn.operators.profile import correlation_pairs, duplicate_rows, unpivot
 from tablelearn.operators.quantiles import exact_percentiles
 from tablelearn.operators.ranking import assign_folds, holdout_split
 from tablelearn.operators.scaling import Standardizer
-from tablelearn.operators.softmax import fit_softmax, predicted_class
+from tablelearn.operators.softmax import fit_softmax
 from tablelearn.operators.trees import bootstrap_weights, grow_forest, split_candidates
 from tablelearn.session import scratch_path
 from tablelearn.sources.tables import read_table
@@ -182,47 +179,11 @@ def _set_frame(fs: DataFrame, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-class LDA:
-    """Class means, priors and the pooled covariance (divided by n); scores d_k are linear in x."""
-
-    def __init__(self, classes, means, priors, S_pinv):
-        self.classes = classes
-        self.means = means
-        self.priors = priors
-        self.S_pinv = S_pinv
-
-    @classmethod
-    def fit(cls, train: DataFrame, features, label: str = "war_class") -> "LDA":
-        mom = collect_moments(train, features, by=[label])
-        classes = sorted(k[0] for k in mom)
-        n = sum(mom[(c,)].n for c in classes)
-        S = sum(mom[(c,)].C for c in classes) / n
-        return cls(classes, {c: mom[(c,)].mean for c in classes}, {c: mom[(c,)].n / n for c in classes}, pinv_sym(S))
-
-    def scores(self, features) -> list:
-        out = []
-        for c in self.classes:
-            mu = self.means[c]
-            a = self.S_pinv @ mu
-            const = -0.5 * float(mu @ self.S_pinv @ mu) + math.log(self.priors[c])
-            e = F.lit(const)
-            for j, f in enumerate(features):
-                e = e + F.lit(float(a[j])) * F.col(f)
-            out.append(e)
-        return out
-
-
-def argmax_class(scores: list, classes) -> Column:
-    """Class of the largest score; the first (smallest class) on ties."""
-    idx = predicted_class(scores)
-    return F.element_at(F.array(*[F.lit(int(c)) for c in classes]), idx + 1)
-
-
 def player_lda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear discriminant scores and predicted class of test seasons (base features)."""
     d = _set_frame(feature_sets(spark, data_dir, ["base"]), "base").cache()
     feats = [f"x{j}" for j in range(4)]
-    model = LDA.fit(d.where(F.col("split") == "train"), feats)
+    model = LDA.fit(d.where(F.col("split") == "train"), feats, "war_class")
     sc = model.scores(feats)
     test = d.where(F.col("split") == "test")
     named = {c: s for c, s in zip(model.classes, sc)}
@@ -344,7 +305,7 @@ def player_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
         feats = [f"x{j}" for j in range(len(cols))]
         train = d.where(F.col("split") == "train")
         test = d.where(F.col("split") == "test")
-        lda = LDA.fit(train, feats)
+        lda = LDA.fit(train, feats, "war_class")
         lda_pred = argmax_class(lda.scores(feats), lda.classes)
         lda_scores = [(lda_pred == F.lit(c)).cast("double") for c in CLASSES]
         sm = fit_softmax(train, feats, "_y", 3, [SOFTMAX_LAMBDA], **SOFTMAX_DESCENT)
