@@ -8,6 +8,9 @@ imputation rules and z-scores (:class:`CellPreparer`).
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +20,9 @@ from tablelearn.operators.linear import linear_grid
 from tablelearn.operators.profile import class_shares, correlation_pairs, gaussian_kde, missing_profile, unpivot
 from tablelearn.operators.quantiles import exact_percentiles
 from tablelearn.operators.ranking import holdout_split
-from tablelearn.operators.softmax import fit_softmax
-from tablelearn.session import scratch_path
-from tablelearn.sources.tables import CELL_MEASUREMENTS, CELL_SAMPLES, read_table
+from tablelearn.operators.softmax import SoftmaxModels, fit_softmax
+from tablelearn.session import scratch_path, stored
+from tablelearn.sources.tables import CELL_MEASUREMENTS, CELL_SAMPLES, read_table, table_path
 
 SEED = 42
 TRAIN_BATCH = "imbalanced_dev"
@@ -301,17 +304,20 @@ class CellPreparer:
         masked.unpersist()
         return cls(fences, fills, scaler)
 
-    def transform(self, df: DataFrame, split: Column) -> DataFrame:
-        d = with_codes(mask_outliers(df, self.fences)).select("sample_id", split.alias("split"), *FEATURES,
-                                                              diagnosis().alias("diagnosis"))
+    def fill_and_scale(self, df: DataFrame, keep: list) -> DataFrame:
+        """Kept columns and prepared features of every row; a gap that no rule can fill stays NULL."""
+        d = with_codes(mask_outliers(df, self.fences))
         current = {c: F.col(c) for c in FEATURES}
         for c in FEATURES:
             if c in self.fills:
                 current[c] = _fill_expr(c, self.fills[c], current)
-        d = d.select("sample_id", "split", *[current[c].alias(c) for c in FEATURES], "diagnosis").na.drop(subset=FEATURES)
-        return d.select("sample_id", "split",
-                        *[((F.col(c) - F.lit(self.scaler[c][0])) / F.lit(self.scaler[c][1])).alias(c) for c in MEASURES],
-                        *CODES, "diagnosis")
+        scaled = {c: (current[c] - F.lit(self.scaler[c][0])) / F.lit(self.scaler[c][1]) for c in MEASURES}
+        return d.select(*keep, *[scaled.get(c, current[c]).alias(c) for c in FEATURES])
+
+    def transform(self, df: DataFrame, split: Column) -> DataFrame:
+        """Prepared samples without gaps, tagged by split."""
+        d = self.fill_and_scale(df, ["sample_id", split.alias("split"), diagnosis().alias("diagnosis")])
+        return d.na.drop(subset=FEATURES).select(*OUTPUT_COLUMNS)
 
 
 def _fill_expr(c: str, rule, current: dict) -> Column:
@@ -466,16 +472,145 @@ def cell_softmax_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mark_best(t).select("lambda", "precision", "recall", "f1", "is_best")
 
 
+def fit_weighted_model(prepared: DataFrame) -> SoftmaxModels:
+    """The softmax diagnosis model with minority reweighting (lambda 0.01), fitted on prepared train rows."""
+    train = rebalance.prior_weights(prepared.where(F.col("split") == "train"), "diagnosis")
+    return fit_softmax(train, FEATURES, "diagnosis", 2, [WEIGHTED_LAMBDA], weight="weight", **SOFTMAX_DESCENT)
+
+
 def cell_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Softmax diagnosis model with minority reweighting (lambda 0.01), scored on test samples."""
-    prepared = prepared_imputed(spark, data_dir).cache()
-    train = rebalance.prior_weights(prepared.where(F.col("split") == "train"), "diagnosis")
-    models = fit_softmax(train, FEATURES, "diagnosis", 2, [WEIGHTED_LAMBDA], weight="weight", **SOFTMAX_DESCENT)
-    p0, p1 = models.probabilities(0, 0, FEATURES)
+    prepared = stored(prepared_imputed(spark, data_dir), "cell-prepared")
+    _, p1 = fit_weighted_model(prepared).probabilities(0, 0, FEATURES)
     test = prepared.where(F.col("split") == "test")
     return test.select("sample_id", p1.alias("p1"), (p1 >= 0.5).cast("int").alias("predicted"), "diagnosis")
 
 
+DIAGNOSIS_MODEL_SCHEMA = (
+    "fences map<string, array<double>>, fills map<string, struct<predictor: string, numbers: array<double>>>, "
+    "scaler map<string, array<double>>, weights array<array<double>>")
+
+
+def save_diagnosis_model(spark: SparkSession, prep: CellPreparer, models: SoftmaxModels, path: str) -> None:
+    """Write a fitted preparation and its (first) model, to score samples in later jobs."""
+    fills = {c: (None, [rule[1]]) if rule[0] == "constant" else (rule[1], list(rule[2:])) for c, rule in prep.fills.items()}
+    row = ({c: list(map(float, v)) for c, v in prep.fences.items()}, fills,
+           {c: list(map(float, v)) for c, v in prep.scaler.items()}, models.W[0, 0].tolist())
+    spark.createDataFrame([row], DIAGNOSIS_MODEL_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def load_diagnosis_model(spark: SparkSession, path: str) -> tuple[CellPreparer, SoftmaxModels]:
+    """The preparation and model that :func:`save_diagnosis_model` wrote."""
+    row = spark.read.schema(DIAGNOSIS_MODEL_SCHEMA).parquet(path).first()
+    fills = {c: ("constant", f["numbers"][0]) if f["predictor"] is None else ("regression", f["predictor"], *f["numbers"])
+             for c, f in row["fills"].items()}
+    return CellPreparer(row["fences"], fills, row["scaler"]), SoftmaxModels(np.array(row["weights"])[None, None], [WEIGHTED_LAMBDA], 0)
+
+
+def score_samples(samples: DataFrame, prep: CellPreparer, models: SoftmaxModels) -> DataFrame:
+    """Probability and prediction of diagnosis 1 per sample; NULL where a gap can't be filled."""
+    d = prep.fill_and_scale(samples, ["sample_id", "batch", "lab"])
+    whole = F.lit(True)
+    for c in FEATURES:
+        whole = whole & F.col(c).isNotNull()
+    d = d.select("sample_id", "batch", "lab", F.when(whole, models.probabilities(0, 0, FEATURES)[1]).alias("p1"))
+    return d.withColumn("predicted", (F.col("p1") >= 0.5).cast("int"))
+
+
+def cell_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnose every sample outside the training file as it arrives, with the saved reweighted model."""
+    from tablelearn.streaming.diagnose import read_scores, start_diagnosing
+
+    train = read_cells(spark, data_dir).where(F.col("batch") == TRAIN_BATCH)
+    prep = CellPreparer.fit(train)
+    base = scratch_path(spark, "cell-scores")
+    save_diagnosis_model(spark, prep, fit_weighted_model(prep.transform(train, F.lit("train"))), base + "/model")
+    start_diagnosing(spark, table_path(data_dir, "cell_samples"), base + "/model", base + "/scores",
+                     base + "/checkpoint").awaitTermination()
+    return read_scores(spark, base + "/scores")
+
+
+def diagnosis_measures(scored: DataFrame, by: list[str]) -> DataFrame:
+    """Counts, macro measures and curve areas per group of samples with ``p1`` and ``diagnosis``.
+
+    An area is NULL if the group lacks one of the diagnoses.
+    """
+    d = scored.withColumn("_pred", (F.col("p1") >= 0.5).cast("int"))
+    counts = metrics.binary_counts(d, F.col("diagnosis"), F.col("_pred"), by=by).select(*by, "tp", "tn", "fp", "fn")
+    conf = metrics.confusion_counts(d, F.col("diagnosis"), F.col("_pred"), [0, 1], by=by)
+    macro = metrics.summary(conf, 2, by).select(*by, F.col("n").alias("n_test"), "accuracy", F.col("macro_precision").alias("precision"),
+                                                F.col("macro_recall").alias("recall"), F.col("f1_of_macro").alias("f1"))
+    areas = row_curve_areas(row_curve(d, "p1", F.col("diagnosis"), "sample_id", by=by), by=by)
+    both = (F.col("tp") + F.col("fn") > 0) & (F.col("tn") + F.col("fp") > 0)
+    return macro.join(counts, by).join(areas, by).withColumns({c: F.when(both, F.col(c)) for c in ("roc_auc", "pr_auc")})
+
+
+MEASURE_COLUMNS = ["accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc"]
+
+
+def cell_imputed_vs_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether filling gaps beats dropping incomplete rows: the same unpenalised model on both preparations.
+
+    Scope 'own' measures all test samples that a preparation keeps, 'shared' those that both keep.
+    """
+    tables = {"complete": stored(cell_complete_case(spark, data_dir), "cell-complete"),
+              "imputed": stored(prepared_imputed(spark, data_dir), "cell-imputed")}
+    tests = {name: t.where(F.col("split") == "test") for name, t in tables.items()}
+    shared = tests["complete"].select("sample_id").join(tests["imputed"].select("sample_id"), "sample_id")
+    sizes, scored = [], []
+    for name, table in tables.items():
+        train = table.where(F.col("split") == "train")
+        _, p1 = fit_softmax(train, FEATURES, "diagnosis", 2, [0.0], **SOFTMAX_DESCENT).probabilities(0, 0, FEATURES)
+        sizes += [(name, scope, train.count()) for scope in ("own", "shared")]
+        own = tests[name].select(F.lit(name).alias("preparation"), "sample_id", "diagnosis", p1.alias("p1"))
+        scored += [own.withColumn("scope", F.lit("own")), own.join(shared, "sample_id", "left_semi").withColumn("scope", F.lit("shared"))]
+    keys = ["preparation", "scope"]
+    measures = diagnosis_measures(stored(reduce(DataFrame.unionByName, scored), "cell-comparison"), keys)
+    counts = ["tp", "tn", "fp", "fn"]
+    return spark.createDataFrame(sizes, "preparation string, scope string, n_train bigint").join(measures, keys, "left").fillna(
+        0, ["n_test", *counts]).select(*keys, "n_train", "n_test", *MEASURE_COLUMNS, *counts)
+
+
+def cell_lab_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the diagnosis model carries over to a laboratory it wasn't trained on.
+
+    Each lab's test samples are scored by a model of all labs' training samples and by one of the other labs'.
+    """
+    cells = read_cells(spark, data_dir)
+    dev, test = cells.where(F.col("batch") == TRAIN_BATCH), cells.where(F.col("batch") == TEST_BATCH)
+    labs = sorted(r[0] for r in test.where(F.col("lab").isNotNull()).select("lab").distinct().collect())
+    if not labs:
+        return spark.createDataFrame([], LAB_SCHEMA)
+    sets = [(dev, test)] + [(dev.where(~F.col("lab").eqNullSafe(lab)), test.where(F.col("lab") == lab)) for lab in labs]
+    prepared = []
+    for g, (train_rows, test_rows) in enumerate(sets):
+        if train_rows.isEmpty():
+            continue
+        prep = CellPreparer.fit(train_rows)
+        for split, rows in (("train", train_rows), ("test", test_rows)):
+            keep = ["sample_id", "lab", diagnosis().alias("diagnosis"), F.lit(split).alias("split"), F.lit(g).alias("g")]
+            prepared.append(prep.fill_and_scale(rows, keep).na.drop(subset=FEATURES))
+    if not prepared:
+        return spark.createDataFrame([(lab, s, 0, 0, *[None] * 6) for lab in labs for s in ("others", "all")], LAB_SCHEMA)
+    rows = stored(reduce(DataFrame.unionByName, prepared), "cell-labs")
+    train = rows.where(F.col("split") == "train")
+    sizes = {r["g"]: r["count"] for r in train.groupBy("g").count().collect()}
+    models = fit_softmax(train, FEATURES, "diagnosis", 2, [0.0], group="g", n_groups=len(sets), **SOFTMAX_DESCENT)
+    scored = [rows.where((F.col("split") == "test") & (F.col("g") == g)).select(
+        "lab", F.lit("others" if g else "all").alias("trained_on"), "sample_id", "diagnosis",
+        models.probabilities(g, 0, FEATURES)[1].alias("p1")) for g in range(len(sets))]
+    keys = ["lab", "trained_on"]
+    n_train = [(lab, s, sizes.get(g, 0)) for i, lab in enumerate(labs, 1) for s, g in (("others", i), ("all", 0))]
+    measures = diagnosis_measures(stored(reduce(DataFrame.unionByName, scored), "cell-lab-scores"), keys)
+    out = spark.createDataFrame(n_train, "lab string, trained_on string, n_train bigint").join(measures, keys, "left")
+    return out.fillna(0, ["n_test"]).select(*keys, "n_train", "n_test", *[
+        F.when(F.col("n_train") > 0, F.col(c)).alias(c) for c in MEASURE_COLUMNS])
+
+
+LAB_SCHEMA = ("lab string, trained_on string, n_train bigint, n_test bigint, accuracy double, precision double, recall double, "
+              "f1 double, roc_auc double, pr_auc double")
+
+
 def cell_rebalancing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation metrics of the tuned softmax model under each rebalancing strategy.
 

@@ -87,19 +87,30 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
     Floating-point NaN is read as NULL so that missing values have one form.
     """
-    schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
-    doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
-    if doubles:
-        df = df.withColumns({c: nan_to_null(F.col(c)) for c in doubles})
-    return df
+    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)))
+
+
+def _without_nan(df: DataFrame) -> DataFrame:
+    doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    return df.withColumns({c: nan_to_null(F.col(c)) for c in doubles}) if doubles else df
+
+
+def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read Parquet files of one study table as a stream, from a folder or a single ``.parquet`` table; NaN is NULL."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if source.endswith(".parquet"):
+        # One Parquet file or table folder: stream it through a pattern that only its own name fits.
+        folder, last = source.rstrip("/").rsplit("/", 1)
+        reader = reader.option("basePath", folder)
+        source = f"{folder}/{last[:-1]}[{last[-1]}]"
+    return _without_nan(reader.parquet(source))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a header row and a declared schema; an empty field is NULL and NaN becomes NULL."""
-    df = spark.read.csv(path, header=True, schema=schema, nanValue="NaN")
-    doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
-    return df.withColumns({c: nan_to_null(F.col(c)) for c in doubles}) if doubles else df
+    return _without_nan(spark.read.csv(path, header=True, schema=schema, nanValue="NaN"))
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -18,22 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelearn.plans.houses import FEED_COLUMNS, latest_listings
-from tablelearn.sources.tables import HOUSES
+from tablelearn.sources.tables import HOUSES, stream_table
 
 
 def start_current_listings(spark: SparkSession, source: str, table: str, checkpoint: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream from Parquet files under ``source`` into ``table``."""
-    reader = spark.readStream.schema(HOUSES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet"):
-        # One Parquet file or table folder: stream it through a pattern that only its own name fits.
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        reader = reader.option("basePath", folder)
-        source = f"{folder}/{name[:-1]}[{name[-1]}]"
-    feed = reader.parquet(source)
-    state = latest_listings(feed)
+    state = latest_listings(stream_table(spark, source, "houses", max_files_per_trigger))
     changes = table.rstrip("/") + "/changes"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
