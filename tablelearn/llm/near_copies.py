@@ -1,0 +1,50 @@
+"""Group pages that are nearly the same, with DataFrame functions alone.
+
+A page is a set of *phrases*: runs of words that end where a word ends in one of certain letters.
+An edit changes the phrase around it and no other, wherever it moves the text behind it.  Pages whose smallest
+phrase hashes have two neighbours in common meet, and each is compared on the whole sets with one *leader* of those that meet,
+so the pairs grow with the pages and not with the square of a group's size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablelearn.llm.components import bloom_filters, connected_components
+from tablelearn.session import stored
+
+#: Share of common phrases from which two pages are near copies.
+SIMILARITY = 0.8
+#: Smallest phrase hashes by which pages meet.
+LOWEST = 10
+
+#: White space behind a letter that ends a phrase; about every third word has one.
+_PHRASE_END = r"[\t-\r ](?<=[^abcefgijkmnoqrsuvwyz1235679][\t-\r ])"
+
+
+def phrase_hashes(text: Column) -> Column:
+    """Distinct hashes of a text's phrases in ascending order."""
+    return F.sort_array(F.array_distinct(F.transform(F.split(F.lower(text), _PHRASE_END), lambda x: F.hash(x))))
+
+
+def near_copies(pages: DataFrame) -> DataFrame:
+    """``page`` and ``group`` of every page that has near copies; ``group`` is the smallest page of its group.
+
+    Takes ``page``, a 64-bit integer that stands for the text, and its ``phrases``.  Repeated rows do no harm.
+    """
+    low = F.slice("phrases", 1, LOWEST)
+    spots = pages.select("page", F.explode(F.zip_with(low, F.slice("phrases", 2, LOWEST), lambda a, b: F.xxhash64(a, b))).alias("spot"))
+    mixed = F.col("page").bitwiseXOR(F.col("spot"))  # gives each spot an order of its own, so that a group has several leaders
+    shared = spots.groupBy("spot").agg(F.min(mixed).alias("least"), F.max(mixed).alias("most")).where("least < most")
+    leaders = stored(shared.select("spot", F.col("least").bitwiseXOR(F.col("spot")).alias("leader")), "leaders")
+    with bloom_filters(pages.sparkSession):
+        pairs = stored(spots.join(leaders.where("leader IS NOT NULL"), "spot").where("page <> leader").select("page", "leader").distinct(), "page-pairs")
+
+    needed = stored(pairs.select("page").union(pairs.select("leader")).groupBy("page").agg(F.count("*").alias("uses")), "needed")
+    with bloom_filters(pages.sparkSession):
+        sets = stored(pages.select("page", "phrases").join(needed.where("uses > 0"), "page", "left_semi").dropDuplicates(["page"]), "phrases")
+    both = F.size(F.array_intersect("phrases", "others"))
+    linked = pairs.join(sets, "page").join(sets.select(F.col("page").alias("leader"), F.col("phrases").alias("others")), "leader")
+    linked = linked.where(both >= SIMILARITY * (F.size("phrases") + F.size("others") - both))
+    return connected_components(linked.select(F.col("page").alias("a"), F.col("leader").alias("b"))).select(F.col("node").alias("page"), F.col("component").alias("group"))

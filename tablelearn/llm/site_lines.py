@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.llm.near_copies import near_copies, phrase_hashes
 from tablelearn.session import stored
 
 #: A line on a larger share of a site's pages than this is boilerplate.
@@ -39,13 +40,15 @@ def html_text(html: Column) -> Column:
 def boilerplate_lines(df: DataFrame, site: str, text: str, ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Hashes of the boilerplate lines of every site: ``site`` and the array ``common``.
 
-    Pages with the very same text count once, or else a page copied many times would look like boilerplate.
+    A group of near copies counts as one page, or else a page copied many times would look like boilerplate.
     A site has at most the mean number of lines of its pages, divided by ``ratio``, of such lines.
     """
-    page = df.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.split(text, "\n").alias("lines"))
+    hashes = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x))))
+    page = df.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), hashes.alias("lines"), phrase_hashes(F.col(text)).alias("phrases"))
+    page = stored(page, "page-lines")
+    page = page.join(near_copies(page), "page", "left").select("site", F.coalesce("group", "page").alias("page"), "lines")
     totals = page.groupBy("site").agg(F.count_distinct("page").alias("pages"))
-    hashes = F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x))))
-    lines = page.select("site", "page", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count_distinct("page").alias("having"))
+    lines = page.select("site", "page", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count_distinct("page").alias("having"))
     common = lines.where(F.col("having") >= least_pages).join(totals, "site").where(F.col("having") > ratio * F.col("pages"))
     return common.groupBy("site").agg(F.collect_list("line").alias("common"))
 

@@ -85,6 +85,22 @@ def test_boilerplate_lines(spark):
     assert drop_site_lines(df.limit(0), "site").count() == 0
 
 
+def test_near_copies_count_as_one_page(spark):
+    draw = random.Random(4)
+    line = lambda: " ".join("".join(draw.choice("etaoinshrdlu") for _ in range(draw.randint(2, 8))) for _ in range(20))
+    pages = {i: ["menu", *(line() for _ in range(6))] for i in range(40)}
+    base = [line() for _ in range(12)]
+    for k in range(100, 200):  # slightly different copies of one page
+        own = [*base]
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randrange(12)
+            own[at] = own[at].replace(draw.choice(own[at].split(" ")), f"changed{k}", 1)
+        pages[k] = ["menu", *own]
+    df = spark.createDataFrame([(i, "a", "\n".join(lines)) for i, lines in pages.items()], "id long, site string, text string")
+    rows = {r.id: r.text for r in drop_site_lines(df, "site").collect()}
+    assert rows == {i: "\n".join(lines[1:]) for i, lines in pages.items()}
+
+
 def test_page_text(spark):
     html = "<head><title>t</title></head><!-- <p>no</p> --><div>One <b>two</b>&amp;</div>\n<script>var a='<p>';</script><p>three"
     df = spark.createDataFrame([(html, "https://user@WWW.a.example:80/x"), ("", "no url"), (None, None)], "html string, url string")
