@@ -6,11 +6,13 @@ string gets an encoding from the characters that it uses, and three tests over
 that encoding's alphabet:
 
 * the chi-squared statistic against an even use of the alphabet; ordinary strings miss evenness by an amount that grows with
-  their length, which gives the chance that an ordinary string of this length comes so close to even;
+  their length, which gives the chance that an ordinary string of this length comes so close to even; where
+  the alphabet has both cases, the chance also counts how often neighbours change between small letters, capitals and the
+  rest, which ordinary names do seldom, since evenness alone can't tell short strings apart;
 * runs above and below the alphabet's middle, and the correlation of neighbours: a string that
   random data would hardly give, such as a counting or alternating one, is out.
 
-The chances of all strings of a text then go through the Benjamini-Hochberg step,
+The chances of all strings of a text that have an encoding then go through the Benjamini-Hochberg step,
 so the share of ordinary strings among those reported stays bounded however many a text has.
 """
 
@@ -35,6 +37,9 @@ ALPHABETS = {
 }
 #: How unevenly ordinary strings use an alphabet: expected chi-squared per character beyond that of random ones.
 UNEVENNESS = 1.5
+#: How often neighbours in ordinary strings change between small letters, capitals and the rest.
+CHANGES = 0.3
+_CHANGE = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[^A-Za-z])(?=[A-Za-z])"
 #: Bounded share of ordinary strings among those reported, and the chance below which a test speaks against randomness.
 FALSE_DISCOVERIES = 0.01
 REJECTED = 0.005
@@ -77,7 +82,11 @@ def _ordinary_chance(value: Column) -> Column:
         letters = F.filter(F.split(plain, ""), lambda c: c != "")
         squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2.0)))
         excess = squares * k / n - n - (k - 1)
-        chance = _normal_share((excess - n * UNEVENNESS) / F.sqrt(2.0 * (k - 1) + 4 * n * UNEVENNESS))
+        distance = (excess - n * UNEVENNESS) / F.sqrt(2.0 * (k - 1) + 4 * n * UNEVENNESS)
+        if k == 64:
+            changes = F.regexp_count(plain, F.lit(_CHANGE))
+            distance = (distance + ((n - 1) * CHANGES - changes) / F.sqrt((n - 1) * CHANGES * (1 - CHANGES))) / 2**0.5
+        chance = _normal_share(distance)
 
         places = _places(letters, alphabet)
         pairs = F.zip_with(F.slice(places, F.lit(1), F.size(places) - 1), F.slice(places, F.lit(2), F.size(places) - 1), lambda a, b: F.struct((a * b).alias("product"), ((a > 0) != (b > 0)).cast("int").alias("turn")))
@@ -90,8 +99,13 @@ def _ordinary_chance(value: Column) -> Column:
     return out
 
 
+def _encoded(value: Column) -> Column:
+    """Whether an encoding can be inferred for the string."""
+    return value.rlike("|".join(ALPHABETS.values()))
+
+
 def _discoveries(strings: Column) -> Column:
-    """The strings that pass the Benjamini-Hochberg step among all strings of their text."""
+    """The strings that pass the Benjamini-Hochberg step among all the given ones of their text."""
     tested = F.array_sort(F.transform(strings, lambda x: F.struct(_ordinary_chance(x["value"]).alias("chance"), x["start"].alias("start"), x["end"].alias("end"))))
     passed = F.transform(tested, lambda x, i: F.when(x["chance"] <= FALSE_DISCOVERIES * (i + 1) / F.size(strings), x["chance"]).otherwise(-1.0))
     return F.filter(tested, lambda x: x["chance"] <= F.array_max(passed))
@@ -116,7 +130,7 @@ def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         F.filter(_spans(body, ASSIGNED), lambda x: F.length(x["value"]) >= ASSIGNED_CHARS).alias("assign"),
         _spans(body, ACCESS).alias("access"),
         _spans(body, HEX).alias("hex"),
-        _spans(body, STRING).alias("strings"),
+        F.filter(_spans(body, STRING), lambda x: _encoded(x["value"])).alias("strings"),
     ).withColumn("random", F.when(F.size("strings") > 0, _discoveries(F.col("strings"))))
     marked = [_marked(F.coalesce(kind, F.array()) if kind == "random" else F.col(kind), place) for place, kind in enumerate(KINDS)]
     return found.select(F.col("key").alias(key), F.array_sort(F.concat(*marked)).alias("spans"))

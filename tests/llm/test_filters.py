@@ -66,6 +66,18 @@ def test_secrets(spark):
     assert find_secrets(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length, least", [(20, 0.8), (32, 0.95), (40, 0.95)])
+def test_random_strings_are_found(spark, length, least):
+    draw = random.Random(length)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    names = " ".join(f"an_ordinary_name_for_variable_{k}" for k in range(100))
+    tokens = ["".join(draw.choices(letters, k=length)) for _ in range(300)]  # made up for this test: they open nothing
+    for before in ("see ", names + " "):
+        df = spark.createDataFrame([(k, before + t + " now") for k, t in enumerate(tokens)], "doc_id long, text string")
+        found = [[(s.start, s.end) for s in r.spans if KINDS[s.kind] == "random"] for r in find_secrets(df).collect()]
+        assert sum(spans == [(len(before), len(before) + length)] for spans in found) >= least * len(tokens)
+
+
 def test_secret_scan_stays_native(spark):
     df = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = find_secrets(df)._jdf.queryExecution().executedPlan().toString()
