@@ -99,10 +99,10 @@ def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Pi
         at = stop
 
 
-def find_words(piece: Piece) -> Words:
-    """Where the words of every text of the piece start and end."""
+def find_words(piece: Piece, between: np.ndarray = _SPACE) -> Words:
+    """Where the words of every text of the piece start and end; ``between`` flags the bytes that stand between words."""
     data, offsets = piece.data, piece.offsets
-    space = _SPACE[data]
+    space = between[data]
     filled = np.diff(offsets) > 0
     before = np.ones(len(data), dtype=bool)
     before[1:] = space[:-1]

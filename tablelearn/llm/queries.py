@@ -1,6 +1,6 @@
 """Jobs over the corpus tables: each reads its tables from a folder and returns one table.
 
-Jobs that need tokens read ``word_bpe_49k.json`` from the folder that the
+Jobs that need tokens read a vocabulary file from the folder that the
 environment variable ``TOKENIZER_DIR`` names on the driver.
 """
 
@@ -15,11 +15,14 @@ from tablelearn.llm.bpe import encode_documents
 from tablelearn.llm.decontaminate import find_leaks
 from tablelearn.llm.line_quality import fit_quality, score_quality
 from tablelearn.llm.near_duplicates import near_duplicates
+from tablelearn.llm.packing import pack_documents
+from tablelearn.llm.ranked_search import ranked_search
 from tablelearn.llm.repetition import repetition_coverage
 from tablelearn.llm.secret_scan import KINDS, find_secrets, listed
 from tablelearn.llm.site_lines import drop_site_lines, html_text, url_host
 from tablelearn.llm.token_blocks import read_token_blocks, write_token_blocks
 from tablelearn.llm.token_lengths import count_tokens, length_histogram
+from tablelearn.llm.whitening import whiten
 from tablelearn.session import scratch_path, stored
 
 #: Score from which a document counts as good.
@@ -28,9 +31,9 @@ GOOD_SCORE = 0.3
 END_ID = 1
 
 
-def vocabulary_file() -> str:
-    """The vocabulary file that the jobs encode with."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file that the jobs encode with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +101,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality(documents, labels.where(~held_out(F.col("doc_id"))))
     scored = score_quality(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def item_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 principal components of every embedding, scaled to the same variance."""
+    return whiten(table(spark, data_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences that keep the corpus's mixture of sources."""
+    return pack_documents(table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), end_id=0)
