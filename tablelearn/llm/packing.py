@@ -165,7 +165,8 @@ def pack_documents(df: DataFrame, vocabulary: str, end_id: int, length: int = LE
     number = spark.createDataFrame([(r[0], k) for k, r in enumerate(totals)], "source string, queue int")
     before = F.sum("n").over(Window.partitionBy("source").orderBy("shard")) - F.col("n")
     places = shards.withColumn("before", before).join(number.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-    places = places.select(F.col("shard").alias("part"), "name", "queue", "before")
+    # once they are written, Spark knows how few they are and can join them without a shuffle of the ids
+    places = stored(places.select(F.col("shard").alias("part"), "name", "queue", "before"), "queue-places")
     placed = queued.join(places, (F.col("shard") == F.col("part")) & F.col("source").eqNullSafe(F.col("name")))
     mixture = spark.sparkContext.broadcast(Mixture(np.array([r[1] for r in totals], np.int64), length, slot))
 
