@@ -1,5 +1,9 @@
 """Drop the boilerplate lines of a site: those that too large a share of its pages have in common.
 
+Lines that stand on many different pages are candidates.  That alone would also strip a page which a site shows in many slightly
+different copies.  A page is such a copy if what it has besides candidates is worded like candidates too; the
+share of a line is then taken over all other pages.
+
 Only DataFrame functions are used.  Lines travel as 64-bit hashes, so counting them
 shuffles a few bytes a line and never the pages.
 """
@@ -9,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.llm.near_copies import near_copies, phrase_hashes
 from tablelearn.session import stored
 
 #: A line on a larger share of a site's pages than this is boilerplate.
 BOILERPLATE_RATIO = 0.05
 #: Pages that must have a line before its share means anything.
 LEAST_PAGES = 3
+#: Share of phrases from which text counts as worded like other text.
+ALIKE = 0.5
+
+#: White space behind a letter that ends a phrase; about every third word has one.
+_PHRASE_END = r"[\t-\r ](?<=[^abcefgijkmnoqrsuvwyz1235679][\t-\r ])"
 
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|template|noscript)\b.*?</\1\s*>"
 _BLOCK = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|html|li|main|nav|ol|option|p|pre|section|table|td|th|tr|ul)\b[^>]*>"
@@ -37,20 +45,43 @@ def html_text(html: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[ \t]*\n\s*", "\n"), F.lit(" \n"))
 
 
+def phrase_hashes(lines: Column) -> Column:
+    """Distinct hashes of the phrases in lines.
+
+    A phrase ends where a word ends in one of certain letters, so an edit changes the phrase around it and no other.
+    """
+    return F.array_distinct(F.flatten(F.transform(lines, lambda x: F.transform(F.split(F.lower(F.trim(x)), _PHRASE_END), lambda y: F.hash(y)))))
+
+
 def boilerplate_lines(df: DataFrame, site: str, text: str, ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Hashes of the boilerplate lines of every site: ``site`` and the array ``common``.
 
-    A group of near copies counts as one page, or else a page copied many times would look like boilerplate.
-    A site has at most the mean number of lines of its pages, divided by ``ratio``, of such lines.
+    Equal pages count once and slightly different copies of a page not at all, or else a page copied many times would look like boilerplate.
+    A site has at most the mean number of lines of its pages, divided by ``ratio``, of candidates.
     """
-    hashes = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x))))
-    page = df.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), hashes.alias("lines"), phrase_hashes(F.col(text)).alias("phrases"))
-    page = stored(page, "page-lines")
-    page = page.join(near_copies(page), "page", "left").select("site", F.coalesce("group", "page").alias("page"), "lines")
-    totals = page.groupBy("site").agg(F.count_distinct("page").alias("pages"))
-    lines = page.select("site", "page", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count_distinct("page").alias("having"))
-    common = lines.where(F.col("having") >= least_pages).join(totals, "site").where(F.col("having") > ratio * F.col("pages"))
-    return common.groupBy("site").agg(F.collect_list("line").alias("common"))
+    filled = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
+    line_hash = lambda x: F.xxhash64(F.trim(x))
+    pages = df.where(F.col(site).isNotNull() & F.col(text).isNotNull()).select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), filled.alias("lines"))
+
+    totals = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
+    lines = pages.select("site", "page", F.explode(F.array_distinct(F.transform("lines", line_hash))).alias("line"))
+    lines = lines.groupBy("site", "line").agg(F.count_distinct("page").alias("having"), F.min("page").alias("page")).where(F.col("having") >= least_pages)
+    # once they are written, Spark knows how few they are and can join them without a shuffle of the pages
+    candidates = stored(lines.join(totals, "site").where(F.col("having") > ratio * F.col("pages")).select("site", "line", "page"), "candidate-lines")
+
+    shown = candidates.groupBy("site", "page").agg(F.collect_list("line").alias("shown"))  # one page to read each candidate on
+    phrases = phrase_hashes(F.filter("lines", lambda x: F.array_contains("shown", line_hash(x))))
+    wording = pages.join(shown, ["site", "page"]).dropDuplicates(["site", "page"]).select("site", F.explode(phrases).alias("phrase"))
+    wording = wording.groupBy("site").agg(F.collect_set("phrase").alias("wording"))
+    known = stored(candidates.groupBy("site").agg(F.collect_list("line").alias("common")).join(wording, "site"), "candidate-wording")
+
+    own = phrase_hashes(F.filter("lines", lambda x: ~F.array_contains("common", line_hash(x))))
+    found = F.array_intersect(F.array_distinct(F.transform("lines", line_hash)), "common")
+    judged = pages.join(known, "site").select("site", "page", "wording", found.alias("found"), own.alias("own"))
+    judged = judged.where(F.size(F.array_intersect("own", "wording")) < ALIKE * F.size("own")).groupBy("site", "page").agg(F.first("found").alias("found"))
+    counts = judged.groupBy("site").agg(F.count("*").alias("pages"))
+    having = judged.select("site", F.explode("found").alias("line")).groupBy("site", "line").agg(F.count("*").alias("having")).where(F.col("having") >= least_pages)
+    return having.join(counts, "site").where(F.col("having") > ratio * F.col("pages")).groupBy("site").agg(F.collect_list("line").alias("common"))
 
 
 def drop_site_lines(df: DataFrame, site: str, text: str = "text", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
@@ -60,14 +91,12 @@ def drop_site_lines(df: DataFrame, site: str, text: str = "text", ratio: float =
     blank lines stay, and so do rows without a site.  A null text stays null with nothing dropped.  Repeated
     rows are treated alike; an empty table stays empty.
     """
-    kept_names, added = df.columns, "n_dropped_lines"
     # once it is written, Spark knows its size and can join it without a shuffle of the pages
-    common = stored(boilerplate_lines(df, site, text, ratio, least_pages), "site-lines").select(F.col("site").alias("_site"), F.col("common").alias("_common"))
-    rows = df.drop(added).join(common, F.col(site) == F.col("_site"), "left")
-    lines = F.split(text, "\n")
-    left = F.filter(lines, lambda x: ~F.array_contains("_common", F.xxhash64(F.trim(x))) | (F.trim(x) == ""))
-    found = F.col("_common").isNotNull() & F.col(text).isNotNull()
-    rows = rows.withColumn("_left", F.when(found, left))
-    rows = rows.withColumn(added, F.when(found, F.size(lines) - F.size("_left")).otherwise(0))
-    rows = rows.withColumn(text, F.when(found, F.array_join("_left", "\n")).otherwise(F.col(text)))
-    return rows.select(*(c for c in kept_names if c != added), added)
+    common = stored(boilerplate_lines(df, site, text, ratio, least_pages), "site-lines")
+    rows = df.select(F.col(site).alias("own_site"), F.col(text).alias("body"), F.struct("*").alias("row")).join(common, F.col("own_site") == F.col("site"), "left")
+    lines = F.split("body", "\n")
+    left = F.filter(lines, lambda x: ~F.array_contains("common", F.xxhash64(F.trim(x))) | (F.trim(x) == ""))
+    rows = rows.select("row", "body", F.when(F.col("common").isNotNull() & F.col("body").isNotNull(), left).alias("left"))
+    new = {text: F.coalesce(F.array_join("left", "\n"), "body"), "n_dropped_lines": F.coalesce(F.size(lines) - F.size("left"), F.lit(0))}
+    kept = {name: new.get(name, F.col("row").getField(name)) for name in df.columns if name != "n_dropped_lines"}
+    return rows.select(*(value.alias(name) for name, value in (kept | new).items()))

@@ -113,6 +113,23 @@ def test_near_copies_count_as_one_page(spark):
     assert rows == {i: "\n".join(lines[1:]) for i, lines in pages.items()}
 
 
+def test_sites_that_are_mostly_boilerplate(spark):
+    draw = random.Random(11)
+    line = lambda: " ".join("".join(draw.choice("etaoinshrdlu") for _ in range(draw.randint(2, 8))) for _ in range(12))
+    rows, expected = [], {}
+    for site, common, own in (("a", 20, 2), ("b", 16, 4), ("c", 30, 1)):
+        shared = [line() for _ in range(common)]
+        for k in range(60):
+            lines = [line() for _ in range(own)]
+            at = draw.randint(0, common)
+            expected[site, k] = "\n".join(lines)
+            rows.append((site, k, "\n".join(shared[:at] + lines + shared[at:]), 1, 2))
+    df = spark.createDataFrame(rows, "site string, id long, text string, common int, left int")
+    found = drop_site_lines(df, "site")
+    assert {(r.site, r.id): r.text for r in found.collect()} == expected
+    assert found.columns == [*df.columns, "n_dropped_lines"] and found.where("common = 1 AND left = 2").count() == 180
+
+
 def test_page_text(spark):
     html = "<head><title>t</title></head><!-- <p>no</p> --><div>One <b>two</b>&amp;</div>\n<script>var a='<p>';</script><p>three"
     df = spark.createDataFrame([(html, "https://user@WWW.a.example:80/x"), ("", "no url"), (None, None)], "html string, url string")
