@@ -22,8 +22,8 @@ LEAST_PAGES = 3
 #: Share of phrases from which text counts as worded like other text.
 ALIKE = 0.5
 
-#: White space behind a letter that ends a phrase; about every third word has one.
-_PHRASE_END = r"[\t-\r ](?<=[^abcefgijkmnoqrsuvwyz1235679][\t-\r ])"
+#: A letter that ends a phrase and the white space behind it; about every third word has one.
+_PHRASE_END = r"[en]\s"
 
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|template|noscript)\b.*?</\1\s*>"
 _BLOCK = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|html|li|main|nav|ol|option|p|pre|section|table|td|th|tr|ul)\b[^>]*>"
@@ -38,11 +38,13 @@ def url_host(url: Column) -> Column:
 
 def html_text(html: Column) -> Column:
     """Visible text of an HTML page, a line for each block element."""
-    text = F.regexp_replace(F.regexp_replace(html, _HIDDEN, " "), r"[\r\n]+", " ")
+    text = F.regexp_replace(html, _HIDDEN, " ")
+    for end in "\r\n":
+        text = F.replace(text, F.lit(end), F.lit(" "))
     text = F.regexp_replace(F.regexp_replace(text, _BLOCK, "\n"), r"<[^>]*>", "")
     for name, letter in _ENTITIES.items():
         text = F.replace(text, F.lit(name), F.lit(letter))
-    return F.trim(F.regexp_replace(text, r"[ \t]*\n\s*", "\n"), F.lit(" \n"))
+    return F.trim(F.replace(F.regexp_replace(text, r"\n\s+", "\n"), F.lit(" \n"), F.lit("\n")), F.lit(" \n"))
 
 
 def phrase_hashes(lines: Column) -> Column:
@@ -63,11 +65,13 @@ def boilerplate_lines(df: DataFrame, site: str, text: str, ratio: float = BOILER
     line_hash = lambda x: F.xxhash64(F.trim(x))
     pages = df.where(F.col(site).isNotNull() & F.col(text).isNotNull()).select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), filled.alias("lines"))
 
-    totals = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
-    lines = pages.select("site", "page", F.explode(F.array_distinct(F.transform("lines", line_hash))).alias("line"))
-    lines = lines.groupBy("site", "line").agg(F.count_distinct("page").alias("having"), F.min("page").alias("page")).where(F.col("having") >= least_pages)
+    itself = F.array(F.lit(None).cast("long"))  # a line that every page has once, to count pages in the same pass
+    lines = pages.select("site", "page", F.explode(F.concat(itself, F.array_distinct(F.transform("lines", line_hash)))).alias("line"))
+    lines = lines.groupBy("site", "line").agg(F.count_distinct("page").alias("having"), F.min("page").alias("page"))
     # once they are written, Spark knows how few they are and can join them without a shuffle of the pages
-    candidates = stored(lines.join(totals, "site").where(F.col("having") > ratio * F.col("pages")).select("site", "line", "page"), "candidate-lines")
+    lines = stored(lines.where((F.col("having") >= least_pages) | F.col("line").isNull()), "line-counts")
+    totals = lines.where("line IS NULL").select("site", F.col("having").alias("pages"))
+    candidates = lines.where("line IS NOT NULL").join(totals, "site").where(F.col("having") > ratio * F.col("pages"))
 
     shown = candidates.groupBy("site", "page").agg(F.collect_list("line").alias("shown"))  # one page to read each candidate on
     phrases = phrase_hashes(F.filter("lines", lambda x: F.array_contains("shown", line_hash(x))))
@@ -77,8 +81,9 @@ def boilerplate_lines(df: DataFrame, site: str, text: str, ratio: float = BOILER
 
     own = phrase_hashes(F.filter("lines", lambda x: ~F.array_contains("common", line_hash(x))))
     found = F.array_intersect(F.array_distinct(F.transform("lines", line_hash)), "common")
-    judged = pages.join(known, "site").select("site", "page", "wording", found.alias("found"), own.alias("own"))
-    judged = judged.where(F.size(F.array_intersect("own", "wording")) < ALIKE * F.size("own")).groupBy("site", "page").agg(F.first("found").alias("found"))
+    different = F.exists(F.array(own), lambda x: F.size(F.array_intersect(x, "wording")) < ALIKE * F.size(x))  # bound by a name, the phrases are found once
+    judged = pages.join(known, "site").groupBy("site", "page").agg(F.first(found).alias("found"), F.first(different).alias("different")).where("different")
+    judged = stored(judged, "own-pages")
     counts = judged.groupBy("site").agg(F.count("*").alias("pages"))
     having = judged.select("site", F.explode("found").alias("line")).groupBy("site", "line").agg(F.count("*").alias("having")).where(F.col("having") >= least_pages)
     return having.join(counts, "site").where(F.col("having") > ratio * F.col("pages")).groupBy("site").agg(F.collect_list("line").alias("common"))
