@@ -1,29 +1,36 @@
-"""Exact entropy decision trees and forests, grown one level per Spark pass.
-
-Every (tree, node) of the current level is handled in the same pass: rows
-are unpivoted to (tree, node, feature, value, class, weight), counted per
-distinct value, and turned into left-side class counts by a running sum over
-values (:func:`tablelearn.operators.curves.prefix_sums`, so a node that holds
-most rows is still spread over many tasks).  The best split of each node is
-picked with a deterministic order (gain, then feature position, then the
-smaller threshold); only the chosen splits, one per node, reach the driver.
-
-Bootstrap samples are weights: row r of tree t is drawn as many times as the
-keyed draws pick it, so a forest is grown in the same passes as one tree.
+"""Exact entropy decision trees and forests, grown one level at a time for all trees together.
+
+Rows never move while trees grow.  A pass sends each row down the trees as they stand and counts classes per
+node, feature and bin of values.  The end of every bin is a split whose gain is then known exactly.  The gain is
+convex in the class counts of the left side, so those at the corners of what a bin could add bound every split inside it;
+only bins that can still beat the best known split are counted again, in finer bins.  The result is the best of all observed
+values, while what is shuffled and collected grows with nodes and bins, not with rows or distinct values.
+
+Equal gains go to the earlier feature, then to the smaller threshold.  Bootstrap samples and folds are weights: row r of tree t
+counts as often as the tree's sample holds it, so many trees grow in the same passes as one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keys import uniform
 from tablelearn.operators.curves import prefix_sums
 from tablelearn.operators.ranking import add_rank
+from tablelearn.session import ship_package
 
 GAIN_DIGITS = 12
+#: Bins that the values of a feature are first counted in, and bins that one of them is cut into when it is counted again.
+BINS, FINER = 128, 32
+#: Classes up to which bounds inside a bin are worked out; with more, every bin is counted to the end.
+BOUNDED_CLASSES = 8
 
 
 def _entropy(counts: list[Column], total: Column) -> Column:
@@ -85,6 +92,7 @@ class Node:
     label: int | None = None
     weight: float = 0.0
     gain: float | None = None
+    majority: int | None = None
 
 
 @dataclass
@@ -126,67 +134,219 @@ class Forest:
             out[key] = out.get(key, 0.0) + n.gain * n.weight / roots[t]
         return [(t, f, v) for (t, f), v in sorted(out.items())]
 
+    def walk(self, values: np.ndarray) -> np.ndarray:
+        """Most common class at every depth of each row's path: (trees, depths, rows).
+
+        A path that ends early repeats its leaf, so depth d shows what a tree grown to depth d predicts.
+        """
+        trees = self.trees()
+        depths = 1 + max(n.depth for n in self.nodes.values())
+        size = 1 + max(n for _, n in self.nodes)
+        feature, threshold, majority = np.full((len(trees), size), -1), np.zeros((len(trees), size)), np.zeros((len(trees), size), np.int64)
+        for (tree, at), n in self.nodes.items():
+            k = trees.index(tree)
+            majority[k, at] = n.majority
+            if n.feature is not None:
+                feature[k, at], threshold[k, at] = n.feature, n.threshold
+        out = np.zeros((len(trees), depths, len(values)), np.int64)
+        for k in range(len(trees)):
+            at = np.ones(len(values), np.int64)
+            for depth in range(depths):
+                out[k, depth] = majority[k, at]
+                at = _step(at, feature[k], threshold[k], values)
+        return out
+
+
+def _step(at: np.ndarray, feature: np.ndarray, threshold: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Nodes one level further down; rows on a leaf stay.  A missing value goes right."""
+    chosen = feature[at]
+    left = values[np.arange(len(at)), np.maximum(chosen, 0)] <= threshold[at]
+    return np.where(chosen < 0, at, 2 * at + ~left)
+
+
+def _split_gain(left: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Entropy gain of splits with class counts ``left`` of ``total``, in the last axis."""
+
+    def disorder(counts: np.ndarray) -> np.ndarray:
+        n = counts.sum(axis=-1, keepdims=True)
+        return -(counts * np.log2(np.where(counts > 0, counts / np.maximum(n, 1e-300), 1.0))).sum(axis=-1)
+
+    return (disorder(total) - disorder(left) - disorder(total - left)) / total.sum(axis=-1)
+
+
+@dataclass
+class _Range:
+    """Values of one feature in one node that are counted in bins: above ``low`` up to ``high``, cut at ``edges``."""
+
+    tree: int
+    node: int
+    feature: int
+    low: float
+    high: float
+    edges: np.ndarray
+    before: np.ndarray
+
+
+def _count(rows: DataFrame, forest: Forest, ranges: list[_Range], features: list[str]):
+    """Class counts, smallest and largest value of every filled bin of the ranges, as a sorted pandas table."""
+    kinds, width = len(forest.classes), 1 + max((n for _, n in forest.nodes), default=1)
+    trees = 1 + max(r.tree for r in ranges)
+    feature, threshold = np.full((trees, width), -1), np.zeros((trees, width))
+    for (tree, at), n in forest.nodes.items():
+        if n.feature is not None and tree < trees:
+            feature[tree, at], threshold[tree, at] = n.feature, n.threshold
+    deepest = width.bit_length()
+    wanted: dict[tuple[int, int], list[int]] = {}
+    for k, r in enumerate(ranges):
+        wanted.setdefault((r.tree, r.node), []).append(k)
+    shared = rows.sparkSession.sparkContext.broadcast((ranges, wanted, feature, threshold))
+    names = ["range", "bin", "low", "high", *(f"c{k}" for k in range(kinds))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges, wanted, feature, threshold = shared.value
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            tree, label, weight, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            values = np.stack(columns, axis=1).astype(float)
+            inside = tree < len(feature)
+            tree, label, weight, values = tree[inside], label[inside], weight[inside], values[inside]
+            at = tree * width + 1
+            for _ in range(deepest):
+                chosen = feature.reshape(-1)[at]
+                left = values[np.arange(len(at)), np.maximum(chosen, 0)] <= threshold.reshape(-1)[at]
+                at = np.where(chosen < 0, at, at + at % width + ~left)
+            order = np.argsort(at, kind="stable")
+            places, first = np.unique(at[order], return_index=True)
+            for place, own in zip(places.tolist(), np.split(order, first[1:])):
+                for k in wanted.get(divmod(place, width), ()):
+                    r = ranges[k]
+                    x = values[own, r.feature]
+                    fits = (x > r.low) & (x <= r.high)
+                    x, cell = x[fits], own[fits]
+                    if not len(x):
+                        continue
+                    if k not in found:
+                        found[k] = np.zeros((len(r.edges) + 1, 2 + kinds))
+                        found[k][:, :2] = np.inf, -np.inf
+                    bins, table = np.searchsorted(r.edges, x, "left"), found[k]
+                    np.minimum.at(table[:, 0], bins, x)
+                    np.maximum.at(table[:, 1], bins, x)
+                    table[:, 2:] += np.bincount(bins * kinds + label[cell], weight[cell], len(table) * kinds).reshape(-1, kinds)
+        for k, table in found.items():
+            (filled,) = np.nonzero(table[:, 2:].any(axis=1))
+            arrays = [pa.array(np.full(len(filled), k, np.int32)), pa.array(filled.astype(np.int32)), *(pa.array(c) for c in table[filled].T)]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    counts = rows.select("tree", "label", "weight", *features).mapInArrow(run, "range int, bin int, " + ", ".join(f"{n} double" for n in names[2:]))
+    sums = [F.min("low").alias("low"), F.max("high").alias("high"), *(F.sum(n).alias(n) for n in names[4:])]
+    return counts.groupBy("range", "bin").agg(*sums).toPandas().sort_values(["range", "bin"])  # sized by nodes and bins
+
+
+def _best_splits(rows: DataFrame, forest: Forest, open_nodes: dict, edges: list[np.ndarray], considered) -> dict:
+    """The best split of every open node: (gain, feature, threshold, class counts on the left).  Nodes without one are left out."""
+    nothing = np.zeros(len(forest.classes))
+    ranges = [_Range(t, n, f, -np.inf, np.inf, edges[f], nothing) for t, n in open_nodes for f in considered(t, n)]
+    best: dict = {}
+    while ranges:
+        table = _count(rows, forest, ranges, forest.features)
+        place, counts = table["range"].to_numpy(), table.iloc[:, 4:].to_numpy()
+        low, high = table["low"].to_numpy(), table["high"].to_numpy()
+        total = np.array([open_nodes[r.tree, r.node] for r in ranges])[place]
+        running = np.cumsum(counts, axis=0)
+        first = np.searchsorted(place, place)
+        after = running - (running - counts)[first] + np.array([r.before for r in ranges])[place]
+        gain = np.round(_split_gain(after, total), GAIN_DIGITS)
+        for k in np.flatnonzero((total - after).any(axis=1)).tolist():
+            r = ranges[place[k]]
+            key = (-gain[k], r.feature, high[k])
+            if (r.tree, r.node) not in best or key < best[r.tree, r.node][0]:
+                best[r.tree, r.node] = key, after[k]
+        inner = np.flatnonzero(low < high)
+        most = np.full(len(inner), np.inf)
+        if counts.shape[1] <= BOUNDED_CLASSES:
+            corners = [_split_gain((after - counts)[inner] + counts[inner] * corner, total[inner]) for corner in product((0, 1), repeat=counts.shape[1])]
+            most = np.max(corners, axis=0)
+        finer = []
+        for k, bound in zip(inner.tolist(), most.tolist()):
+            r = ranges[place[k]]
+            known = best.get((r.tree, r.node))
+            if known is None or bound >= -known[0][0] - 10.0**-GAIN_DIGITS * 2:
+                cuts = np.linspace(low[k], high[k], FINER + 1)[:-1]  # the smallest value has a bin of its own, so bins always get smaller
+                finer.append(_Range(r.tree, r.node, r.feature, np.nextafter(low[k], -np.inf), high[k], np.unique(cuts[cuts < high[k]]), after[k] - counts[k]))
+        ranges = finer
+    return {node: (-key[0], key[1], float(key[2]), left) for node, (key, left) in best.items()}
+
 
 def grow_forest(rows: DataFrame, features: list[str], classes: list[int], label: str = "label", weight: str = "weight",
-                tree_col: str = "tree", max_depth: int = 5, min_samples_split: int = 2) -> Forest:
-    """Grow one exact entropy tree per value of ``tree_col`` from weighted rows.
+                tree_col: str = "tree", max_depth: int = 5, min_samples_split: int = 2,
+                node_features: dict[int, int] | None = None, seed: int = 42) -> Forest:
+    """Grow one exact entropy tree per value of ``tree_col`` (whole numbers from 0) from weighted rows.
 
     A node is a leaf at ``max_depth``, with fewer than ``min_samples_split``
     (weighted) rows, when pure, or when no split leaves both sides non-empty;
     a zero gain still splits.  A leaf predicts its most common class, the
-    smallest on ties.
+    smallest on ties.  ``node_features`` says for some trees how many features each of their nodes
+    considers, drawn anew for every node by a key of seed, tree and node; other trees consider all.
     """
+    ship_package(rows.sparkSession)
     forest = Forest(list(features), list(classes))
-    d = rows.select(F.col(tree_col).alias("tree"), F.lit(1).cast("long").alias("node"), F.col(label).alias("label"),
-                    F.col(weight).cast("double").alias("weight"), *[F.col(f).cast("double").alias(f) for f in features])
-    d = d.where(F.col("weight") > 0).cache()
-    active = d
-    levels = []
-    depth = 0
-    while True:
-        stats = active.groupBy("tree", "node").agg(
-            *[F.sum(F.when(F.col("label") == c, F.col("weight")).otherwise(F.lit(0.0))).alias(f"c{k}") for k, c in enumerate(classes)]).collect()
-        if not stats:
-            break
-        to_split = []
-        for r in stats:
-            counts = [r[f"c{k}"] for k in range(len(classes))]
-            total = sum(counts)
-            best_k = max(range(len(classes)), key=lambda k: (counts[k], -k))
-            node = Node(int(r["tree"]), int(r["node"]), depth, label=int(classes[best_k]), weight=float(total))
-            forest.nodes[(node.tree, node.node)] = node
-            pure = sum(1 for c in counts if c > 0) <= 1
-            if depth < max_depth and total >= min_samples_split and not pure:
-                to_split.append((node.tree, node.node))
+    position = F.array_position(F.array(*map(F.lit, classes)), F.col(label)) - 1
+    d = rows.select(F.col(tree_col).cast("int").alias("tree"), position.cast("int").alias("label"), F.col(weight).cast("double").alias("weight"),
+                    *[F.coalesce(F.col(f).cast("double"), F.lit(float("nan"))).alias(f) for f in features]).where("weight > 0 AND label >= 0").cache()
+
+    def considered(tree: int, node: int) -> list[int]:
+        count = (node_features or {}).get(tree, len(features))
+        return sorted(np.random.default_rng((seed, tree, node)).permutation(len(features))[:count].tolist())
+
+    roots = d.groupBy("tree").pivot("label", list(range(len(classes)))).agg(F.sum("weight")).fillna(0.0).collect()
+    level = {(r[0], 1): np.array(r[1:], float) for r in roots}
+    shares = [k / BINS for k in range(1, BINS)]
+    middle = d.agg(*[F.percentile_approx(F.nanvl(f, F.lit(None).cast("double")), shares, 10 * BINS).alias(f) for f in features]).first()
+    edges = [np.unique(middle[f] or []) for f in features]
+    for depth in range(max_depth + 1):
+        to_split = {}
+        for (tree, at), counts in level.items():
+            common = int(classes[int(counts.argmax())])
+            forest.nodes[tree, at] = Node(tree, at, depth, label=common, weight=float(counts.sum()), majority=common)
+            if depth < max_depth and counts.sum() >= min_samples_split and np.count_nonzero(counts) > 1:
+                to_split[tree, at] = counts
         if not to_split:
             break
-        open_nodes = active.sparkSession.createDataFrame(to_split, "tree int, node bigint")
-        cand_rows = active.join(F.broadcast(open_nodes), ["tree", "node"], "inner")
-        best = split_candidates(cand_rows, features, classes, node_keys=["tree", "node"]).where("is_best").collect()
-        if not best:
-            break
-        chosen = {}
-        for r in best:
-            n = forest.nodes[(int(r["tree"]), int(r["node"]))]
-            n.feature, n.threshold, n.label, n.gain = int(r["fi"]), float(r["threshold"]), None, float(r["gain"])
-            chosen[(n.tree, n.node)] = (n.feature, n.threshold)
-        # Route rows of split nodes to their children; other rows are finished.
-        split_df = active.sparkSession.createDataFrame(
-            [(t, nd, fi, th) for (t, nd), (fi, th) in chosen.items()], "tree int, node bigint, _fi int, _th double")
-        feat_arr = F.array(*[F.col(f) for f in features])
-        nxt = active.join(F.broadcast(split_df), ["tree", "node"], "inner").withColumn(
-            "node", F.col("node") * 2 + (F.element_at(feat_arr, F.col("_fi") + 1) > F.col("_th")).cast("long")).drop("_fi", "_th")
-        nxt = nxt.cache()
-        levels.append(nxt)
-        active = nxt
-        depth += 1
-    # Each level's cache feeds the next one's plan; release them together once the trees are grown.
-    for lv in reversed(levels):
-        lv.unpersist()
+        level = {}
+        for (tree, at), (gain, feature, threshold, left) in _best_splits(d, forest, to_split, edges, considered).items():
+            n = forest.nodes[tree, at]
+            n.feature, n.threshold, n.label, n.gain = feature, threshold, None, gain
+            level[tree, 2 * at], level[tree, 2 * at + 1] = left, to_split[tree, at] - left
     d.unpersist()
     return forest
 
 
+def score_forest(rows: DataFrame, forest: Forest, label: str, part: str, settings: list[tuple[list[int], int]]) -> DataFrame:
+    """How many rows several cuts of a forest predict right: ``setting``, ``part``, ``n`` and ``correct``.
+
+    A setting names the trees that vote and the depth that they are cut at; its place in the list is ``setting``.  The smallest class wins ties.
+    ``part`` is a whole number by which rows are told apart.  One pass serves all settings.
+    """
+    ship_package(rows.sparkSession)
+    classes, places = np.array(forest.classes), {t: k for k, t in enumerate(forest.trees())}
+    settings = [([places[t] for t in trees if t in places], depth) for trees, depth in settings]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            actual, own, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            paths = forest.walk(np.stack(columns, axis=1))
+            for k, (trees, depth) in enumerate(settings):
+                votes = paths[trees, min(depth, paths.shape[1] - 1)]
+                predicted = classes[(votes[None] == classes[:, None, None]).sum(axis=1).argmax(axis=0)]
+                found, place, n = np.unique(own, return_inverse=True, return_counts=True)
+                correct = np.bincount(place, predicted == actual, len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), k, np.int32)), pa.array(found), pa.array(n), pa.array(correct)], names=["setting", "part", "n", "correct"])
+
+    values = [F.coalesce(F.col(f).cast("double"), F.lit(float("nan"))).alias(f) for f in forest.features]
+    counts = rows.select(F.col(label).cast("long"), F.col(part).cast("int"), *values).mapInArrow(run, "setting int, part int, n long, correct long")
+    return counts.groupBy("setting", "part").agg(F.sum("n").alias("n"), F.sum("correct").alias("correct"))
+
+
 def bootstrap_weights(train: DataFrame, key: str, n_trees: int, seed: int = 42) -> DataFrame:
     """Per (tree, row): how often the row is drawn in that tree's size-n sample with replacement.
 

@@ -20,7 +20,7 @@ from tablelearn.operators.quantiles import exact_percentiles
 from tablelearn.operators.ranking import assign_folds, holdout_split
 from tablelearn.operators.scaling import Standardizer
 from tablelearn.operators.softmax import fit_softmax
-from tablelearn.operators.trees import bootstrap_weights, grow_forest, split_candidates
+from tablelearn.operators.trees import bootstrap_weights, grow_forest, score_forest, split_candidates
 from tablelearn.session import scratch_path
 from tablelearn.sources.tables import read_table
 
@@ -35,6 +35,11 @@ FOREST_TREES = 10
 TREE_DEPTH = 5
 OVERALL = -(2**31)
 
+#: Trees, depths and features per node that forests are tuned over, and the greatest depth that a single tree is tried at.
+TUNED_TREES, TUNED_DEPTHS, TUNED_FEATURES = (10, 20), (3, 5), (2, 4)
+DEEPEST_TREE = 10
+FOLDS = 5
+
 FEATURE_SETS = {
     "base": ["poss", "mp", "raptor_total", "pace_impact"],
     "no_poss": ["mp", "raptor_total", "pace_impact"],
@@ -296,6 +301,62 @@ def player_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("position", "feature", "importance", F.coalesce(share, F.lit(0.0)).alias("share"), "n_trees")
 
 
+def _sampled(rows: DataFrame, n_trees: int) -> DataFrame:
+    """Rows with their weight in each tree's bootstrap sample."""
+    return bootstrap_weights(rows, "season_row_id", n_trees, SEED).withColumnRenamed("war_class", "label").select("tree", "weight", "label", *STATS)
+
+
+def player_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose a forest's size, depth and features per node on validation seasons, and confirm the choice on test seasons.
+
+    All forests share one growth: a smaller forest is the first trees of a larger one, a flatter tree the top of a
+    deeper one, and trees that draw other numbers of features stand beside each other on the same samples.
+    """
+    seasons = valid(read_players(spark, data_dir))
+    dev = holdout_split(seasons.where(F.col("batch") == "dev"), "season_row_id", 0.2, seed=SEED, salt="split").cache()
+    most = max(TUNED_TREES)
+    samples = _sampled(dev.where(F.col("split") == "train"), most)
+    beside = F.explode(F.array(*[F.col("tree") + k * most for k in range(len(TUNED_FEATURES))]))
+    drawn = {k * most + t: n for k, n in enumerate(TUNED_FEATURES) for t in range(most)}
+    forest = grow_forest(samples.withColumn("tree", beside), STATS, CLASSES, max_depth=max(TUNED_DEPTHS), node_features=drawn, seed=SEED)
+    choices = [(n, depth, k) for n in TUNED_TREES for depth in TUNED_DEPTHS for k in range(len(TUNED_FEATURES))]
+    settings = [(list(range(k * most, k * most + n)), depth) for n, depth, k in choices]
+    counted = score_forest(dev.withColumn("part", (F.col("split") == "validation").cast("int")), forest, "war_class", "part", settings).collect()
+    share = {(r.setting, r.part): r.correct / r.n for r in counted}
+    rows = [(n, depth, TUNED_FEATURES[k], share.get((i, 0)), share.get((i, 1))) for i, (n, depth, k) in enumerate(choices)]
+    best = min(rows, key=lambda r: (-(r[4] or 0.0), *r[:3]))
+
+    final = grow_forest(_sampled(dev, best[0]), STATS, CLASSES, max_depth=best[1], node_features=dict.fromkeys(range(best[0]), best[2]), seed=SEED)
+    test = score_forest(seasons.where(F.col("batch") == "test").withColumn("part", F.lit(0)), final, "war_class", "part", [(list(range(best[0])), best[1])]).first()
+    dev.unpersist()
+    confirmed = test.correct / test.n if test else None
+    return spark.createDataFrame([(*r, r is best, confirmed if r is best else None) for r in rows],
+                                 "trees int, depth int, node_features int, train_accuracy double, val_accuracy double, is_best boolean, test_accuracy double")
+
+
+def player_tree_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the depth of the player-class tree by five-fold cross-validation.
+
+    The trees of all folds grow in the same passes, each on the rows of the other folds, and only to the greatest depth: flatter ones are their tops.
+    """
+    dev = valid(read_players(spark, data_dir)).where(F.col("batch") == "dev")
+    rows = assign_folds(dev, "season_row_id", FOLDS, seed=SEED, salt="folds").cache()
+    others = F.explode(F.filter(F.array(*map(F.lit, range(FOLDS))), lambda t: t != F.col("fold")))
+    forest = grow_forest(rows.select(*STATS, F.col("war_class").alias("label"), F.lit(1.0).alias("weight"), others.alias("tree")), STATS, CLASSES, max_depth=DEEPEST_TREE)
+    choices = [(depth, fold) for depth in range(1, DEEPEST_TREE + 1) for fold in range(FOLDS)]
+    counts = {(r.setting, r.part): (r.n, r.correct) for r in score_forest(rows, forest, "war_class", "fold", [([fold], depth) for depth, fold in choices]).collect()}
+    rows.unpersist()
+    out, means = [], {}
+    for k, (depth, fold) in enumerate(choices):
+        held, own = counts.get((k, fold), (0, 0)), [counts.get((k, part), (0, 0)) for part in range(FOLDS) if part != fold]
+        n, correct = (sum(c[i] for c in own) for i in (0, 1))
+        out.append((depth, fold, n, held[0], correct / n if n else None, held[1] / held[0] if held[0] else None))
+        means.setdefault(depth, []).append(out[-1][5])
+    means = {depth: sum(known) / len(known) for depth, shares in means.items() if (known := [s for s in shares if s is not None])}
+    best = min(means, key=lambda depth: (-means[depth], depth), default=1)
+    return spark.createDataFrame([(*r, r[0] == best) for r in out], "depth int, fold int, n_train long, n_val long, train_accuracy double, val_accuracy double, is_best boolean")
+
+
 def player_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """LDA, softmax and forest on each feature set: one-vs-rest metrics and curve areas per class on test."""
     fs = feature_sets(spark, data_dir).cache()
