@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.operators.masked import PairwiseMoments
+from tablelearn.session import ship_package
+
 
 def missing_profile(df: DataFrame, columns, by: str = "batch", extra: dict | None = None) -> DataFrame:
     """Per group and column: rows, NULLs, rows with any NULL among ``columns`` and extra counts.
@@ -46,25 +52,14 @@ def pearson(x: Column, y: Column) -> Column:
 def correlation_pairs(df: DataFrame, columns, ordered: bool = False) -> DataFrame:
     """Pearson r and pairwise-complete counts for each pair (i < j, or every ordered pair) in one pass.
 
-    Every row is exploded into one (pair, x, y) record per column pair and
-    aggregated by pair.  The generated code stays the size of one pair, and
-    each task pre-aggregates to one row per pair before the shuffle, so the
-    exchange holds pairs times tasks rows whatever the table size.
+    r is NULL where a side is constant or fewer than two rows are shared.
     """
     cols = list(columns)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).cast("double").alias("a"),
-                 F.col(cols[j]).cast("double").alias("b")) for i, j in pairs])).alias("_p")).select("_p.*")
-    agg = long.groupBy("i", "j").agg(
-        F.count_if(F.col("a").isNotNull() & F.col("b").isNotNull()).cast("long").alias("n"),
-        pearson(F.col("a"), F.col("b")).alias("r"))
-    names = F.array(*[F.lit(c) for c in cols])
-    x, y = F.element_at(names, F.col("i") + 1), F.element_at(names, F.col("j") + 1)
-    if not ordered:
-        return agg.select(x.alias("x"), y.alias("y"), "n", "r")
-    both = F.explode(F.array(F.struct(x.alias("x"), y.alias("y")), F.struct(y.alias("x"), x.alias("y")))).alias("_o")
-    return agg.select(both, "n", "r").select("_o.x", "_o.y", "n", "r")
+    found = PairwiseMoments.of(df, cols)
+    r = found.correlation()
+    pairs = [(i, j) for i in range(len(cols)) for j in range(len(cols)) if i < j or ordered and i != j]
+    rows = [(cols[i], cols[j], int(found.n[i, j]), None if math.isnan(r[i, j]) else float(r[i, j])) for i, j in pairs]
+    return df.sparkSession.createDataFrame(rows, "x string, y string, n long, r double")
 
 
 def unpivot(df: DataFrame, keep: list[str], columns, name: str = "column_name", value: str = "v") -> DataFrame:
@@ -78,27 +73,41 @@ def gaussian_kde(long: DataFrame, by: list[str], value: str = "v", points: int =
     """Gaussian kernel density on an even grid per group, Scott bandwidth s * n^(-1/5).
 
     Grid: ``points`` values from min - 3h to max + 3h.  Groups with fewer than
-    two values or zero deviation give no rows.  Each value meets every grid
-    point once inside a task; the partial sums per grid point are what shuffle.
+    two values or zero deviation give no rows.  Tasks add up the kernels of their values on
+    each group's grid, and only those sums shuffle.
     """
+    ship_package(long.sparkSession)
     d = long.where(F.col(value).isNotNull())
     st = d.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(value).alias("_s"),
                             F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    st = st.where((F.col("_n") >= 2) & (F.col("_s") > 0))
-    st = st.withColumn("bandwidth", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    st = st.withColumn("_a", F.col("_lo") - 3 * F.col("bandwidth")).withColumn(
-        "_step", ((F.col("_hi") + 3 * F.col("bandwidth")) - F.col("_a")) / F.lit(points - 1))
-    grid = st.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn(
-        "x", F.col("_a") + F.col("point") * F.col("_step"))
-    joined = d.join(F.broadcast(st.select(*by, "_a", "_step", "bandwidth")), by, "inner")
-    joined = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    x = F.col("_a") + F.col("point") * F.col("_step")
-    z = (x - F.col(value)) / F.col("bandwidth")
-    kern = F.exp(F.lit(-0.5) * z * z)
-    sums = joined.groupBy(*by, "point").agg(F.sum(kern).alias("_k"))
-    out = grid.join(sums, [*by, "point"], "left")
-    dens = F.coalesce(F.col("_k"), F.lit(0.0)) / (F.col("_n") * F.col("bandwidth") * F.lit(math.sqrt(2 * math.pi)))
-    return out.select(*by, F.col("point").cast("int"), "x", dens.alias("density"), "bandwidth")
+    groups = st.where((F.col("_n") >= 2) & (F.col("_s") > 0)).collect()
+    grids = []
+    for r in groups:
+        h = r["_s"] * r["_n"] ** -0.2
+        grids.append((h, np.linspace(r["_lo"] - 3 * h, r["_hi"] + 3 * h, points)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(grids), points))
+        for batch in batches:
+            group, values = (c.to_numpy() for c in batch.columns)
+            for k in np.unique(group):
+                h, grid = grids[k]
+                own = values[group == k]
+                for at in range(0, len(own), 4096):
+                    total[k] += np.exp(-0.5 * ((grid[:, None] - own[at:at + 4096]) / h) ** 2).sum(axis=1)
+        group, point = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(group.astype(np.int32)), pa.array(point.astype(np.int32)), pa.array(total[group, point])], names=["_group", "point", "_k"])
+
+    types = dict(long.dtypes)
+    kept = ", ".join(f"`{b}` {types[b]}" for b in by)
+    names = long.sparkSession.createDataFrame([(*[r[b] for b in by], k) for k, r in enumerate(groups)], f"{kept}, _group int")
+    matched = [d[b].eqNullSafe(names[b]) for b in by]
+    sums = d.join(F.broadcast(names), matched).select("_group", F.col(value).cast("double")).mapInArrow(run, "_group int, point int, _k double")
+    sums = sums.groupBy("_group", "point").agg(F.sum("_k").alias("_k"))
+    shape = [(*[r[b] for b in by], k, point, float(x), h, h * r["_n"] * math.sqrt(2 * math.pi))
+             for k, (r, (h, grid)) in enumerate(zip(groups, grids)) for point, x in enumerate(grid)]
+    grid = long.sparkSession.createDataFrame(shape, f"{kept}, _group int, point int, x double, bandwidth double, _weight double")
+    return grid.join(sums, ["_group", "point"], "left").select(*by, "point", "x", (F.coalesce("_k", F.lit(0.0)) / F.col("_weight")).alias("density"), "bandwidth")
 
 
 def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablelearn.operators import metrics, rebalance
 from tablelearn.operators.curves import row_curve, row_curve_areas
 from tablelearn.operators.linear import linear_grid
+from tablelearn.operators.masked import GapSums, PairwiseMoments, complete_moments, regression
 from tablelearn.operators.profile import class_shares, correlation_pairs, gaussian_kde, missing_profile, unpivot
 from tablelearn.operators.quantiles import exact_percentiles
 from tablelearn.operators.ranking import holdout_split
@@ -230,6 +231,12 @@ def cell_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 OUTPUT_COLUMNS = ["sample_id", "split", *FEATURES, "diagnosis"]
 
 
+def fit_medians(rows: DataFrame, columns: list[str]) -> dict[str, float]:
+    """Exact medians of the columns that have values."""
+    found = exact_percentiles(unpivot(rows, [], columns), ["column_name"], "v", [0.5]).collect()
+    return {r["column_name"]: float(r["q0"]) for r in found if r["q0"] is not None}
+
+
 class CellPreparer:
     """Fitted preparation: fences, codes, per-column fills and regressions, and z-scores.
 
@@ -245,53 +252,29 @@ class CellPreparer:
     def fit(cls, train: DataFrame) -> "CellPreparer":
         fences = fit_fences(train)
         masked = with_codes(mask_outliers(train, fences)).select(*FEATURES).cache()
-        # Pairwise correlations, means, modes and medians of the masked train rows.
-        corr = {(r["x"], r["y"]): r["r"] for r in correlation_pairs(masked, FEATURES, ordered=True).collect()}
-        stats = masked.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES],
-                           *[F.mode(c, True).alias(f"mode_{c}") for c in CODES]).first()
-        med = exact_percentiles(unpivot(masked, [], MEDIAN_FILLED), ["column_name"], "v", [0.5]).collect()
-        medians = {r["column_name"]: r["q0"] for r in med}
-        partners = {}
-        for c in MEASURES:
-            if c in MEDIAN_FILLED:
-                continue
-            best, best_r = None, -1.0
-            for p in FEATURES:
-                r = corr.get((c, p)) if p != c else None
-                if r is not None and abs(r) > best_r:
-                    best, best_r = p, abs(r)
-            if best is not None:
-                partners[c] = best
-        slopes = {}
-        if partners:
-            row = masked.agg(*[F.regr_slope(c, p).alias(f"b1_{c}") for c, p in partners.items()],
-                             *[F.regr_intercept(c, p).alias(f"b0_{c}") for c, p in partners.items()],
-                             *[F.regr_count(c, p).alias(f"n_{c}") for c, p in partners.items()]).first()
-            for c in partners:
-                if row[f"n_{c}"] and row[f"b1_{c}"] is not None:
-                    slopes[c] = (row[f"b0_{c}"], row[f"b1_{c}"])
+        pairs, sums = PairwiseMoments.of(masked, FEATURES), GapSums(masked, FEATURES)
+        modes = masked.agg(*[F.mode(c, True).alias(c) for c in CODES]).first()
+        medians = fit_medians(masked, MEDIAN_FILLED)
         # Fill rules in column order; a regression uses its predictor's current train mean.
         current = {c: F.col(c) for c in FEATURES}
-        changed = set()
         fills = {}
         for c in FEATURES:
             if c in CODES:
-                mode = stats[f"mode_{c}"]
-                fills[c] = ("constant", 0.0 if mode is None else float(mode))
+                fills[c] = ("constant", float(modes[c] or 0.0))
             elif c in MEDIAN_FILLED:
-                if medians.get(c) is not None:
-                    fills[c] = ("constant", float(medians[c]))
-            elif c in slopes:
-                p = partners[c]
-                if p in changed:
-                    mean_p = masked.agg(F.avg(current[p]).alias("m")).first()["m"]
-                else:
-                    mean_p = stats[f"m_{p}"]
-                b0, b1 = slopes[c]
-                fills[c] = ("regression", p, float(mean_p) if mean_p is not None else None, float(b0), float(b1))
+                if c in medians:
+                    fills[c] = ("constant", medians[c])
+            elif partner := pairs.partners(c, 1):
+                i, j = FEATURES.index(c), FEATURES.index(partner[0])
+                slope = float(pairs.cross[i, j] / pairs.square[j, i])
+                fills[c] = ("regression", partner[0], sums.mean(partner[0]), float(pairs.mean[i, j] - slope * pairs.mean[j, i]), slope)
             if c in fills:
                 current[c] = _fill_expr(c, fills[c], current)
-                changed.add(c)
+                if fills[c][0] == "constant":
+                    sums.fill(c, fills[c][1], {}, {})
+                else:
+                    _, other, mean, intercept, slope = fills[c]
+                    sums.fill(c, intercept, {other: slope}, {other: mean})
         prepared_train = masked.select(*[current[c].alias(c) for c in FEATURES]).na.drop()
         sexprs = []
         for c in MEASURES:
@@ -342,6 +325,41 @@ def cell_prepared_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_imputed(spark, data_dir)
 
 
+IMPUTATION_RULES = ["median", "one", "two"]
+
+
+def cell_imputation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the median and regressions on one or two predictors recover test measurements that are known.
+
+    Each known value is estimated as if it were missing, from the fitted rule and the other columns of its row.
+    """
+    df = read_cells(spark, data_dir)
+    dev = df.where(F.col("batch") == TRAIN_BATCH)
+    fences = fit_fences(dev)
+    train, test = (with_codes(mask_outliers(d, fences)).select(*FEATURES) for d in (dev, df.where(F.col("batch") == TEST_BATCH)))
+    train = train.cache()
+    pairs, medians = PairwiseMoments.of(train, FEATURES), fit_medians(train, MEASURES)
+    means = {c: float(pairs.mean[k, k]) for k, c in enumerate(FEATURES)}
+    chosen = [(c, rule, partners) for c in MEASURES for rule, k in (("one", 1), ("two", 2)) if len(partners := pairs.partners(c, k)) == k]
+    fits = complete_moments(train, [[c, *partners] for c, _, partners in chosen]) if chosen else []
+    estimates = {(c, "median"): F.lit(m) for c, m in medians.items()}
+    for (c, rule, partners), moments in zip(chosen, fits):
+        if fit := regression(moments):
+            estimates[c, rule] = sum((slope * F.coalesce(p, F.lit(means[p])) for p, slope in zip(partners, fit[1])), F.lit(fit[0]))
+    train.unpersist()
+    errors = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), (estimates.get((c, rule), F.lit(None)) - F.col(c)).alias("error"), F.col(c).isNotNull().alias("known"))
+                       for c in MEASURES for rule in IMPUTATION_RULES])
+    sums = test.select(F.explode(errors).alias("e")).select("e.*").groupBy("column_name", "rule").agg(
+        F.count_if("known").alias("n"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.avg(F.abs("error")).alias("mae")).collect()
+    found = {(r.column_name, r.rule): r[2:] for r in sums}
+    out = []
+    for c in MEASURES:
+        rows = [(c, rule, *found.get((c, rule), (0, None, None))) for rule in IMPUTATION_RULES]
+        best = min((r for r in rows if r[3] is not None), key=lambda r: r[3], default=None)
+        out += [(*r, r is best) for r in rows]
+    return spark.createDataFrame(out, "column_name string, rule string, n long, rmse double, mae double, is_best boolean")
+
+
 def cell_complete_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded complete rows of the imbalanced files, measurements z-scored on the remaining train rows."""
     df = read_cells(spark, data_dir).where(F.col("batch").isin(TRAIN_BATCH, TEST_BATCH))
