@@ -1,11 +1,12 @@
-"""Multilayer perceptrons trained on Spark by mini-batch descent, one pass over the rows per epoch.
+"""Multilayer perceptrons trained on Spark by mini-batch descent, all configurations together, one pass over the rows per epoch.
 
-Training rows stay in cached NumPy blocks of bounded size, spread over tasks by
-a hash of their id.  In every epoch each task starts from the current weights,
-takes its rows in a new seeded order and makes one update per mini-batch; the
-resulting weights are averaged by row count.  A table of up to TASK_ROWS
-rows is one task, which makes that plain mini-batch descent.  Without a batch
-size the tasks add up their gradients for one exact full-batch step.
+The configuration sets how many *shards* share each mini-batch.  In every epoch the rows are dealt to the shards anew, in a new
+seeded order; each shard starts from the current weights and makes one update for its share of each mini-batch, and
+the shards' weights are averaged by row count.  What a shard holds and in which order depends on seed, epoch and ids alone, so the
+weights are the same for any number of tasks and rows.  Without a batch size the
+shards add up their gradients for one exact full-batch step.
+
+A pass also measures the weights it starts from, and serves all networks that are still in training.
 
 Options cover the study's two trainers: plain descent or bias-corrected
 Adam, L2 on the weights scaled by the batch size, weight decay on all
@@ -17,19 +18,16 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.session import ship_package
-
-TASK_ROWS = 65536
-BLOCK_ROWS = 4096
+from tablelearn.session import ship_package, stored
 
 P_CLIP = 1e-12
 
@@ -103,6 +101,7 @@ class MLPConfig:
     dropout: float = 0.0
     restore_best: bool = False
     seed: int = 42
+    shards: int = 4
 
     def rate_at(self, epoch: int) -> float:
         """Learning rate of an epoch (numbered from 1)."""
@@ -185,23 +184,9 @@ class TrainResult:
     seconds: float = 0.0
 
 
-def _blocks(df: DataFrame, n_rows: int):
-    """Cached blocks (ids, X, y) of at most BLOCK_ROWS rows, whose make-up depends on the ids alone."""
-    tasks = max(1, math.ceil(n_rows / TASK_ROWS))
-    order = F.xxhash64("image_id")
-    d = df.select("image_id", "pixels", "label").repartition(tasks, order).sortWithinPartitions(order, "image_id")
-
-    def to_blocks(rows):
-        while part := list(islice(rows, BLOCK_ROWS)):
-            yield (np.array([r[0] for r in part], dtype=np.int64), np.array([r[1] for r in part], dtype=np.float32),
-                   np.array([r[2] for r in part], dtype=np.int64))
-
-    return d.rdd.mapPartitions(to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 @dataclass
 class _State:
-    """Weights, Adam's two running moments, and the number of updates made."""
+    """Weights, Adam's two running moments (no layers of them for plain descent), and the number of updates made."""
 
     params: list
     first: list
@@ -211,106 +196,192 @@ class _State:
     @classmethod
     def start(cls, cfg: MLPConfig) -> "_State":
         params = init_params(cfg)
-        return cls(params, [[np.zeros_like(x) for x in p] for p in params], [[np.zeros_like(x) for x in p] for p in params])
+        moments = [[[np.zeros_like(x) for x in p] for p in params if cfg.optimizer == "adam"] for _ in range(2)]
+        return cls(params, *moments)
 
-    def updated(self, cfg: MLPConfig, rate: float, grads, n: int) -> "_State":
-        """The state after one step on summed gradients of ``n`` rows."""
+    def updated(self, cfg: MLPConfig, rate: float, grads, n: int, sharing: int = 1) -> "_State":
+        """The state after one step on summed gradients of ``n`` rows, one of ``sharing`` equal parts of a mini-batch."""
         new = _State([], [], [], self.step + 1)
-        for layer, g, m, v in zip(self.params, grads, self.first, self.second):
-            g = [g[0] / n + (cfg.l2 / n) * layer[0] + cfg.weight_decay * layer[0], g[1] / n + cfg.weight_decay * layer[1]]
+        for at, (layer, g) in enumerate(zip(self.params, grads)):
+            g = [g[0] / n + cfg.l2 / (n * sharing) * layer[0] + cfg.weight_decay * layer[0], g[1] / n + cfg.weight_decay * layer[1]]
             if cfg.optimizer == "adam":
-                m = [0.9 * a + 0.1 * b for a, b in zip(m, g)]
-                v = [0.999 * a + 0.001 * b * b for a, b in zip(v, g)]
+                m = [0.9 * a + 0.1 * b for a, b in zip(self.first[at], g)]
+                v = [0.999 * a + 0.001 * b * b for a, b in zip(self.second[at], g)]
                 c1, c2 = 1 - 0.9 ** new.step, 1 - 0.999 ** new.step
                 g = [(a / c1) / (np.sqrt(b / c2) + 1e-8) for a, b in zip(m, v)]
+                new.first.append(m)
+                new.second.append(v)
             new.params.append([w - rate * x for w, x in zip(layer, g)])
-            new.first.append(m)
-            new.second.append(v)
         return new
 
-    def times(self, n: float) -> "_State":
-        return _State(*[[[x * n for x in layer] for layer in part] for part in (self.params, self.first, self.second)], self.step)
-
-    def plus(self, other: "_State") -> "_State":
-        parts = [(self.params, other.params), (self.first, other.first), (self.second, other.second)]
-        return _State(*[[[x + y for x, y in zip(p, q)] for p, q in zip(a, b)] for a, b in parts], max(self.step, other.step))
-
-
-def _batch_gradients(params, block, rows, cfg: MLPConfig, epoch: int):
-    ids, X, y = block
-    mask = (lambda li, width: keyed_uniform(cfg.seed, epoch, li, ids[rows], width)) if cfg.dropout > 0 else None
-    return gradients(params, X[rows].astype(float), y[rows], cfg.activation, cfg.dropout, mask)
-
-
-def _epoch_by_batches(blocks, state: _State, cfg: MLPConfig, epoch: int) -> _State:
-    """One mini-batch epoch of every task from the same state; the mean of the results, weighted by rows."""
-    rate = cfg.rate_at(epoch)
-
-    def run(part):
-        local, n = state, 0
-        for block in part:
-            ids = block[0]
-            order = np.argsort(keyed_uniform(cfg.seed, epoch, len(cfg.layers), ids, 1)[:, 0], kind="stable")
-            for at in range(0, len(ids), cfg.batch_size):
-                rows = order[at:at + cfg.batch_size]
-                local = local.updated(cfg, rate, _batch_gradients(local.params, block, rows, cfg, epoch), len(rows))
-            n += len(ids)
-        return [(local.times(n), n)] if n else []
-
-    total, n = blocks.mapPartitions(run).treeReduce(lambda a, b: (a[0].plus(b[0]), a[1] + b[1]), depth=2)
-    return total.times(1.0 / n)
-
-
-def _full_step(blocks, state: _State, cfg: MLPConfig, epoch: int) -> _State:
-    """One step on the exact gradient of all rows."""
-
-    def run(block):
-        return _batch_gradients(state.params, block, slice(None), cfg, epoch), len(block[0])
-
-    def add(a, b):
-        return [[x + y for x, y in zip(p, q)] for p, q in zip(a[0], b[0])], a[1] + b[1]
+    def vector(self) -> np.ndarray:
+        return np.concatenate([x.ravel() for part in (self.params, self.first, self.second) for layer in part for x in layer])
+
+    def like(self, vector: np.ndarray, step: int) -> "_State":
+        """A state of the same shape with the values of ``vector``."""
+        return _State(*_shaped(vector, [self.params, self.first, self.second]), step)
+
+
+def _shaped(vector: np.ndarray, parts: list) -> list:
+    """Cut a vector into lists of layers with the shapes of ``parts``."""
+    out, at = [], 0
+    for part in parts:
+        out.append([])
+        for layer in part:
+            out[-1].append([])
+            for x in layer:
+                out[-1][-1].append(vector[at:at + x.size].reshape(x.shape))
+                at += x.size
+    return out
+
+
+class _Learner:
+    """One network in one shard during one epoch."""
+
+    def __init__(self, cfg: MLPConfig, state: _State, epoch: int, learning: bool):
+        self.cfg, self.start, self.state, self.epoch, self.learning = cfg, state, state, epoch, learning
+        self.size = -(-cfg.batch_size // cfg.shards) if cfg.batch_size else None
+        self.waiting: tuple | None = None
+        self.total, self.n, self.measured = 0.0, 0, np.zeros((2, 3))
+
+    def measure(self, X: np.ndarray, y: np.ndarray, held_out: np.ndarray) -> None:
+        """Loss, hits and rows of the weights that the epoch starts from, for training and validation rows."""
+        P, _ = forward(self.start.params, X, self.cfg.activation)
+        each = np.stack([row_losses(P, y), P.argmax(axis=1) == y, np.ones(len(y))], axis=1)
+        self.measured += [each[~held_out].sum(axis=0), each[held_out].sum(axis=0)]
+
+    def _gradients(self, params, ids: np.ndarray, X: np.ndarray, y: np.ndarray):
+        cfg = self.cfg
+        mask = (lambda li, width: keyed_uniform(cfg.seed, self.epoch, li, ids, width)) if cfg.dropout > 0 else None
+        return gradients(params, X, y, cfg.activation, cfg.dropout, mask)
+
+    def learn(self, *rows: np.ndarray, last: bool = False) -> None:
+        """Take ids, images and labels in order; what fills no share of a mini-batch waits for more, or for the end."""
+        if not self.learning:
+            return
+        if self.size is None:
+            if len(rows[0]):
+                self.total = self.total + np.concatenate([x.ravel() for layer in self._gradients(self.start.params, *rows) for x in layer])
+                self.n += len(rows[0])
+            return
+        if self.waiting:
+            rows = tuple(np.concatenate(pair) for pair in zip(self.waiting, rows))
+        count, at = len(rows[0]), 0
+        while count - at >= self.size or last and at < count:
+            part = [x[at:at + self.size] for x in rows]
+            self.state = self.state.updated(self.cfg, self.cfg.rate_at(self.epoch), self._gradients(self.state.params, *part), len(part[0]), self.cfg.shards)
+            self.n += len(part[0])
+            at += self.size
+        self.waiting = tuple(x[at:] for x in rows)
+
+    def result(self) -> np.ndarray:
+        """Weights times rows, or summed gradients."""
+        if not self.n:
+            return np.zeros(0)
+        return self.total if self.size is None else self.state.vector() * self.n
+
+
+def _epoch(rows: DataFrame, networks: dict[str, tuple[MLPConfig, _State, bool]], epoch: int) -> dict[str, tuple[_State, np.ndarray]]:
+    """Measure all networks, and train those that are marked for one epoch: their new states and the measures."""
+    cfg = next(iter(networks.values()))[0]
+    shared = rows.sparkSession.sparkContext.broadcast(networks)
+    draw = lambda purpose: F.xxhash64(F.lit(f"{cfg.seed}:{epoch}:{purpose}"), "image_id")
+    dealt = rows.withColumn("shard", F.pmod(draw("shard"), F.lit(cfg.shards)).cast("int"))
+    ordered = dealt.repartition("shard").sortWithinPartitions("shard", draw("order"), "image_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learners: dict[str, _Learner] = {}
+        own = None
+
+        def close() -> Iterator[pa.RecordBatch]:
+            for name, learner in learners.items():
+                learner.learn(np.zeros(0, np.int64), np.zeros((0, cfg.layers[0])), np.zeros(0, np.int64), last=True)
+                arrays = [[name], [own], [learner.state.step], [learner.n], [learner.result().tobytes()], [learner.measured.ravel()]]
+                types = [pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.float64())]
+                yield pa.RecordBatch.from_arrays([pa.array(a, t) for a, t in zip(arrays, types)], names=["name", "shard", "step", "n", "result", "measured"])
+
+        for batch in batches:
+            shard, ids, y, held_out = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(4))
+            X = batch.column(4).flatten().to_numpy().reshape(len(ids), -1)
+            y = y.astype(np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(ids)]
+            for low, high in zip(cuts, cuts[1:]):
+                if low == high:
+                    continue
+                if shard[low] != own:
+                    yield from close()
+                    own = int(shard[low])
+                    learners = {name: _Learner(c, state, epoch, learning) for name, (c, state, learning) in shared.value.items()}
+                part = slice(low, high)
+                images, known = X[part].astype(float), ~held_out[part]
+                for learner in learners.values():
+                    learner.measure(images, y[part], ~known)
+                    learner.learn(ids[part][known], images[known], y[part][known])
+        yield from close()
+
+    schema = "name string, shard int, step int, n long, result binary, measured array<double>"
+    found: dict[str, list] = {name: [] for name in networks}
+    for r in sorted(ordered.select("shard", "image_id", "label", "held_out", "pixels").mapInArrow(run, schema).collect(), key=lambda r: r.shard):
+        found[r.name].append(r)  # one for each shard
+    out = {}
+    for name, (cfg, state, learning) in networks.items():
+        measured = np.sum([np.reshape(r.measured, (2, 3)) for r in found[name]] or [np.zeros((2, 3))], axis=0)
+        filled = [r for r in found[name] if r.n]
+        if learning and filled:
+            n, total = sum(r.n for r in filled), np.sum([np.frombuffer(r.result) for r in filled], axis=0)
+            if cfg.batch_size:
+                state = state.like(total / n, max(r.step for r in filled))
+            else:
+                state = state.updated(cfg, cfg.rate_at(epoch), _shaped(total, [state.params])[0], n)
+        out[name] = state, measured
+    return out
 
-    grads, n = blocks.map(run).treeReduce(add, depth=2)
-    return state.updated(cfg, cfg.rate_at(epoch), grads, n)
 
+def train_networks(train: DataFrame, val: DataFrame, configs: dict[str, MLPConfig]) -> dict[str, TrainResult]:
+    """Train several networks on ``train`` (image_id, pixels in [0, 1], label), tracking loss and accuracy on ``val`` per epoch.
 
-def train_mlp(train: DataFrame, val: DataFrame, cfg: MLPConfig) -> TrainResult:
-    """Train on ``train`` (image_id, pixels in [0, 1], label), tracking loss and accuracy on ``val`` per epoch.
-
-    Raises ValueError if there are no training rows.
+    The passes over the rows are one more than the longest run has epochs, however many networks there are.  The result for each is that of
+    training it alone.  Raises ValueError if there are no training rows, or if seeds or shards differ.
     """
+    if len({(c.seed, c.shards) for c in configs.values()}) > 1:
+        raise ValueError("networks that train together need the same seed and number of shards")
     ship_package(train.sparkSession)
     t0 = time.time()
-    n_train = train.count()
-    if n_train == 0:
-        raise ValueError("no rows to train on")
-    tb, vb = _blocks(train, n_train), _blocks(val, val.count())
-    state = _State.start(cfg)
-    res = TrainResult(cfg, state.params)
-    best_loss, best_params, since_best = math.inf, None, 0
-    try:
-        for epoch in range(1, cfg.epochs + 1):
-            state = (_epoch_by_batches if cfg.batch_size else _full_step)(tb, state, cfg, epoch)
-            tr, va = evaluate_pair(tb, vb, state.params, cfg.activation)
-            pen = 0.0
-            if cfg.l2 > 0:
-                pen = cfg.l2 * sum(float((W * W).sum()) for W, _ in state.params) / (2 * (cfg.batch_size or n_train))
-            rec = dict(epoch=epoch, train_loss=tr[0] + pen, val_loss=None if va[0] is None else va[0] + pen,
-                       train_accuracy=tr[1], val_accuracy=va[1])
-            res.history.append(rec)
-            if rec["val_loss"] is not None and rec["val_loss"] < best_loss:
-                best_loss, best_params, since_best, res.best_epoch = rec["val_loss"], state.params, 0, epoch
-            else:
-                since_best += 1
-            if cfg.patience is not None and since_best >= cfg.patience and epoch < cfg.epochs:
-                res.stopped = True
-                break
-    finally:
-        tb.unpersist()
-        vb.unpersist()
-    res.params = best_params if (cfg.restore_best and best_params is not None) else state.params
-    res.seconds = time.time() - t0
-    return res
+    columns = ["image_id", F.col("label").cast("int").alias("label"), F.col("pixels").cast("array<float>").alias("pixels")]
+    rows = stored(train.select(*columns, F.lit(False).alias("held_out")).union(val.select(*columns, F.lit(True))), "training-images")
+    states = {name: _State.start(c) for name, c in configs.items()}
+    results = {name: TrainResult(c, states[name].params) for name, c in configs.items()}
+    best: dict[str, tuple] = {name: (math.inf, None, 0) for name in configs}
+    active, epoch = list(configs), 0
+    while active:
+        epoch += 1  # the pass of an epoch measures the one before
+        passed = _epoch(rows, {name: (configs[name], states[name], epoch <= configs[name].epochs) for name in active}, epoch)
+        for name, (state, measured) in passed.items():
+            cfg, res = configs[name], results[name]
+            if not measured[0, 2]:
+                raise ValueError("no rows to train on")
+            if epoch > 1:
+                pen = cfg.l2 * sum(float((W * W).sum()) for W, _ in states[name].params) / (2 * (cfg.batch_size or float(measured[0, 2])))
+                (tr, tr_hits), (va, va_hits) = ((None, None) if not n else (loss / n, hits / n) for loss, hits, n in measured.tolist())
+                res.history.append(dict(epoch=epoch - 1, train_loss=tr + pen, val_loss=None if va is None else va + pen, train_accuracy=tr_hits, val_accuracy=va_hits))
+                lowest, params, since = best[name]
+                if va is not None and va + pen < lowest:
+                    best[name], res.best_epoch = (va + pen, states[name].params, 0), epoch - 1
+                else:
+                    best[name] = lowest, params, since + 1
+                res.stopped = cfg.patience is not None and best[name][2] >= cfg.patience and epoch <= cfg.epochs
+                if res.stopped or epoch > cfg.epochs:
+                    restored = best[name][1] if cfg.restore_best else None
+                    res.params, res.seconds = restored or states[name].params, time.time() - t0
+                    active.remove(name)
+                    continue
+            states[name] = state
+    return results
+
+
+def train_mlp(train: DataFrame, val: DataFrame, cfg: MLPConfig) -> TrainResult:
+    """Train one network; see :func:`train_networks`."""
+    return train_networks(train, val, {"": cfg})[""]
 
 
 NETWORK_SCHEMA = (
@@ -342,25 +413,6 @@ def load_network(spark: SparkSession, path: str, name: str, cfg: MLPConfig) -> T
     return TrainResult(cfg, params, [h.asDict() for h in row["history"]], row["stopped"], row["best_epoch"], row["seconds"])
 
 
-def evaluate_pair(train_blocks, val_blocks, params, activation: str):
-    """Mean loss and accuracy of train and validation blocks in one pass."""
-    both = train_blocks.map(lambda b: (0, b)).union(val_blocks.map(lambda b: (1, b)))
-
-    def part(tagged):
-        tag, (_, X, y) = tagged
-        P, _ = forward(params, X, activation)
-        out = np.zeros((2, 3))
-        out[tag] = (float(row_losses(P, y).sum()), int((P.argmax(axis=1) == y).sum()), len(y))
-        return out
-
-    tot = both.map(part).treeReduce(lambda a, b: a + b, depth=2)
-    res = []
-    for k in range(2):
-        n = tot[k, 2]
-        res.append((float(tot[k, 0] / n), float(tot[k, 1] / n)) if n else (None, None))
-    return res[0], res[1]
-
-
 def score(df: DataFrame, params, activation: str, keep: list[str]) -> DataFrame:
     """Adds the predicted class and its probability ``p`` to the kept columns, in Arrow batches.
 

@@ -9,6 +9,7 @@ for the metric jobs; :mod:`tablelearn.operators.neural` trains perceptrons.
 from __future__ import annotations
 
 import hashlib
+import logging
 from dataclasses import replace
 
 import numpy as np
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 from tablelearn.functions.keys import box_muller, fast_uniform
 from tablelearn.operators import metrics
 from tablelearn.operators.arrays import array_sums
-from tablelearn.operators.neural import MLPConfig, TrainResult, load_network, save_network, train_mlp
+from tablelearn.operators.neural import MLPConfig, TrainResult, load_network, save_network, train_networks
 from tablelearn.operators.neural import score as mlp_score
 from tablelearn.operators.profile import class_shares
 from tablelearn.operators.ranking import shuffle_batches, three_way_split
 from tablelearn.session import checkpoint_root, scratch_path, ship_package, stored
+from tablelearn.sources.array_files import read_array_files, write_array_files
 from tablelearn.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 N_PIXELS = 784
 N_CLASSES = 47
@@ -66,10 +70,27 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def glyph_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair, validate, scale and split the glyphs; one folder per split is written."""
-    d = ingest(spark, data_dir).select("image_id", "split", "label", "pixels").cache()
-    d.write.partitionBy("split").parquet(scratch_path(spark, "glyph-ingest"))
-    return d
+    """Pair, validate, scale and split the glyphs; one folder per split is written, and a report of what is wrong with the files.
+
+    The report has the columns of :func:`glyph_label_coverage`; faults and images without a label are also logged.
+    """
+    path = scratch_path(spark, "glyph-ingest")
+    report = glyph_label_coverage(spark, data_dir)
+    report.write.parquet(path + "/report")
+    found = report.first()
+    log.info("%d of %d images have no label", found.unlabeled_images, found.images)
+    if found.bad_images or found.bad_labels:
+        log.warning("%d images have damaged pixels, and %d labels are out of range", found.bad_images, found.bad_labels)
+    ingest(spark, data_dir).select("image_id", "split", "label", "pixels").write.partitionBy("split").parquet(path + "/splits")
+    return spark.read.schema("image_id long, label int, pixels array<double>, split string").parquet(path + "/splits").select("image_id", "split", "label", "pixels")
+
+
+def glyph_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write paired glyphs as two array files, images and labels in the order of image_id, and read them back."""
+    folder = scratch_path(spark, "glyph-arrays")
+    files = f"{folder}/X_images.npy", f"{folder}/y_images.npy"
+    write_array_files(paired(spark, data_dir), "image_id", "pixels", "label", (28, 28), *files)
+    return read_array_files(spark, *files).select("position", F.col("label").cast("int"), F.col("values").alias("pixels"))
 
 
 def glyph_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,14 +279,14 @@ def glyph_generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- perceptrons
 
-BASELINE = MLPConfig()
-ADAM = replace(BASELINE, optimizer="adam", schedule="linear", min_rate_factor=0.1, patience=5)
+BASELINE = MLPConfig(rate=0.1)
+ADAM = replace(BASELINE, rate=0.01, optimizer="adam", schedule="linear", min_rate_factor=0.1, patience=5)
 EXTENDED = replace(ADAM, layers=(784, 256, 128, 64, 47), init="torch", dropout=0.2, weight_decay=1e-4,
                    schedule="linear_floor", restore_best=True)
 EXTENDED_ACTIVATIONS = ["relu", "leaky_relu", "silu", "gelu"]
 SEARCH = {
     "M0": BASELINE,
-    "M1": replace(BASELINE, batch_size=None, rate=0.1),
+    "M1": replace(BASELINE, batch_size=None),
     "M2": replace(BASELINE, optimizer="adam", rate=0.001, schedule="linear", patience=5),
     "M3": replace(BASELINE, layers=(784, 256, 128, 47), optimizer="adam", rate=0.001, schedule="exponential", patience=5),
     "M4": replace(BASELINE, l2=1e-3),
@@ -279,20 +300,26 @@ def _training_frames(spark: SparkSession, data_dir: str):
     return sub.select("image_id", "pixels", "label"), d.where(F.col("split") == "validation").select("image_id", "pixels", "label")
 
 
-def trained(spark: SparkSession, data_dir: str, cfg: MLPConfig) -> TrainResult:
-    """The network of a configuration, from the saved ones or else trained and saved.
+def trained_together(spark: SparkSession, data_dir: str, configs: dict[str, MLPConfig]) -> dict[str, TrainResult]:
+    """The networks of several configurations, from the saved ones or else trained together and saved.
 
     Networks are saved in the shared scratch folder under a digest of their configuration and of all
     images and labels, so changed data means a new network.
     """
     rows = paired(spark, data_dir).agg(F.count(F.lit(1)), F.sum(F.xxhash64("image_id", "pixels", "label").cast("decimal(38,0)")))
-    name = hashlib.sha256(repr((tuple(rows.first()), cfg)).encode()).hexdigest()
-    path = checkpoint_root(spark).rstrip("/") + "/glyph-networks"
-    res = load_network(spark, path, name, cfg)
-    if res is None:
-        res = train_mlp(*_training_frames(spark, data_dir), cfg)
-        save_network(spark, res, path, name)
-    return res
+    data, path = tuple(rows.first()), checkpoint_root(spark).rstrip("/") + "/glyph-networks"
+    digests = {name: hashlib.sha256(repr((data, cfg)).encode()).hexdigest() for name, cfg in configs.items()}
+    found = {name: load_network(spark, path, digests[name], cfg) for name, cfg in configs.items()}
+    if missing := {name: cfg for name, cfg in configs.items() if found[name] is None}:
+        for name, res in train_networks(*_training_frames(spark, data_dir), missing).items():
+            save_network(spark, res, path, digests[name])
+            found[name] = res
+    return found
+
+
+def trained(spark: SparkSession, data_dir: str, cfg: MLPConfig) -> TrainResult:
+    """The network of one configuration; see :func:`trained_together`."""
+    return trained_together(spark, data_dir, {"": cfg})[""]
 
 
 HISTORY_SCHEMA = "epoch int, train_loss double, val_loss double, train_accuracy double, val_accuracy double"
@@ -307,7 +334,7 @@ def _history(spark, res, extra=None):
 
 
 def glyph_mlp_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """784-128-64-47 ReLU network, 50 epochs of mini-batch descent (batch 128, rate 0.01): loss per epoch."""
+    """784-128-64-47 ReLU network, 50 epochs of mini-batch descent (batch 128, rate 0.1): loss per epoch."""
     res = trained(spark, data_dir, BASELINE)
     return spark.createDataFrame(_history(spark, res), HISTORY_SCHEMA)
 
@@ -323,8 +350,7 @@ def glyph_mlp_adam(spark: SparkSession, data_dir: str) -> DataFrame:
 def glyph_mlp_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deeper networks per activation with dropout and weight decay; the best epoch's weights are kept."""
     rows = []
-    for act in EXTENDED_ACTIVATIONS:
-        res = trained(spark, data_dir, replace(EXTENDED, activation=act))
+    for act, res in trained_together(spark, data_dir, {a: replace(EXTENDED, activation=a) for a in EXTENDED_ACTIVATIONS}).items():
         rows += [(act,) + r for r in _history(spark, res, lambda i, h, res=res: (h["epoch"] == res.best_epoch,))]
     return spark.createDataFrame(rows, "activation string, " + HISTORY_SCHEMA + ", is_best boolean")
 
@@ -340,8 +366,9 @@ def search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     val = stored(val, "glyph-validation")
     rows = []
     scored = None
+    networks = trained_together(spark, data_dir, SEARCH)
     for name, cfg in SEARCH.items():
-        res = trained(spark, data_dir, cfg)
+        res = networks[name]
         s = mlp_score(val, res.params, cfg.activation, ["image_id", "label"]).withColumn("config", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
         rows.append((name, len(res.history), float(res.seconds), res.history[-1]["train_accuracy"]))

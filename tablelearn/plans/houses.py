@@ -85,6 +85,22 @@ def house_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(HOUSES).parquet(path)
 
 
+def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of every listing in the feed."""
+    return latest_listings(read_feed(spark, data_dir))
+
+
+def house_feed_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the feed through the stream, file by file, fold its changes into single versions on the way, and read the last one."""
+    from tablelearn.streaming.feed import compact_listings, read_compacted_listings, start_current_listings
+
+    base = scratch_path(spark, "house-feed-compaction")
+    table = base + "/table"
+    start_current_listings(spark, table_path_of(data_dir, "houses"), table, base + "/checkpoint", max_files_per_trigger=1, compact_every=4).awaitTermination()
+    compact_listings(spark, table)
+    return read_compacted_listings(spark, table)
+
+
 def house_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feed through the streaming upsert and return the current listings it maintains."""
     from tablelearn.streaming.feed import read_current_listings, start_current_listings
@@ -175,7 +191,7 @@ def all_finite(columns) -> Column:
 
 def prepared_features(spark: SparkSession, data_dir: str):
     # Fitting reads the current listings once and every model pass reads them again: dedupe the feed once.
-    latest = house_feed_latest(spark, data_dir).cache()
+    latest = current_listings(spark, data_dir).cache()
     prep = HousePrep.fit(latest)
     return prep.transform(latest), prep
 
@@ -295,7 +311,7 @@ def house_region_models(spark: SparkSession, data_dir: str) -> DataFrame:
     A listing belongs to the nearer city centre; one without coordinates trains the shared model only.
     """
     prepared, _ = prepared_features(spark, data_dir)
-    places = house_feed_latest(spark, data_dir).select("listing_id", *[
+    places = current_listings(spark, data_dir).select("listing_id", *[
         (F.pow(F.col("lat") - lat, F.lit(2.0)) + F.pow(F.col("lon") - lon, F.lit(2.0))).alias(f"_to_{name}") for name, lat, lon in CITY_BOXES])
     (first, *_), (second, *_) = CITY_BOXES
     nearer = F.when(F.col(f"_to_{first}") <= F.col(f"_to_{second}"), first).when(F.col(f"_to_{second}").isNotNull(), second)
@@ -320,7 +336,7 @@ def house_region_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_unpriced_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price of every current listing that states none, scored from the saved final model."""
-    latest = house_feed_latest(spark, data_dir)
+    latest = current_listings(spark, data_dir)
     prep = HousePrep.fit(latest)
     path = scratch_path(spark, "house-price-model")
     save_price_model(spark, prep, PriceModel.fit(prep.transform(latest.where(F.col("batch") == "dev"))), path)
@@ -335,7 +351,7 @@ def house_type_guess(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model learns from dev listings with a type; a listing that lacks a feature gets NULL.
     """
-    latest = house_feed_latest(spark, data_dir)
+    latest = current_listings(spark, data_dir)
     rows = HousePrep.fit(latest).derive(latest).join(latest.select("listing_id", "tipo"), "listing_id")
     train = rows.where((F.col("batch") == "dev") & F.col("tipo").isNotNull() & all_finite(TYPE_FEATURES))
     scaler = Standardizer.fit(train, TYPE_FEATURES)
@@ -357,7 +373,7 @@ def _new_year(year: int) -> Column:
 
 def house_price_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model trained on the feed as known each New Year (UTC) prices listings of the year that follows."""
-    feed, latest = read_feed(spark, data_dir), house_feed_latest(spark, data_dir)
+    feed, latest = read_feed(spark, data_dir), current_listings(spark, data_dir)
     days = F.floor(F.unix_seconds("listed_at") / 86400).cast("int")
     years = sorted(r[0] for r in latest.select(F.year(F.date_from_unix_date(days))).distinct().collect())
     out = []
@@ -379,14 +395,14 @@ def house_price_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column, zero prices and row totals of the current listings, per batch."""
-    latest = house_feed_latest(spark, data_dir)
+    latest = current_listings(spark, data_dir)
     cols = [c for c in FEED_COLUMNS if c not in ("listing_id", "batch")]
     return missing_profile(latest, cols, "batch", {"zero_price": F.count_if(F.col("precio") == 0)})
 
 
 def house_floor_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is every dev listing with unknown floors an apartment ('depto', exact text)?"""
-    dev = house_feed_latest(spark, data_dir).where(F.col("batch") == "dev")
+    dev = current_listings(spark, data_dir).where(F.col("batch") == "dev")
     matching = F.col("pisos").isNull()
     violating = matching & ~F.coalesce(F.col("tipo") == F.lit("depto"), F.lit(False))
     agg = dev.agg(F.count_if(matching).alias("n_matching"), F.count_if(violating).alias("n_violating"))
@@ -423,20 +439,20 @@ def region_summary(df: DataFrame, boxes=CITY_BOXES, columns=SUMMARY_COLUMNS) ->
 
 def house_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of dev listings inside each city box."""
-    dev = house_feed_latest(spark, data_dir).where(F.col("batch") == "dev")
+    dev = current_listings(spark, data_dir).where(F.col("batch") == "dev")
     return region_summary(dev)
 
 
 def house_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """40-bin equal-width histogram of dev listing prices (NULL and 0 excluded)."""
-    dev = house_feed_latest(spark, data_dir).where(
+    dev = current_listings(spark, data_dir).where(
         (F.col("batch") == "dev") & F.col("precio").isNotNull() & (F.col("precio") != 0))
     return equal_width_histogram(dev, "precio", 40)
 
 
 def house_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area unit values per batch, whether the exact 'sqft' rule converts them, and area ranges."""
-    latest = house_feed_latest(spark, data_dir)
+    latest = current_listings(spark, data_dir)
     m2 = area_m2(F.col("area"), F.col("unidades"))
     return latest.groupBy("batch", "unidades").agg(
         F.count(F.lit(1)).alias("n"), F.min("area").alias("min_area"), F.max("area").alias("max_area"),
@@ -448,7 +464,7 @@ def house_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly ten random current listings, fixed by the seed on any partitioning."""
-    return sample_rows(house_feed_latest(spark, data_dir), "listing_id", 10, seed=SEED, salt="sample")
+    return sample_rows(current_listings(spark, data_dir), "listing_id", 10, seed=SEED, salt="sample")
 
 
 def house_price_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -457,7 +473,7 @@ def house_price_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
     ``percentile_approx`` keeps a bounded sketch per group (rank error at most
     n / accuracy), so a group holding most rows never needs its values in one buffer.
     """
-    latest = house_feed_latest(spark, data_dir).where(F.col("precio").isNotNull() & (F.col("precio") != 0))
+    latest = current_listings(spark, data_dir).where(F.col("precio").isNotNull() & (F.col("precio") != 0))
     q = F.percentile_approx("precio", [0.25, 0.5, 0.75], accuracy)
     agg = latest.groupBy("batch", "tipo").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]

@@ -6,36 +6,90 @@ with an older ``scraped_at`` never replaces the held row and one with a newer
 ``scraped_at`` always does.  No watermark is set, so no row is dropped for
 lateness; state is one row per listing.
 
-Each micro-batch's changed listings are written to ``changes/delivery=<id>``
-with overwrite, so a batch replayed after a restart rewrites the same folder.
-The current table is the batch reduction over all change folders, which is
-idempotent: replays and restarts change nothing.
+The table is a folder with three parts.  ``changes/delivery=<id>`` holds each micro-batch's changed listings; a batch
+replayed after a restart rewrites the same folder.  Compaction folds all complete deliveries into a new folder under ``versions``, one row
+per listing.  ``log`` is a small table that only grows: a row says that a delivery is complete, or that a version is, and up to which
+delivery it goes.  A reader takes the last version in the log and so sees a whole one, old or new; a compaction that is cut short leaves
+no row there and can simply run again.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablelearn.plans.houses import FEED_COLUMNS, latest_listings
+from tablelearn.plans.houses import FEED_COLUMNS, latest_listings, write_current_listings
 from tablelearn.sources.tables import HOUSES, stream_table
 
+LOG = "delivery long, version string"
+
 
-def start_current_listings(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the upsert stream from Parquet files under ``source`` into ``table``."""
+def start_current_listings(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                           available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
+    """Start the upsert stream from Parquet files under ``source`` into ``table``; compacts it after every so many deliveries."""
     state = latest_listings(stream_table(spark, source, "houses", max_files_per_trigger))
-    changes = table.rstrip("/") + "/changes"
+    table = table.rstrip("/")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/delivery={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table}/changes/delivery={batch_id}")
+        _note(batch.sparkSession, table, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_listings(batch.sparkSession, table)
 
     w = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
+def _note(spark: SparkSession, table: str, delivery: int, version: str | None = None) -> None:
+    spark.createDataFrame([(delivery, version)], LOG).coalesce(1).write.mode("append").parquet(f"{table}/log")
+
+
+def _state(spark: SparkSession, table: str) -> tuple[int, int, str | None]:
+    """The last complete delivery, the last one that is in a version, and that version; -1 for none."""
+    try:
+        log = spark.read.schema(LOG).parquet(f"{table}/log")
+        last = log.agg(F.max("delivery"), F.max(F.when(F.col("version").isNotNull(), F.struct("delivery", "version")))).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1, -1, None
+    return (-1 if last[0] is None else last[0], *(last[1] or (-1, None)))
+
+
+def _listings(spark: SparkSession, table: str, delivered: int, folded: int, version: str | None) -> DataFrame:
+    """The last version with later complete deliveries merged in."""
+    held = spark.read.schema(HOUSES).parquet(f"{table}/versions/{version}") if version else spark.createDataFrame([], HOUSES)
+    if delivered == folded:
+        return held.select(*FEED_COLUMNS)
+    # deliveries come in order, so all up to the last one noted are complete
+    changes = spark.read.schema(HOUSES.simpleString()[7:-1].replace(":", " ") + ", delivery long").parquet(f"{table}/changes")
+    changes = changes.where((F.col("delivery") > folded) & (F.col("delivery") <= delivered))
+    return latest_listings(held.select(*FEED_COLUMNS).union(changes.select(*FEED_COLUMNS)))
+
+
 def read_current_listings(spark: SparkSession, table: str) -> DataFrame:
     """The current row of every listing seen so far by the stream."""
-    changes = spark.read.schema(HOUSES).parquet(table.rstrip("/") + "/changes")
-    return latest_listings(changes.select(*FEED_COLUMNS))
+    table = table.rstrip("/")
+    return _listings(spark, table, *_state(spark, table))
+
+
+def compact_listings(spark: SparkSession, table: str) -> None:
+    """Fold all complete deliveries into a new version of the table; does nothing if the last version holds them all."""
+    table = table.rstrip("/")
+    delivered, folded, version = _state(spark, table)
+    if delivered > folded:
+        name = f"{delivered:012d}-{uuid.uuid4().hex}"
+        write_current_listings(_listings(spark, table, delivered, folded, version), f"{table}/versions/{name}")
+        _note(spark, table, delivered, name)
+
+
+def read_compacted_listings(spark: SparkSession, table: str) -> DataFrame:
+    """The last complete version alone, one row per listing; empty before the first compaction."""
+    table = table.rstrip("/")
+    _, folded, version = _state(spark, table)
+    return _listings(spark, table, folded, folded, version)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.plans.houses import latest_listings, merge_delivery, read_feed, write_current_listings
 from tablelearn.sources.tables import HOUSES
-from tablelearn.streaming.feed import read_current_listings, start_current_listings
+from tablelearn.streaming import feed as streamed
+from tablelearn.streaming.feed import compact_listings, read_compacted_listings, read_current_listings, start_current_listings
 
 
 def same_rows(a, b):
@@ -50,3 +51,34 @@ def test_deliveries_merge_into_the_written_table(spark, sf001, tmp_path):
     write_current_listings(latest_listings(feed.where(early)), f"{tmp_path}/current")
     merged = merge_delivery(spark.read.schema(HOUSES).parquet(f"{tmp_path}/current"), feed.where(~early))
     assert same_rows(merged, latest_listings(feed))
+
+
+def test_compaction(spark, sf001, tmp_path, monkeypatch):
+    feed = read_feed(spark, sf001)
+    parts = feed.withColumn("_part", F.pmod(F.xxhash64("listing_id", "scraped_at"), F.lit(3))).cache()
+    source, table, checkpoint = f"{tmp_path}/deliveries", f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+    assert read_compacted_listings(spark, table).isEmpty()
+
+    def deliver(k, **options):
+        parts.where(F.col("_part") == k).drop("_part").coalesce(1).write.mode("append").parquet(source)
+        start_current_listings(spark, source, table, checkpoint, **options).awaitTermination()
+
+    deliver(1)
+    compact_listings(spark, table)
+    compact_listings(spark, table)
+    assert len(os.listdir(f"{table}/versions")) == 1
+    first = latest_listings(parts.where("_part = 1").drop("_part"))
+    assert same_rows(read_compacted_listings(spark, table), first)
+    deliver(0)
+    assert same_rows(read_compacted_listings(spark, table), first)  # one whole version until the next compaction
+    with monkeypatch.context() as cut_short:
+        cut_short.setattr(streamed, "_note", lambda *_: 1 / 0)
+        try:
+            compact_listings(spark, table)
+        except ZeroDivisionError:
+            pass
+    assert same_rows(read_compacted_listings(spark, table), first)
+    compact_listings(spark, table)
+    deliver(2, compact_every=1)
+    assert same_rows(read_compacted_listings(spark, table), latest_listings(feed))
+    assert same_rows(read_current_listings(spark, table), latest_listings(feed))

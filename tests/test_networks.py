@@ -6,8 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tablelearn.operators import neural
-from tablelearn.operators.neural import MLPConfig, load_network, save_network, score, train_mlp
+from tablelearn.operators.neural import MLPConfig, gradients, init_params, load_network, save_network, score, train_mlp, train_networks
 
 CONFIG = MLPConfig(layers=(6, 8, 3), epochs=12, batch_size=16, rate=0.2, seed=1)
 
@@ -36,31 +35,52 @@ def test_network_learns_and_is_saved(spark, images, tmp_path):
     assert np.mean([r["predicted"] == r["label"] for r in fresh]) == pytest.approx(res.history[-1]["val_accuracy"])
 
 
-def test_jobs_do_not_grow_with_rows_and_averaging_learns(spark, images, monkeypatch):
+@pytest.mark.parametrize("batch_size", [16, None])
+def test_weights_do_not_depend_on_tasks(spark, images, batch_size):
     train, val = images
-    monkeypatch.setattr(neural, "TASK_ROWS", 60)
-    monkeypatch.setattr(neural, "BLOCK_ROWS", 25)
+    cfg, found = replace(CONFIG, batch_size=batch_size, epochs=3, dropout=0.1, optimizer="adam"), []
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for tasks in (1, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
+            found.append(train_mlp(train.repartition(tasks), val, cfg))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for (a, b), (c, d) in zip(*(r.params for r in found)):
+        assert np.allclose(a, c, atol=1e-12) and np.allclose(b, d, atol=1e-12)
+    assert found[0].history[-1] == pytest.approx(found[1].history[-1])
+
+
+def test_networks_train_together_as_they_do_alone(spark, images):
+    train, val = images
+    configs = {"a": replace(CONFIG, epochs=4), "b": replace(CONFIG, epochs=9, layers=(6, 5, 4, 3), optimizer="adam", rate=0.3, patience=2),
+               "c": replace(CONFIG, epochs=2, batch_size=None, l2=0.5)}
     sc = spark.sparkContext
-    jobs = []
-    for rows in (train.where("image_id < 60"), train):
-        group = f"train-{rows.count()}"
-        sc.setJobGroup(group, group)
-        res = train_mlp(rows, val, replace(CONFIG, epochs=10))
-        jobs.append(len(sc.statusTracker().getJobIdsForGroup(group)))
+    sc.setJobGroup("together", "together")
+    together = train_networks(train, val, configs)
+    sc.setJobGroup("longest", "longest")
+    alone = {"b": train_mlp(train, val, configs["b"])}
     sc.setJobGroup("rest", "rest")
-    assert res.history[-1]["val_accuracy"] > 0.9
-    assert jobs[1] <= jobs[0] + 3
+    jobs = {g: len(sc.statusTracker().getJobIdsForGroup(g)) for g in ("together", "longest")}
+    assert jobs["together"] <= jobs["longest"] + 5 * max(0, len(together["a"].history) - len(alone["b"].history))
+    alone |= {k: train_mlp(train, val, configs[k]) for k in "ac"}
+    for name, res in alone.items():
+        assert [h["val_loss"] for h in res.history] == pytest.approx([h["val_loss"] for h in together[name].history])
+        assert res.stopped == together[name].stopped
 
 
-def test_full_batch_step_is_exact_however_rows_are_split(images, monkeypatch):
+def test_full_batch_step_is_plain_descent(images):
     train, val = images
     cfg = replace(CONFIG, batch_size=None, epochs=3)
-    whole = train_mlp(train, val, cfg)
-    monkeypatch.setattr(neural, "TASK_ROWS", 50)
-    monkeypatch.setattr(neural, "BLOCK_ROWS", 7)
-    split = train_mlp(train, val, cfg)
-    for (a, b), (c, d) in zip(whole.params, split.params):
-        assert np.allclose(a, c) and np.allclose(b, d)
+    rows = train.toPandas()
+    X, y = np.stack(rows.pixels).astype(np.float32).astype(float), rows.label.to_numpy()
+    params = init_params(cfg)
+    for _ in range(3):
+        params = [[w - cfg.rate * g / len(y) for w, g in zip(*layer)] for layer in zip(params, gradients(params, X, y, "relu"))]
+    for layer, expected in zip(train_mlp(train, val, cfg).params, params):
+        assert all(np.allclose(a, b) for a, b in zip(layer, expected))
 
 
 def test_early_stop_and_best_epoch(images):
