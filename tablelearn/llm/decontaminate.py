@@ -4,10 +4,12 @@ Texts are compared without case, punctuation and white-space runs.  The CGK rand
 walk reads a window letter by letter and stays on each letter for a random number of steps, so
 that two windows a small edit distance apart give walks that differ in few places.
 Locality-sensitive hashing samples some of those places: windows whose samples agree meet.
-Each repetition has its own walk and sample.  Benchmark items give a window at every word, documents one at every
-``STRIDE``-th word, so a leaked item of many words is met many times over.  Every
+Each repetition has its own walk and sample.  Items and documents give a window at every word, so a leaked item of many words is
+met many times over.  Every
 meeting is checked by the exact edit distance between the item and the text around
 the window.
+
+An item shorter than a window is too short to tell an edited copy from chance.  It is its own window, and only verbatim copies of it count.
 """
 
 from __future__ import annotations
@@ -20,19 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.llm.batches import Piece, find_words, map_batches, mix, text_pieces
+from tablelearn.llm.batches import Piece, find_words, map_batches, mix, span_hashes, text_pieces, window_hashes
 
 #: Largest edit distance of a leak, as a share of the item's letters.
 EDITS = 0.2
-#: Letters of an item that a window's walk can reach; an item with fewer is too short to tell a leak from chance.
+#: Letters of an item that a window's walk can reach.
 WINDOW = 40
 #: Steps of the walk that are sampled in each repetition, after how many of them windows are sifted, and steps in all.
 SAMPLES, HALFWAY, STEPS = 14, 8, 56
-REPETITIONS = 5
+REPETITIONS = 6
 #: Bits of a half-way key that the filter of a repetition tells apart.
 FILTER_BITS = 22
-#: Words from one window of a document to the next.
-STRIDE = 2
 #: Letters of benchmark items that are held in memory at once; more items take more passes over the documents.
 BLOCK_LETTERS = 4_000_000
 
@@ -82,6 +82,13 @@ def window_keys(data: np.ndarray, starts: np.ndarray, repetition: int, wanted: n
     return (mix(value), rows) if wanted is not None else (mix(value), half)
 
 
+def _word_runs(text: bytes, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` words of a plain text."""
+    data = np.frombuffer(text, np.uint8)
+    words = find_words(Piece(0, data, np.array([0, len(data)])))
+    return window_hashes(span_hashes(data, words.starts, words.ends), width)
+
+
 @dataclass
 class Benchmark:
     """Some benchmark items, with the keys of their windows for every repetition."""
@@ -91,19 +98,26 @@ class Benchmark:
     keys: list[np.ndarray]
     places: list[np.ndarray]
     halves: list[np.ndarray]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, ids: list[int], texts: list[str]) -> Benchmark:
-        """Items as :func:`plain_text` writes them, at least WINDOW letters long."""
+        """Items as :func:`plain_text` writes them.  ``short`` has hashes of those under WINDOW letters, by their number of words."""
         data = np.frombuffer((" ".join(texts) + " " * (WINDOW + STEPS)).encode(), np.uint8)
         sizes = np.array([len(t.encode()) + 1 for t in texts], np.int64)
         ends = np.cumsum(sizes)
         words = find_words(Piece(0, data, np.array([0, len(data)]))).starts
         item = np.searchsorted(ends, words, "right")
+        short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        small = np.flatnonzero(sizes <= WINDOW)
+        for width in np.unique([texts[k].count(" ") + 1 for k in small]).tolist():
+            own = np.array([k for k in small if texts[k].count(" ") + 1 == width])
+            hashes = np.array([_word_runs(texts[k].encode(), width)[0] for k in own])
+            short[width] = np.sort(hashes), own[np.argsort(hashes)]
         fits = words + WINDOW < ends[item]
         words, item = words[fits], item[fits]
         places = np.stack([item, words - (ends - sizes)[item]], axis=1)
-        self = cls(ids, texts, [], [], [])
+        self = cls(ids, texts, [], [], [], short)
         for repetition in range(REPETITIONS):
             keys, half = window_keys(data, words, repetition)
             order = np.argsort(keys)
@@ -134,12 +148,26 @@ def edit_distance(item: str, text: str) -> int:
     return best
 
 
+def _verbatim(piece: Piece, items: Benchmark) -> Iterator[tuple[int, int, int]]:
+    """Short items that stand in the plain texts of a piece word for word."""
+    if not items.short:
+        return
+    words = find_words(piece)
+    hashes, row = span_hashes(piece.data, words.starts, words.ends), np.repeat(np.arange(piece.rows), np.diff(words.offsets))
+    for width, (own, item) in items.short.items():
+        runs = window_hashes(hashes, width)
+        low, high = np.searchsorted(own, runs, "left"), np.searchsorted(own, runs, "right")
+        (at,) = np.nonzero((high > low) & (row[: len(runs)] == row[width - 1 :]))
+        met = {(int(row[k]), int(item[i])): k for k in at.tolist() for i in range(low[k], high[k])}
+        yield from ((r, i, 0) for (r, i), k in met.items() if piece.data[words.starts[k] : words.ends[k + width - 1]].tobytes() == items.texts[i].encode())
+
+
 def _search(piece: Piece, items: Benchmark, halves: list[np.ndarray], edits: float) -> Iterator[tuple[int, int, int]]:
     """Leaks in a piece: row, place of the item in ``items``, edit distance."""
     piece = plain_text(piece)
+    yield from _verbatim(piece, items)
     data = np.concatenate([piece.data, np.full(STEPS + 1, 32, np.uint8)])
-    words = find_words(piece)
-    starts = words.starts[::STRIDE]
+    starts = find_words(piece).starts
     met = []
     for repetition in range(REPETITIONS):
         keys, rows = window_keys(data, starts, repetition, halves[repetition])
@@ -167,12 +195,12 @@ def _search(piece: Piece, items: Benchmark, halves: list[np.ndarray], edits: flo
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[Benchmark]:
-    """The items that are long enough, in blocks of bounded size."""
+    """All items that have words, in blocks of bounded size."""
     ids, texts, letters = [], [], 0
-    for row in benchmark.select(F.col(item).cast("long"), F.col(text)).where(F.length(text) >= WINDOW).toLocalIterator():
+    for row in benchmark.select(F.col(item).cast("long"), F.col(text)).where(F.col(text).isNotNull()).toLocalIterator():
         (piece,) = text_pieces(pa.array([row[1]]))
         plain = plain_text(piece).data.tobytes().decode().strip()
-        if len(plain) >= WINDOW:
+        if plain:
             ids.append(row[0])
             texts.append(plain)
             letters += len(plain)
@@ -186,7 +214,7 @@ def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[Benchmark]:
 def find_leaks(df: DataFrame, benchmark: DataFrame, edits: float = EDITS, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Benchmark items that stand in documents: a row of ``key``, ``item`` and ``n_edits`` for each.
 
-    ``n_edits`` is at most ``edits`` times the item's letters.  Null texts and items shorter than WINDOW letters match
+    ``n_edits`` is at most ``edits`` times the item's letters.  Null texts and items without letters or digits match
     nothing; items given twice are reported twice; repeated documents give repeated rows; without documents,
     items or leaks the result is empty.  Other columns are not read.
     """

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
-from tablelearn.llm.decontaminate import edit_distance, find_leaks
+from tablelearn.llm.decontaminate import EDITS, WINDOW, edit_distance, find_leaks
 from tablelearn.llm.near_duplicates import near_duplicates
 from tablelearn.llm.repetition import repetition_coverage
 from tablelearn.llm.secret_scan import KINDS, find_secrets
@@ -193,24 +193,40 @@ def test_edit_distance():
         assert edit_distance(item, text) == min(last)
 
 
-def test_leaks(spark):
+def edited(draw, text, share):
+    letters = list(text)
+    for _ in range(int(share * len(letters))):
+        at = draw.randrange(len(letters))
+        letters[at : at + 1] = draw.choice(["", draw.choice("etaoinshr"), letters[at] + draw.choice("etaoinshr")])
+    return "".join(letters)
+
+
+def test_leaks_by_brute_force(spark):
     draw = random.Random(6)
-    words = lambda n: [("".join(draw.choice("etaoinshr") for _ in range(draw.randint(2, 9)))) for _ in range(n)]
-    items = {k: words(25) for k in range(40)}
-    documents, truth = [], set()
-    for k in range(200):
-        text = words(draw.randint(0, 150))
-        if k % 2:
-            item, at = draw.randrange(40), draw.randint(0, len(text))
-            own = list(items[item])
-            own[draw.randrange(25)] = "changed"
-            text[at:at] = [w.upper() if k % 3 else w + "!!" for w in own]
-            truth.add((k, item))
-        documents.append((k, " ".join(text)))
-    documents += [(500, None), (501, "")]
-    df = spark.createDataFrame([(*d, 1) for d in documents], "doc_id long, text string, item_id int")
-    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()] + [(90, None), (91, "short"), (None, "")], "item_id long, text string")
-    found = {(r.doc_id, r.item_id) for r in find_leaks(df, benchmark).collect()}
-    assert found <= truth and len(found) >= 0.97 * len(truth)
+    words = lambda n: " ".join("".join(draw.choice("etaoinshrdlu") for _ in range(draw.randint(2, 9))) for _ in range(n))
+    items = {k: words(draw.choice([2, 4, 7, 9, 25, 40])) for k in range(60)}
+    documents = []
+    for k in range(240):
+        item = items[draw.randrange(60)]
+        own = edited(draw, item, draw.choice([0.0, 0.05, 0.1, 0.2])) if k % 4 else ""
+        documents.append((k, f"{words(draw.randint(0, 40))} {own.upper() if k % 3 else own.replace(' ', ', ')} {words(draw.randint(0, 40))}"))
+    plain = {k: " " + " ".join(re.findall("[a-z]+", t.lower())) + " " for k, t in documents}
+    distance = {(k, i): 0 if f" {x} " in t else edit_distance(x, t) for k, t in plain.items() for i, x in items.items()}
+    truth = {pair: d for pair, d in distance.items() if d <= (0 if len(items[pair[1]]) < WINDOW else int(EDITS * len(items[pair[1]])))}
+    df = spark.createDataFrame([(*d, 1) for d in documents + [(500, None), (501, "")]], "doc_id long, text string, item_id int").repartition(5)
+    benchmark = spark.createDataFrame([*items.items(), (90, None), (91, "?!"), (None, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.n_edits for r in find_leaks(df, benchmark).collect()}
+    assert found.keys() <= truth.keys() and all(truth[pair] <= n for pair, n in found.items())
+    assert {pair for pair, n in truth.items() if n == 0} <= found.keys()
+    long = {pair for pair in truth if len(items[pair[1]]) > 120}  # items with few windows are met less often once they are edited
+    assert len(long & found.keys()) >= 0.95 * len(long)
     assert find_leaks(df.limit(0), benchmark).count() == 0
     assert find_leaks(df, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_at_the_edit_limit(spark):
+    draw = random.Random(9)
+    items = {k: " ".join("".join(draw.choice("etaoinshrdlu") for _ in range(draw.randint(2, 9))) for _ in range(25)) for k in range(200)}
+    df = spark.createDataFrame([(k, edited(draw, x, 0.19)) for k, x in items.items()], "doc_id long, text string")
+    found = find_leaks(df, spark.createDataFrame([*items.items()], "item_id long, text string")).where("doc_id = item_id").count()
+    assert found >= 0.9 * len(items)
