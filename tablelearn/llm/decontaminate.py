@@ -38,7 +38,7 @@ BLOCK_LETTERS = 4_000_000
 
 _rng = np.random.default_rng(77)
 #: For each repetition, step and letter: whether the walk moves on.
-_MOVES = _rng.integers(0, 2, (REPETITIONS, STEPS, 256), dtype=np.int64)
+_MOVES = _rng.integers(0, 2, (REPETITIONS, STEPS, 256), dtype=np.int32)
 _SAMPLED = np.stack([np.sort(_rng.choice(STEPS, SAMPLES, replace=False)) for _ in range(REPETITIONS)])
 
 _PLAIN = np.full(256, 32, np.uint8)
@@ -64,11 +64,11 @@ def window_keys(data: np.ndarray, starts: np.ndarray, repetition: int, wanted: n
 
     With ``wanted``, a filter of half-way keys, windows leave as soon as no wanted key can come of them.
     """
-    at, rows, value = starts.copy(), np.arange(len(starts)), np.zeros(len(starts), np.uint64)
+    at, rows, value = starts.astype(np.int32), np.arange(len(starts)), np.zeros(len(starts), np.uint64)
     sampled = set(_SAMPLED[repetition].tolist())
     taken = 0
     for step in range(_SAMPLED[repetition][-1] + 1):
-        letters = data[at]
+        letters = data.take(at)
         if step in sampled:
             value = (value + letters) * np.uint64(0x9E3779B97F4A7C15)
             taken += 1
@@ -78,7 +78,7 @@ def window_keys(data: np.ndarray, starts: np.ndarray, repetition: int, wanted: n
                 else:
                     stay = wanted[value >> np.uint64(64 - FILTER_BITS)]
                     at, rows, value, letters = at[stay], rows[stay], value[stay], letters[stay]
-        at = at + _MOVES[repetition, step][letters]
+        at += _MOVES[repetition, step].take(letters)
     return (mix(value), rows) if wanted is not None else (mix(value), half)
 
 
