@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,12 @@ class LDA:
 
     @classmethod
     def fit(cls, train: DataFrame, features, label: str) -> "LDA":
+        """Classes are those found in the data; without complete rows the model has none, and no scores."""
         mom = collect_moments(train, features, by=[label])
         classes = sorted(k[0] for k in mom)
         n = sum(mom[(c,)].n for c in classes)
+        if not n:
+            return cls([], {}, {}, np.zeros((len(features), len(features))))
         S = sum(mom[(c,)].C for c in classes) / n
         return cls(classes, {c: mom[(c,)].mean for c in classes}, {c: mom[(c,)].n / n for c in classes}, pinv_sym(S))
 

@@ -117,6 +117,20 @@ def table_path_of(data_dir: str, name: str) -> str:
     return table_path(data_dir, name)
 
 
+def house_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price each listing had from when to when, and how it changed.
+
+    Scrapes that follow each other with the same price are one period; a price of 0 states none.
+    """
+    scrapes = read_feed(spark, data_dir).groupBy("listing_id", "scraped_at").agg(F.nullif(F.max("precio"), F.lit(0.0)).alias("precio"))
+    in_order = Window.partitionBy("listing_id").orderBy("scraped_at")
+    first = F.row_number().over(in_order) == 1
+    periods = scrapes.withColumn("_new", first | ~F.col("precio").eqNullSafe(F.lag("precio").over(in_order))).where("_new")
+    change = 100 * (F.col("precio") - F.lag("precio").over(in_order)) / F.lag("precio").over(in_order)
+    return periods.select("listing_id", F.row_number().over(in_order).alias("version"), F.col("scraped_at").alias("valid_from"),
+                          F.lead("scraped_at").over(in_order).alias("valid_to"), "precio", change.alias("change_pct"))
+
+
 # ---------------------------------------------------------------- preparation
 
 def area_m2(area: Column, unit: Column) -> Column:
@@ -901,6 +915,14 @@ REGION_SUMMARY_SQL = (
         f"max({c}::DOUBLE) AS max FROM inside GROUP BY region" for c in SUMMARY_COLUMNS)
 )
 
+PRICE_HISTORY_SQL = """
+WITH s AS (SELECT listing_id, scraped_at, nullif(max(precio) FILTER (WHERE NOT isnan(precio)), 0) AS precio FROM houses GROUP BY ALL),
+p AS (SELECT * FROM s WINDOW w AS (PARTITION BY listing_id ORDER BY scraped_at)
+      QUALIFY row_number() OVER w = 1 OR precio IS DISTINCT FROM lag(precio) OVER w)
+SELECT listing_id, row_number() OVER w AS version, scraped_at AS valid_from, lead(scraped_at) OVER w AS valid_to, precio,
+       100 * (precio - lag(precio) OVER w) / lag(precio) OVER w AS change_pct
+FROM p WINDOW w AS (PARTITION BY listing_id ORDER BY scraped_at)"""
+
 UNIT_AUDIT_SQL = f"""
 WITH latest AS ({LATEST_LISTINGS_SQL})
 SELECT batch, unidades, count(*) AS n, coalesce(unidades = 'sqft', false) AS converted,

@@ -1,6 +1,7 @@
 """Jobs against their DuckDB reference SQL on the same Parquet tables."""
 
 import math
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
@@ -14,6 +15,7 @@ CASES = [
     (houses.house_floor_rule_check, houses.FLOOR_RULE_SQL),
     (houses.house_region_summary, houses.REGION_SUMMARY_SQL),
     (houses.house_unit_audit, houses.UNIT_AUDIT_SQL),
+    (houses.house_price_history, houses.PRICE_HISTORY_SQL),
     (houses.house_price_histogram, houses.PRICE_HISTOGRAM_SQL),
     (houses.house_prepared_features, houses.PREPARED_FEATURES_SQL),
     (cells.cell_missing_profile, cells.CELL_MISSING_PROFILE_SQL),
@@ -38,6 +40,8 @@ CASES = [
 
 
 def _norm(v):
+    if isinstance(v, datetime):
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "item"):
