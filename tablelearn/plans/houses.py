@@ -319,17 +319,42 @@ def house_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select("listing_id", "precio", pred.alias("predicted"), (pred - F.col("precio")).alias("residual"))
 
 
+def located_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared listings with their ``agency_id`` and ``region``: the nearer city centre, NULL without coordinates."""
+    places = current_listings(spark, data_dir).select("listing_id", "agency_id", *[
+        (F.pow(F.col("lat") - lat, F.lit(2.0)) + F.pow(F.col("lon") - lon, F.lit(2.0))).alias(f"_to_{name}") for name, lat, lon in CITY_BOXES])
+    (first, *_), (second, *_) = CITY_BOXES
+    nearer = F.when(F.col(f"_to_{first}") <= F.col(f"_to_{second}"), first).when(F.col(f"_to_{second}").isNotNull(), second)
+    return prepared_features(spark, data_dir)[0].join(places, "listing_id").withColumn("region", nearer).drop(f"_to_{first}", f"_to_{second}")
+
+
+def house_agency_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each agency asks more or less than others for the same home in the same city.
+
+    Logarithms of prices have one set of slopes for all listings and an intercept for each agency.  Subtracting the
+    agency's means from its listings removes the intercepts, so that the slopes need one moments aggregate, however many agencies there are.
+    """
+    rows = located_features(spark, data_dir).where((F.col("batch") == "dev") & (F.col("precio") > 0) & F.col("region").isNotNull())
+    columns = [*FEATURES, "in_new_york"]
+    rows = stored(rows.select("agency_id", *FEATURES, (F.col("region") == "new_york").cast("double").alias("in_new_york"), F.ln("precio").alias("y")), "agency-listings")
+    mean, sd = linear.zscore_parts(collect_moments(rows, columns)[()], len(columns))
+    agencies = stored(rows.groupBy("agency_id").agg(F.count("*").alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in [*columns, "y"]]), "agencies")
+    apart = rows.join(agencies, "agency_id").select(*[(F.col(c) - F.col(f"mean_{c}")).alias(c) for c in [*columns, "y"]])
+    _, slopes = linear.ols_scaled(collect_moments(apart, [*columns, "y"])[()], len(columns), sd)
+    intercept = F.col("mean_y")
+    for c, slope, middle, scale in zip(columns, slopes.tolist(), mean.tolist(), sd.tolist()):
+        intercept = intercept - slope * (F.col(f"mean_{c}") - middle) / scale
+    found = agencies.select("agency_id", "n", intercept.alias("intercept"))
+    middle = found.agg(F.sum(F.col("n") * F.col("intercept")) / F.sum("n")).first()[0]
+    return found.select("agency_id", "n", (100 * (F.exp(F.col("intercept") - F.lit(middle)) - 1)).alias("premium_pct"))
+
+
 def house_region_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare one shared price model with a model per city, on the test listings of each city.
 
     A listing belongs to the nearer city centre; one without coordinates trains the shared model only.
     """
-    prepared, _ = prepared_features(spark, data_dir)
-    places = current_listings(spark, data_dir).select("listing_id", *[
-        (F.pow(F.col("lat") - lat, F.lit(2.0)) + F.pow(F.col("lon") - lon, F.lit(2.0))).alias(f"_to_{name}") for name, lat, lon in CITY_BOXES])
-    (first, *_), (second, *_) = CITY_BOXES
-    nearer = F.when(F.col(f"_to_{first}") <= F.col(f"_to_{second}"), first).when(F.col(f"_to_{second}").isNotNull(), second)
-    rows = stored(prepared.join(places, "listing_id").withColumn("region", nearer), "region-listings")
+    rows = stored(located_features(spark, data_dir), "region-listings")
     counts = {(r["batch"], r["region"]): r["count"] for r in rows.groupBy("batch", "region").count().collect()}
     n_dev = sum(n for (batch, _), n in counts.items() if batch == "dev")
     dev, test = _dev_test(rows)
