@@ -25,25 +25,25 @@ class LDA:
     @classmethod
     def fit(cls, train: DataFrame, features, label: str) -> "LDA":
         """Classes are those found in the data; without complete rows the model has none, and no scores."""
-        mom = collect_moments(train, features, by=[label])
-        classes = sorted(k[0] for k in mom)
-        n = sum(mom[(c,)].n for c in classes)
+        return cls.of({key[0]: m for key, m in collect_moments(train, features, by=[label]).items()}, len(features))
+
+    @classmethod
+    def of(cls, moments: dict, size: int) -> "LDA":
+        """The model of rows whose moments are known for every class; ``size`` is their number of features."""
+        classes = sorted(moments)
+        n = sum(m.n for m in moments.values())
         if not n:
-            return cls([], {}, {}, np.zeros((len(features), len(features))))
-        S = sum(mom[(c,)].C for c in classes) / n
-        return cls(classes, {c: mom[(c,)].mean for c in classes}, {c: mom[(c,)].n / n for c in classes}, pinv_sym(S))
+            return cls([], {}, {}, np.zeros((size, size)))
+        S = sum(m.C for m in moments.values()) / n
+        return cls(classes, {c: moments[c].mean for c in classes}, {c: moments[c].n / n for c in classes}, pinv_sym(S))
+
+    def coefficients(self) -> list[tuple]:
+        """Class, constant and slopes of every score."""
+        slopes = [self.S_pinv @ self.means[c] for c in self.classes]
+        return [(c, math.log(self.priors[c]) - 0.5 * float(self.means[c] @ a), a.tolist()) for c, a in zip(self.classes, slopes)]
 
     def scores(self, features) -> list:
-        out = []
-        for c in self.classes:
-            mu = self.means[c]
-            a = self.S_pinv @ mu
-            const = -0.5 * float(mu @ self.S_pinv @ mu) + math.log(self.priors[c])
-            e = F.lit(const)
-            for j, f in enumerate(features):
-                e = e + F.lit(float(a[j])) * F.col(f)
-            out.append(e)
-        return out
+        return [sum((F.lit(a) * F.col(f) for a, f in zip(slopes, features)), F.lit(const)) for _, const, slopes in self.coefficients()]
 
 
 def argmax_class(scores: list, classes) -> Column:

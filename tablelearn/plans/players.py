@@ -15,13 +15,14 @@ from tablelearn.functions.guards import safe_div
 from tablelearn.operators import metrics
 from tablelearn.operators.curves import row_curve, row_curve_areas, threshold_curve, threshold_curve_areas
 from tablelearn.operators.discriminant import LDA, argmax_class
+from tablelearn.operators.moments import collect_moments
 from tablelearn.operators.profile import correlation_pairs, duplicate_rows, unpivot
 from tablelearn.operators.quantiles import exact_percentiles
 from tablelearn.operators.ranking import assign_folds, holdout_split
 from tablelearn.operators.scaling import Standardizer
 from tablelearn.operators.softmax import fit_softmax
 from tablelearn.operators.trees import bootstrap_weights, grow_forest, score_forest, split_candidates
-from tablelearn.session import scratch_path
+from tablelearn.session import scratch_path, stored
 from tablelearn.sources.tables import read_table
 
 SEED = 42
@@ -211,6 +212,42 @@ def player_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
                        argmax_class(probs, CLASSES).alias("predicted"), "war_class")
 
 
+FORECAST_FEATURES = ["raptor_total", "mp", "pace_impact", "career_raptor"]
+#: Rows with an earlier season of their player that a forecast must have learned from.
+LEAST_HISTORY = 30
+
+
+def player_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each player's WAR class in their next season from what was known by the end of this one.
+
+    The model of a season learns from all rows whose next season is over by then.  Moments are added up once per season and
+    class, and every season's model follows from their running totals.
+    """
+    values = ["season_row_id", "raptor_total", "pace_impact", "war_class"]
+    counted = valid(read_players(spark, data_dir)).groupBy("player_id", "season").agg(
+        F.max(F.struct("mp", (-F.col("season_row_id")).alias("_first"), *values)).alias("_row")).select("player_id", "season", "_row.mp", *[f"_row.{c}" for c in values])
+    career = Window.partitionBy("player_id").orderBy("season")
+    rows = stored(counted.select(
+        "*", F.avg("raptor_total").over(career).alias("career_raptor"), F.lead("season").over(career).alias("next_season"),
+        F.lead("war_class").over(career).alias("actual"), F.lag("season").over(career).isNotNull().alias("has_history")), "counted-seasons")
+    known = rows.where(F.col("next_season").isNotNull())
+    moments = collect_moments(known, FORECAST_FEATURES, by=["next_season", "actual"])
+    history = {r.next_season: r.n for r in known.groupBy("next_season").agg(F.count_if("has_history").alias("n")).collect()}
+    models, total, learned = [], {}, 0
+    for (season,) in sorted(rows.select("season").distinct().collect()):  # no next season comes before the first season
+        for (over, label), m in moments.items():
+            if over == season:
+                total[label] = total[label].merge(m) if label in total else m
+        learned += history.get(season, 0)
+        if learned >= LEAST_HISTORY:
+            models.append((season, LDA.of(total, len(FORECAST_FEATURES)).coefficients()))
+    models = spark.createDataFrame(models, "season int, scores array<struct<class: int, const: double, slopes: array<double>>>")
+    own = F.array(*[F.col(f).cast("double") for f in FORECAST_FEATURES])
+    score = lambda s: F.aggregate(F.zip_with(s["slopes"], own, lambda a, x: a * x), s["const"], lambda t, x: t + x)
+    best = F.array_max(F.transform("scores", lambda s: F.struct(score(s).alias("score"), (-s["class"]).alias("class"))))
+    return rows.join(models, "season", "left").select("season_row_id", "player_id", "season", "war_class", (-best["class"]).alias("predicted"), "actual")
+
+
 def player_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate split of the base training seasons with its entropy gain; the best is marked."""
     d = _set_frame(feature_sets(spark, data_dir, ["base"]), "base").where(F.col("split") == "train")

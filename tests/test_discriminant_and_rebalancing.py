@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import rebalance
 from tablelearn.operators.discriminant import LDA
+from tablelearn.plans import players
 
 
 def test_discriminant_scores(spark):
@@ -56,3 +57,30 @@ def test_interpolated_rows_lie_between_their_ends(samples):
 
 def test_prior_weights(samples):
     assert {(r.y, r.weight) for r in rebalance.prior_weights(samples, "y").collect()} == {(1, 4.0), (0, 1.0)}
+
+
+def test_forecasts_learn_from_the_past_only(spark, sf001):
+    found = players.player_next_season(spark, sf001).toPandas().set_index("season_row_id").sort_index()
+    rows = players.valid(players.read_players(spark, sf001)).toPandas()
+    rows = rows.sort_values(["player_id", "season", "mp", "season_row_id"], ascending=[True, True, False, True]).drop_duplicates(["player_id", "season"])
+    by_player = rows.groupby("player_id")
+    rows["career"] = by_player.raptor_total.expanding().mean().to_numpy()
+    rows["next"], rows["actual"], rows["history"] = by_player.season.shift(-1), by_player.war_class.shift(-1), by_player.cumcount() > 0
+    assert sorted(rows.season_row_id) == found.index.tolist()
+    rows["predicted"] = np.nan
+    x = rows[["raptor_total", "mp", "pace_impact", "career"]].to_numpy(float)
+    for season in rows.season.unique():
+        fit, own = (rows.next <= season).to_numpy(), (rows.season == season).to_numpy()
+        if rows.history[fit].sum() < 30:
+            continue
+        y = rows.actual.to_numpy()
+        classes = np.unique(y[fit])
+        means = np.array([x[fit & (y == c)].mean(axis=0) for c in classes])
+        apart = x[fit] - means[np.searchsorted(classes, y[fit])]
+        a = np.linalg.solve(apart.T @ apart / fit.sum(), means.T)
+        scores = x[own] @ a - 0.5 * (means.T * a).sum(axis=0) + np.log([(y[fit] == c).mean() for c in classes])
+        rows.loc[own, "predicted"] = classes[scores.argmax(axis=1)]
+    expected = rows.set_index("season_row_id").sort_index()
+    assert expected.predicted.notna().any()
+    for c in ("predicted", "actual", "season", "war_class"):
+        assert np.array_equal(found[c].astype(float), expected[c].astype(float), equal_nan=True)
