@@ -274,7 +274,7 @@ def _best_splits(rows: DataFrame, forest: Forest, open_nodes: dict, edges: list[
                 cuts = np.linspace(low[k], high[k], FINER + 1)[:-1]  # the smallest value has a bin of its own, so bins always get smaller
                 finer.append(_Range(r.tree, r.node, r.feature, np.nextafter(low[k], -np.inf), high[k], np.unique(cuts[cuts < high[k]]), after[k] - counts[k]))
         ranges = finer
-    return {node: (-key[0], key[1], float(key[2]), left) for node, (key, left) in best.items()}
+    return {node: (float(-key[0]), key[1], float(key[2]), left) for node, (key, left) in best.items()}
 
 
 def grow_forest(rows: DataFrame, features: list[str], classes: list[int], label: str = "label", weight: str = "weight",
