@@ -18,6 +18,8 @@ so the share of ordinary strings among those reported stays bounded however many
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,23 +45,35 @@ _CHANGE = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[^A-Za-z])(?=[A-Za-z])
 #: Bounded share of ordinary strings among those reported, and the chance below which a test speaks against randomness.
 FALSE_DISCOVERIES = 0.01
 REJECTED = 0.005
+#: Matches that are walked together.
+BLOCK = 128
 
 
 def _spans(text: Column, pattern: str) -> Column:
-    """All matches from left to right: ``start`` and ``end`` in code points, and the first group as ``value``."""
+    """All matches from left to right: ``start`` and ``end`` in code points, and the first group as ``value``.
+
+    Each step of a walk copies the spans before it, so matches are walked in blocks and only short arrays are copied.
+    """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
-    nothing = F.expr("CAST(array() AS array<struct<start: int, end: int, value: string>>)")
+    span = "struct<start: int, end: int, value: string>"
+    nothing = F.expr(f"CAST(array() AS array<{span}>)")
 
     def step(state: Column, found: Column) -> Column:
         start = state["at"] + F.length(found["gap"])
         end = start + F.length(found["match"])
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), found["value"].alias("value")))).alias("spans"))
 
+    def walk(done: Column, block: Column) -> Column:
+        together = lambda state: F.struct(state["at"].alias("at"), F.concat(done["blocks"], F.array(state["spans"])).alias("blocks"))
+        return F.aggregate(block, F.struct(done["at"].alias("at"), nothing.alias("spans")), step, together)
+
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole))
     rows = F.arrays_zip(gaps.alias("gap"), whole.alias("match"), values.alias("value"))
-    walked = F.aggregate(rows, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(nothing)
+    cut = lambda x: F.transform(F.sequence(F.lit(1), F.size(x), F.lit(BLOCK)), lambda first: F.slice(x, first, F.lit(BLOCK)))
+    blocks = F.flatten(F.transform(F.array(rows), cut))  # bound by a name, the matches are found once
+    start = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS array<array<{span}>>)").alias("blocks"))
+    return F.when(text.rlike(pattern), F.aggregate(blocks, start, walk, lambda done: F.flatten(done["blocks"]))).otherwise(nothing)
 
 
 def _normal_share(z: Column) -> Column:
@@ -67,35 +81,57 @@ def _normal_share(z: Column) -> Column:
     return 1 / (1 + F.exp(-1.5976 * z - 0.070566 * z * z * z))
 
 
-def _places(letters: Column, alphabet: str) -> Column:
-    """Where letters stand in the alphabet, counted from its middle."""
-    return F.transform(letters, lambda c: F.instr(F.lit(alphabet), c) - (len(alphabet) + 1) / 2)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out only once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _ordinary_chance(value: Column) -> Column:
-    """Chance that an ordinary string looks as random as this one; 1 if it has no encoding or a test rejects randomness."""
-    out = F.lit(1.0)
-    for alphabet, form in reversed(ALPHABETS.items()):
-        k = len(alphabet)
-        plain = F.rtrim(F.translate(F.lower(value) if k == 16 else value, "-_", "+/"), F.lit("="))
+def _looks_ordered(letters: Column, alphabet: str) -> Column:
+    """Whether runs around the alphabet's middle or the correlation of neighbours speak against randomness."""
+    k, n = len(alphabet), F.size(letters)
+    places = F.transform(letters, lambda c: F.instr(F.lit(alphabet), c) - (k + 1) / 2)
+    start = F.struct(F.lit(0.0).alias("product"), F.lit(0).alias("turns"), F.lit(None).cast("double").alias("last"))
+
+    def add(s: Column, x: Column) -> Column:
+        turn = F.coalesce(((x > 0) != (s["last"] > 0)).cast("int"), F.lit(0))
+        return F.struct((s["product"] + F.coalesce(x * s["last"], F.lit(0.0))).alias("product"), (s["turns"] + turn).alias("turns"), x.cast("double").alias("last"))
+
+    def judge(s: Column) -> Column:
+        runs = (s["turns"] - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
+        serial = s["product"] / (F.sqrt(n - 1) * (k * k - 1) / 12)
+        return 2 * _normal_share(-F.greatest(F.abs(runs), F.abs(serial))) < REJECTED
+
+    return F.aggregate(places, start, add, judge)
+
+
+def _chance_in(value: Column, alphabet: str) -> Column:
+    """Chance that an ordinary string over the alphabet looks as random as this one; 1 if a test rejects randomness."""
+    k = len(alphabet)
+
+    def judge(plain: Column) -> Column:
         n = F.length(plain).cast("double")
-        letters = F.filter(F.split(plain, ""), lambda c: c != "")
+        return _once(F.filter(F.split(plain, ""), lambda c: c != ""), lambda letters: _once(excess_of(plain, letters, n), lambda excess: weigh(plain, letters, n, excess)))
+
+    def excess_of(plain: Column, letters: Column, n: Column) -> Column:
         squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2.0)))
-        excess = squares * k / n - n - (k - 1)
+        return squares * k / n - n - (k - 1)
+
+    def weigh(plain: Column, letters: Column, n: Column, excess: Column) -> Column:
         distance = (excess - n * UNEVENNESS) / F.sqrt(2.0 * (k - 1) + 4 * n * UNEVENNESS)
         if k == 64:
             changes = F.regexp_count(plain, F.lit(_CHANGE))
             distance = (distance + ((n - 1) * CHANGES - changes) / F.sqrt((n - 1) * CHANGES * (1 - CHANGES))) / 2**0.5
-        chance = _normal_share(distance)
-
-        places = _places(letters, alphabet)
-        pairs = F.zip_with(F.slice(places, F.lit(1), F.size(places) - 1), F.slice(places, F.lit(2), F.size(places) - 1), lambda a, b: F.struct((a * b).alias("product"), ((a > 0) != (b > 0)).cast("int").alias("turn")))
-        sums = F.aggregate(pairs, F.struct(F.lit(0.0).alias("product"), F.lit(0).alias("turns")), lambda s, x: F.struct((s["product"] + x["product"]).alias("product"), (s["turns"] + x["turn"]).alias("turns")))
-        runs = (sums["turns"] - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
-        serial = sums["product"] / (F.sqrt(n - 1) * (k * k - 1) / 12)
-        plausible = 2 * _normal_share(-F.greatest(F.abs(runs), F.abs(serial))) >= REJECTED
         uneven = _normal_share(-excess / F.sqrt(F.lit(2.0 * (k - 1)))) < REJECTED
-        out = F.when(value.rlike(form), F.when(plausible & ~uneven, chance).otherwise(1.0)).otherwise(out)
+        return F.when(uneven | _looks_ordered(letters, alphabet), 1.0).otherwise(_once(distance, _normal_share))
+
+    return _once(F.rtrim(F.translate(F.lower(value) if k == 16 else value, "-_", "+/"), F.lit("=")), judge)
+
+
+def _ordinary_chance(value: Column) -> Column:
+    """Chance that an ordinary string looks as random as this one; 1 if it has no encoding or a test rejects randomness."""
+    out = F.lit(1.0)
+    for alphabet, form in reversed(ALPHABETS.items()):
+        out = F.when(value.rlike(form), _chance_in(value, alphabet)).otherwise(out)
     return out
 
 
@@ -104,11 +140,15 @@ def _encoded(value: Column) -> Column:
     return value.rlike("|".join(ALPHABETS.values()))
 
 
-def _discoveries(strings: Column) -> Column:
-    """The strings that pass the Benjamini-Hochberg step among all the given ones of their text."""
-    tested = F.array_sort(F.transform(strings, lambda x: F.struct(_ordinary_chance(x["value"]).alias("chance"), x["start"].alias("start"), x["end"].alias("end"))))
-    passed = F.transform(tested, lambda x, i: F.when(x["chance"] <= FALSE_DISCOVERIES * (i + 1) / F.size(strings), x["chance"]).otherwise(-1.0))
-    return F.filter(tested, lambda x: x["chance"] <= F.array_max(passed))
+def _by_chance(strings: Column) -> Column:
+    """The strings with their chances, least ordinary first."""
+    return F.array_sort(F.transform(strings, lambda x: F.struct(_ordinary_chance(x["value"]).alias("chance"), x["start"].alias("start"), x["end"].alias("end"))))
+
+
+def _discoveries(tested: Column) -> Column:
+    """The strings that pass the Benjamini-Hochberg step among all of their text, given in order of chance."""
+    passed = F.transform(tested, lambda x, i: F.when(x["chance"] <= FALSE_DISCOVERIES * (i + 1) / F.size(tested), i + 1).otherwise(0))
+    return F.slice(tested, F.lit(1), F.array_max(passed))
 
 
 def _marked(spans: Column, place: int) -> Column:
@@ -131,7 +171,8 @@ def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         _spans(body, ACCESS).alias("access"),
         _spans(body, HEX).alias("hex"),
         F.filter(_spans(body, STRING), lambda x: _encoded(x["value"])).alias("strings"),
-    ).withColumn("random", F.when(F.size("strings") > 0, _discoveries(F.col("strings"))))
+    )
+    found = found.withColumn("tested", F.when(F.size("strings") > 0, _by_chance(F.col("strings")))).withColumn("random", _discoveries(F.col("tested")))
     marked = [_marked(F.coalesce(kind, F.array()) if kind == "random" else F.col(kind), place) for place, kind in enumerate(KINDS)]
     return found.select(F.col("key").alias(key), F.array_sort(F.concat(*marked)).alias("spans"))
 

@@ -66,6 +66,19 @@ def test_secrets(spark):
     assert find_secrets(df.limit(0)).count() == 0
 
 
+def test_texts_with_many_secrets(spark):
+    draw = random.Random(8)
+    # made up for this test: these strings open nothing
+    makers = [lambda: "token=" + "".join(draw.choices("xyz-", k=draw.randint(3, 9))), lambda: "AKIA" + "Q7" * draw.randint(7, 9),
+              lambda: "".join(draw.choices("0123456789abcdef", k=draw.randint(22, 30))), lambda: "é plain"]
+    texts = [" ".join(draw.choice(makers)() for _ in range(n)) for n in (1, 127, 128, 129, 700, 20000)]
+    patterns = [(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 6), (r"(AKIA[A-Z0-9]+)", 20), (r"([0-9a-f]+)", 24)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in find_secrets(df).collect():
+        expected = sorted((m.start(), kind, m.end()) for kind, (p, least) in enumerate(patterns) for m in re.finditer(p, texts[row.doc_id]) if len(m[1]) >= least)
+        assert [tuple(s) for s in row.spans if s.kind < 3] == expected
+
+
 @pytest.mark.parametrize("length, least", [(20, 0.8), (32, 0.95), (40, 0.95)])
 def test_random_strings_are_found(spark, length, least):
     draw = random.Random(length)
