@@ -20,6 +20,7 @@ from tablelearn.operators import linear
 from tablelearn.operators.curves import prefix_sums
 from tablelearn.operators.discriminant import LDA
 from tablelearn.operators.profile import equal_width_histogram, missing_profile, pearson
+from tablelearn.operators.nearest import nearest_in_box
 from tablelearn.operators.moments import Moments, collect_moments, column_means, moments_frame, moments_from_row
 from tablelearn.operators.ranking import add_rank, assign_folds, holdout_split, sample_rows
 from tablelearn.operators.scaling import Standardizer, align_columns
@@ -44,6 +45,8 @@ POLY_MAX_COLS = 50
 # The two city boxes of the study: name, centre latitude, centre longitude; half-width 0.05 degrees.
 CITY_BOXES = [("capital", -34.738635, -58.262268), ("new_york", 40.797309, -73.996614)]
 BOX_HALF_WIDTH = 0.05
+#: Comparable listings that an estimate rests on.
+N_COMPARABLES = 5
 
 FEED_COLUMNS = [f.name for f in HOUSES.fields]
 
@@ -319,6 +322,26 @@ def house_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select("listing_id", "precio", pred.alias("predicted"), (pred - F.col("precio")).alias("residual"))
 
 
+def house_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price of every test listing by its nearest comparable dev listings, beside the price model that ignores location.
+
+    Comparables have the same type and number of rooms and lie in the box around the listing; the estimate takes the
+    median of their prices per square metre.  Listings without comparables have an empty list and no estimate.
+    """
+    prepared, model = fit_price_model(spark, data_dir)
+    places = current_listings(spark, data_dir).where("tipo IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL").select("listing_id", "tipo", "lat", "lon")
+    listings = prepared.withColumn("model_price", model.predict()).select("listing_id", "batch", "precio", "area_m2", "ambientes", "model_price").join(places, "listing_id")
+    # once they are written, Spark knows how many they are, and no later step dedupes the feed again
+    listings = stored(listings, "located-listings")
+    dev, test = _dev_test(listings)
+    near = nearest_in_box(test, dev, "listing_id", "lat", "lon", ["tipo", "ambientes"], N_COMPARABLES, BOX_HALF_WIDTH)
+    rates = dev.select(F.col("listing_id").alias("near"), (F.col("precio") / F.col("area_m2")).alias("rate"))
+    found = near.join(rates, "near").groupBy("listing_id").agg(F.array_sort(F.collect_list(F.struct("place", "near"))).alias("near"), F.median("rate").alias("rate"))
+    return test.join(found, "listing_id", "left").select(
+        "listing_id", "precio", F.coalesce(F.col("near.near"), F.array().cast("array<bigint>")).alias("comparables"),
+        (F.col("rate") * F.col("area_m2")).alias("estimate"), "model_price")
+
+
 def located_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared listings with their ``agency_id`` and ``region``: the nearer city centre, NULL without coordinates."""
     places = current_listings(spark, data_dir).select("listing_id", "agency_id", *[
