@@ -281,8 +281,15 @@ class _Learner:
         return self.total if self.size is None else self.state.vector() * self.n
 
 
-def _epoch(rows: DataFrame, networks: dict[str, tuple[MLPConfig, _State, bool]], epoch: int) -> dict[str, tuple[_State, np.ndarray]]:
-    """Measure all networks, and train those that are marked for one epoch: their new states and the measures."""
+#: What training reads of each image, as SQL.
+IMAGE_COLUMNS = ["image_id", "CAST(label AS int) AS label", "CAST(pixels AS array<float>) AS pixels"]
+
+
+def _epoch(rows: DataFrame, networks: dict[str, tuple[MLPConfig, _State, bool, int]], epoch: int) -> dict[str, tuple[_State, np.ndarray]]:
+    """Measure all networks, and train those that are marked for one epoch: their new states and the measures.
+
+    Each network comes with the ``part`` of the rows that it is validated on and doesn't learn from.
+    """
     cfg = next(iter(networks.values()))[0]
     shared = rows.sparkSession.sparkContext.broadcast(networks)
     draw = lambda purpose: F.xxhash64(F.lit(f"{cfg.seed}:{epoch}:{purpose}"), "image_id")
@@ -301,7 +308,7 @@ def _epoch(rows: DataFrame, networks: dict[str, tuple[MLPConfig, _State, bool]],
                 yield pa.RecordBatch.from_arrays([pa.array(a, t) for a, t in zip(arrays, types)], names=["name", "shard", "step", "n", "result", "measured"])
 
         for batch in batches:
-            shard, ids, y, held_out = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(4))
+            shard, ids, y, parts = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(4))
             X = batch.column(4).flatten().to_numpy().reshape(len(ids), -1)
             y = y.astype(np.int64)
             cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(ids)]
@@ -311,20 +318,21 @@ def _epoch(rows: DataFrame, networks: dict[str, tuple[MLPConfig, _State, bool]],
                 if shard[low] != own:
                     yield from close()
                     own = int(shard[low])
-                    learners = {name: _Learner(c, state, epoch, learning) for name, (c, state, learning) in shared.value.items()}
-                part = slice(low, high)
-                images, known = X[part].astype(float), ~held_out[part]
-                for learner in learners.values():
-                    learner.measure(images, y[part], ~known)
-                    learner.learn(ids[part][known], images[known], y[part][known])
+                    learners = {name: _Learner(c, state, epoch, learning) for name, (c, state, learning, _) in shared.value.items()}
+                here = slice(low, high)
+                images = X[here].astype(float)
+                for name, learner in learners.items():
+                    known = parts[here] != shared.value[name][3]
+                    learner.measure(images, y[here], ~known)
+                    learner.learn(ids[here][known], images[known], y[here][known])
         yield from close()
 
     schema = "name string, shard int, step int, n long, result binary, measured array<double>"
     found: dict[str, list] = {name: [] for name in networks}
-    for r in sorted(ordered.select("shard", "image_id", "label", "held_out", "pixels").mapInArrow(run, schema).collect(), key=lambda r: r.shard):
+    for r in sorted(ordered.select("shard", "image_id", "label", "part", "pixels").mapInArrow(run, schema).collect(), key=lambda r: r.shard):
         found[r.name].append(r)  # one for each shard
     out = {}
-    for name, (cfg, state, learning) in networks.items():
+    for name, (cfg, state, learning, _) in networks.items():
         measured = np.sum([np.reshape(r.measured, (2, 3)) for r in found[name]] or [np.zeros((2, 3))], axis=0)
         filled = [r for r in found[name] if r.n]
         if learning and filled:
@@ -343,19 +351,31 @@ def train_networks(train: DataFrame, val: DataFrame, configs: dict[str, MLPConfi
     The passes over the rows are one more than the longest run has epochs, however many networks there are.  The result for each is that of
     training it alone.  Raises ValueError if there are no training rows, or if seeds or shards differ.
     """
+    rows = train.selectExpr(*IMAGE_COLUMNS, "0 AS part").union(val.selectExpr(*IMAGE_COLUMNS, "1 AS part"))
+    return _train(rows, {name: (cfg, 1) for name, cfg in configs.items()})
+
+
+def train_folds(df: DataFrame, cfg: MLPConfig, k: int, fold: str = "fold") -> list[TrainResult]:
+    """For each of ``k`` folds the network trained on all others and validated on this one; all train in the same passes."""
+    found = _train(df.selectExpr(*IMAGE_COLUMNS, f"CAST(`{fold}` AS int) AS part"), {str(i): (cfg, i) for i in range(k)})
+    return [found[str(i)] for i in range(k)]
+
+
+def _train(images: DataFrame, networks: dict[str, tuple[MLPConfig, int]]) -> dict[str, TrainResult]:
+    """Train networks that each leave out one ``part`` of the images."""
+    configs = {name: cfg for name, (cfg, _) in networks.items()}
     if len({(c.seed, c.shards) for c in configs.values()}) > 1:
         raise ValueError("networks that train together need the same seed and number of shards")
-    ship_package(train.sparkSession)
+    ship_package(images.sparkSession)
     t0 = time.time()
-    columns = ["image_id", F.col("label").cast("int").alias("label"), F.col("pixels").cast("array<float>").alias("pixels")]
-    rows = stored(train.select(*columns, F.lit(False).alias("held_out")).union(val.select(*columns, F.lit(True))), "training-images")
+    rows = stored(images, "training-images")
     states = {name: _State.start(c) for name, c in configs.items()}
     results = {name: TrainResult(c, states[name].params) for name, c in configs.items()}
     best: dict[str, tuple] = {name: (math.inf, None, 0) for name in configs}
     active, epoch = list(configs), 0
     while active:
         epoch += 1  # the pass of an epoch measures the one before
-        passed = _epoch(rows, {name: (configs[name], states[name], epoch <= configs[name].epochs) for name in active}, epoch)
+        passed = _epoch(rows, {name: (configs[name], states[name], epoch <= configs[name].epochs, networks[name][1]) for name in active}, epoch)
         for name, (state, measured) in passed.items():
             cfg, res = configs[name], results[name]
             if not measured[0, 2]:

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tablelearn.functions.keys import box_muller, fast_uniform
 from tablelearn.operators import metrics
 from tablelearn.operators.arrays import array_sums
-from tablelearn.operators.neural import MLPConfig, TrainResult, load_network, save_network, train_networks
+from tablelearn.operators.neural import MLPConfig, TrainResult, load_network, save_network, train_folds, train_networks
 from tablelearn.operators.neural import score as mlp_score
 from tablelearn.operators.profile import class_shares
-from tablelearn.operators.ranking import shuffle_batches, three_way_split
+from tablelearn.operators.ranking import assign_folds, shuffle_batches, three_way_split
 from tablelearn.session import checkpoint_root, scratch_path, ship_package, stored
 from tablelearn.sources.array_files import read_array_files, write_array_files
 from tablelearn.sources.tables import read_table
@@ -446,6 +446,28 @@ def glyph_fill_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return guessed.unionByName(nothing)
 
 
+def suspect_labels(images: DataFrame, cfg: MLPConfig = BASELINE, k: int = 5) -> DataFrame:
+    """Judge the label of every image by a network that was trained on the other folds only.
+
+    A label is suspect if the network prefers another class, and is as sure of it as networks are on average of images that carry that label.
+    """
+    rows = stored(assign_folds(images.select("image_id", "label", "pixels"), "image_id", k, seed=SEED, salt="label-folds"), "glyph-folds")
+    scored = None
+    for fold, res in enumerate(train_folds(rows, cfg, k)):
+        s = mlp_score(rows.where(F.col("fold") == fold), res.params, cfg.activation, ["image_id", "fold", "label"])
+        scored = s if scored is None else scored.unionByName(s)
+    scored = stored(scored, "glyph-fold-scores")
+    usual = scored.groupBy(F.col("label").alias("predicted")).agg(F.avg("p_true").alias("usual"))
+    suspect = (F.col("predicted") != F.col("label")) & (F.col("p") >= F.col("usual"))
+    return scored.join(usual, "predicted", "left").select("image_id", "fold", "label", F.col("p_true").alias("p_label"), "predicted",
+                                                          F.col("p").alias("p_predicted"), F.coalesce(suspect, F.lit(False)).alias("suspect"))
+
+
+def glyph_suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images whose given label is probably wrong, judged by networks that never saw them."""
+    return suspect_labels(ingest(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 def _order_hash(salt: str, key: str, extra: str | None = None) -> str:

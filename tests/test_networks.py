@@ -6,7 +6,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tablelearn.operators.neural import MLPConfig, gradients, init_params, load_network, save_network, score, train_mlp, train_networks
+from tablelearn.operators.neural import MLPConfig, gradients, init_params, load_network, save_network, score, train_folds, train_mlp, train_networks
+from tablelearn.plans.glyphs import suspect_labels
 
 CONFIG = MLPConfig(layers=(6, 8, 3), epochs=12, batch_size=16, rate=0.2, seed=1)
 
@@ -91,3 +92,24 @@ def test_early_stop_and_best_epoch(images):
     if res.stopped:
         assert min(losses[-3:]) >= min(losses[:-3])
     assert math.isfinite(min(losses))
+
+
+def test_folds_equal_separate_training(images):
+    rows = images[0].withColumn("fold", (images[0].image_id % 7 % 3).cast("int"))
+    for fold, res in enumerate(train_folds(rows, CONFIG, 3)):
+        alone = train_mlp(rows.where(rows.fold != fold), rows.where(rows.fold == fold), CONFIG)
+        assert [h["val_loss"] for h in res.history] == pytest.approx([h["val_loss"] for h in alone.history])
+        for ours, theirs in zip(res.params, alone.params):
+            np.testing.assert_allclose(ours[0], theirs[0], atol=1e-9)
+
+
+def test_replaced_labels_are_suspect(images):
+    # every twentieth label is made wrong for this test
+    rows = images[0].union(images[1]).selectExpr("image_id", "pixels", "CAST(IF(image_id % 20 = 7, (label + 1) % 3, label) AS int) AS label")
+    found = suspect_labels(rows, replace(CONFIG, epochs=40)).toPandas()
+    assert sorted(found.image_id) == list(range(240)) and found.groupby("fold").size().tolist() == [48] * 5
+    assert (found.p_label <= found.p_predicted).all()
+    usual = found.predicted.map(found.groupby("label").p_label.mean())
+    assert (found.suspect == ((found.predicted != found.label) & (found.p_predicted >= usual))).all()
+    wrong = found.image_id % 20 == 7
+    assert found.suspect[wrong].mean() > 0.5 and found.suspect[~wrong].mean() < 0.05
