@@ -89,10 +89,10 @@ def boilerplate_lines(df: DataFrame, site: str, text: str, ratio: float = BOILER
     return having.join(counts, "site").where(F.col("having") > ratio * F.col("pages")).groupBy("site").agg(F.collect_list("line").alias("common"))
 
 
-def drop_site_lines(df: DataFrame, site: str, text: str = "text", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+def drop_site_lines(df: DataFrame, site: str, text: str = "text", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES, dropped: str = "n_dropped_lines") -> DataFrame:
     """Take every line out of ``text`` that is boilerplate for the row's ``site``.
 
-    All rows and columns stay, with ``n_dropped_lines`` added.  Lines are compared without the spaces around them;
+    All rows and columns stay, with the number of lines taken out in ``dropped``, which replaces a column of that name.  Lines are compared without the spaces around them;
     blank lines stay, and so do rows without a site.  A null text stays null with nothing dropped.  Repeated
     rows are treated alike; an empty table stays empty.
     """
@@ -102,6 +102,6 @@ def drop_site_lines(df: DataFrame, site: str, text: str = "text", ratio: float =
     lines = F.split("body", "\n")
     left = F.filter(lines, lambda x: ~F.array_contains("common", F.xxhash64(F.trim(x))) | (F.trim(x) == ""))
     rows = rows.select("row", "body", F.when(F.col("common").isNotNull() & F.col("body").isNotNull(), left).alias("left"))
-    new = {text: F.coalesce(F.array_join("left", "\n"), "body"), "n_dropped_lines": F.coalesce(F.size(lines) - F.size("left"), F.lit(0))}
-    kept = {name: new.get(name, F.col("row").getField(name)) for name in df.columns if name != "n_dropped_lines"}
+    new = {text: F.coalesce(F.array_join("left", "\n"), "body"), dropped: F.coalesce(F.size(lines) - F.size("left"), F.lit(0))}
+    kept = {name: new.get(name, F.col("row").getField(name)) for name in df.columns if name != dropped}
     return rows.select(*(value.alias(name) for name, value in (kept | new).items()))
