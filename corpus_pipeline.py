@@ -3,6 +3,9 @@
 A stage takes ``(spark, docs, data_dir)``.  All but the last return documents with
 their columns as they came.  :func:`run` writes each result as Parquet and reads it for the next stage, so a
 lost executor never costs more than its stage.
+
+Null texts count as empty ones, which the quality model rejects.  Columns that the stages don't know stay as they are,
+whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,15 +22,24 @@ from tablelearn.llm.site_lines import drop_site_lines
 from tablelearn.session import stored
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have yet, made from ``name``."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
     model = fit_quality(docs, table(spark, data_dir, "labels"))
-    return score_quality(docs, model, score="_score").where(F.col("_score") >= GOOD_SCORE).select(*docs.columns)
+    score = unused(docs, "score")
+    return score_quality(docs, model, score=score).where(F.col(score) >= GOOD_SCORE).select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the boilerplate lines of their source."""
-    return drop_site_lines(docs, "source").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return drop_site_lines(docs, "source", dropped=unused(docs, "n_dropped_lines")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
