@@ -17,14 +17,19 @@ stretch is stepped through again, until the path no longer moves.  The path is
 smooth, so stretches can double in length as the descent slows down.  A
 stretch whose polynomial isn't accurate is halved; the shortest ones measure
 every epoch and need no polynomial.
+
+The weights are just as smooth in the penalty.  A long grid of penalties is
+therefore fitted at a few Chebyshev points, and a polynomial in the penalty gives the others;
+more points are taken until it is as accurate as the fits themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from numpy.polynomial import chebyshev
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -38,25 +43,37 @@ SWEEPS = 8
 
 
 def _blocks(df: DataFrame, features, label: str, weight: str | None, group: str | None):
-    """Cached NumPy blocks of at most BLOCK_ROWS rows: inputs with a constant column, classes, weights, groups."""
+    """Cached NumPy blocks of at most BLOCK_ROWS rows of one group: inputs with a constant column, classes, weights, the group."""
     d = len(features)
     cols = [F.col(f).cast("double") for f in features] + [
-        F.col(label).cast("double"), F.col(weight).cast("double") if weight else F.lit(1.0),
+        F.lit(1.0), F.col(label).cast("double"), F.col(weight).cast("double") if weight else F.lit(1.0),
         F.col(group).cast("double") if group else F.lit(0.0)]
 
-    def to_blocks(rows):
-        while part := list(islice(rows, BLOCK_ROWS)):
-            a = np.array(part, dtype=float)
-            yield np.hstack([a[:, :d], np.ones((len(a), 1))]), a[:, d].astype(int), a[:, d + 1], a[:, d + 2].astype(int)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+            parts = [a[a[:, -1] == g] for g in np.unique(a[:, -1])]
+            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in parts], pa.binary())], names=["cells"])
+
+    def unpack(row):
+        a = np.frombuffer(row.cells).reshape(-1, d + 4)
+        for at in range(0, len(a), BLOCK_ROWS):
+            part = a[at:at + BLOCK_ROWS]
+            yield np.ascontiguousarray(part[:, :d + 1]), part[:, d + 1].astype(int), part[:, d + 2].copy(), int(part[0, d + 3])
 
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.select(*cols).rdd.coalesce(slots).mapPartitions(to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    named = df.select(*[c.alias(f"c{i}") for i, c in enumerate(cols)])
+    return named.mapInArrow(pack, "cells binary").rdd.coalesce(slots).flatMap(unpack).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _softmax(Z):
-    Z = Z - Z.max(axis=-1, keepdims=True)
-    E = np.exp(Z)
-    return E / E.sum(axis=-1, keepdims=True)
+def _probabilities(U: np.ndarray, X: np.ndarray) -> np.ndarray:
+    """Probabilities (models, classes, rows) for weights of all classes but the last."""
+    W = _all_classes(U)
+    Z = (W.reshape(-1, W.shape[-1]) @ X.T).reshape(*W.shape[:-1], len(X))
+    Z -= Z.max(axis=-2, keepdims=True)
+    np.exp(Z, out=Z)
+    Z /= Z.sum(axis=-2, keepdims=True)
+    return Z
 
 
 @dataclass
@@ -102,13 +119,18 @@ class _Gradients:
 
     def __init__(self, blocks, lambdas, n_groups: int, n_classes: int, width: int):
         self.blocks = blocks
-        self.G, self.M, self.K, self.d = n_groups, len(lambdas), n_classes, width
-        n = blocks.map(lambda b: np.bincount(b[3], minlength=n_groups)).fold(np.zeros(n_groups), lambda a, b: a + b)
+        self.G, self.K, self.d = n_groups, n_classes, width
+        n = blocks.map(lambda b: len(b[1]) * np.eye(n_groups)[b[3]]).fold(np.zeros(n_groups), lambda a, b: a + b)
         self.n = np.maximum(n, 1.0)[:, None, None, None]
-        penalised = np.ones(width)
+        self.passes = 1
+        self.penalise(lambdas)
+
+    def penalise(self, lambdas) -> None:
+        """Go on with other penalties."""
+        self.M = len(lambdas)
+        penalised = np.ones(self.d)
         penalised[-1] = 0.0
         self.ridge = np.asarray(lambdas, dtype=float)[None, :, None, None] * penalised / self.n
-        self.passes = 1
 
     def _sum(self, part, zero):
         self.passes += 1
@@ -121,14 +143,10 @@ class _Gradients:
         def part(block):
             X, y, w, g = block
             out = np.zeros(path.shape)
-            for gi in np.unique(g):
-                sel = g == gi
-                Xg, wg = X[sel], w[sel]
-                Y = np.eye(K)[y[sel]][:, :K - 1]
-                for t, point in enumerate(path):
-                    P = _softmax(np.einsum("nd,mkd->mnk", Xg, _all_classes(point[gi]), optimize=True))
-                    R = wg[:, None] * (P[:, :, :K - 1] - Y)
-                    out[t, gi] = np.einsum("mnk,nd->mkd", R, Xg, optimize=True)
+            Y = np.eye(K)[:K - 1, y]
+            for t, point in enumerate(path):
+                R = w * (_probabilities(point[g], X)[:, :K - 1] - Y)
+                out[t, g] = (R.reshape(-1, len(X)) @ X).reshape(point[g].shape)
             return (out,)
 
         total, = self._sum(part, (np.zeros(path.shape),))
@@ -142,17 +160,13 @@ class _Gradients:
         def part(block):
             X, y, w, g = block
             grad, slope = np.zeros(U.shape), np.zeros(shape)
-            for gi in np.unique(g):
-                sel = g == gi
-                Xg, wg = X[sel], w[sel]
-                Y = np.eye(K)[y[sel]][:, :K - 1]
-                P = _softmax(np.einsum("nd,mkd->mnk", Xg, _all_classes(U[gi]), optimize=True))
-                grad[gi] = np.einsum("mnk,nd->mkd", wg[:, None] * (P[:, :, :K - 1] - Y), Xg, optimize=True)
-                pairs = (Xg[:, :, None] * Xg[:, None, :]).reshape(len(Xg), d * d)
-                for k in range(K - 1):
-                    for l in range(K - 1):
-                        a = wg * P[:, :, k] * ((k == l) - P[:, :, l] + P[:, :, K - 1])
-                        slope[gi, :, k, :, l, :] = (a @ pairs).reshape(M, d, d)
+            P = _probabilities(U[g], X)
+            grad[g] = ((w * (P[:, :K - 1] - np.eye(K)[:K - 1, y])).reshape(-1, len(X)) @ X).reshape(U[g].shape)
+            for k in range(K - 1):
+                for l in range(K - 1):
+                    a = w * P[:, k] * ((k == l) - P[:, l] + P[:, K - 1])
+                    for m in range(M):
+                        slope[g, m, k, :, l, :] = (X.T * a[m]) @ X
             return grad, slope
 
         grad, slope = self._sum(part, (np.zeros(U.shape), np.zeros(shape)))
@@ -245,6 +259,33 @@ def _stretch(gradients, U, g0, J, rate, length, tol):
     return None
 
 
+def _points(gradients: _Gradients, low: float, high: float, rate: float, epochs: int, tol: float) -> int:
+    """How many penalties to fit between two: a descent fades by exp(-rate * epochs * penalty / n), whose series sets the number."""
+    reach = rate * epochs * (high - low) / (4 * gradients.n[gradients.n > 1].min(initial=np.inf))
+    count, term = 1, 1.0
+    while term > 0.01 * tol:
+        term *= reach / count
+        count += 1
+    return count + 1
+
+
+def _descend_grid(gradients: _Gradients, lambdas: np.ndarray, rate: float, epochs: int, tol: float) -> np.ndarray:
+    """Weights for every penalty, from descents at Chebyshev points if those are fewer."""
+    low, high = lambdas.min(), lambdas.max()
+    count = _points(gradients, low, high, rate, epochs, tol)
+    while count < len(lambdas):
+        x = np.cos(np.pi * (np.arange(count) + 0.5) / count)
+        gradients.penalise(low + (high - low) * (x + 1) / 2)
+        U = _descend(gradients, rate, epochs, tol)
+        series = np.linalg.solve(chebyshev.chebvander(x, count - 1), np.moveaxis(U, 1, 0).reshape(count, -1))
+        if np.abs(series[-2:]).max() < 10 * tol:
+            found = chebyshev.chebvander(2 * (lambdas - low) / (high - low) - 1, count - 1) @ series
+            return np.moveaxis(found.reshape(len(lambdas), U.shape[0], *U.shape[2:]), 0, 1)
+        count *= 2
+    gradients.penalise(lambdas)
+    return _descend(gradients, rate, epochs, tol)
+
+
 def fit_softmax(df: DataFrame, features, label: str, n_classes: int, lambdas, rate: float, epochs: int,
                 weight: str | None = None, group: str | None = None, n_groups: int = 1, tol: float = 1e-8) -> SoftmaxModels:
     """Weights after ``epochs`` descent steps for every (group, lambda); ``label`` holds class indices 0..K-1.
@@ -256,7 +297,7 @@ def fit_softmax(df: DataFrame, features, label: str, n_classes: int, lambdas, ra
     blocks = _blocks(df, features, label, weight, group)
     try:
         gradients = _Gradients(blocks, lambdas, n_groups, n_classes, len(features) + 1)
-        U = _descend(gradients, rate, epochs, tol)
+        U = _descend_grid(gradients, np.asarray(lambdas, dtype=float), rate, epochs, tol)
     finally:
         blocks.unpersist()
     return SoftmaxModels(np.swapaxes(_all_classes(U), -1, -2), list(lambdas), gradients.passes)

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from tablelearn.operators import softmax
 from tablelearn.operators.neural import MLPConfig, erf, gradients, init_params, forward, row_losses
 from tablelearn.operators.softmax import fit_softmax
 from tablelearn.operators.trees import grow_forest, split_candidates
@@ -110,6 +111,20 @@ def test_softmax_equals_stepwise_descent(spark, epochs):
     assert models.passes < 150
 
 
+def test_long_grid_of_penalties_equals_stepwise_descent(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(400, 2))
+    y = (X[:, 0] + rng.normal(size=400) > 0).astype(int)
+    df = spark.createDataFrame([(*map(float, x), int(c)) for x, c in zip(X, y)], "a double, b double, y int")
+    fitted, descend = [], softmax._descend
+    monkeypatch.setattr(softmax, "_descend", lambda gradients, *rest: fitted.append(gradients.M) or descend(gradients, *rest))
+    lambdas = np.linspace(1e-4, 10.0, 100).tolist()
+    models = fit_softmax(df, ["a", "b"], "y", 2, lambdas, rate=0.1, epochs=500)
+    assert sum(fitted) <= 20  # far fewer descents than penalties
+    for m in (0, 1, 50, 98, 99):
+        assert models.W[0, m] == pytest.approx(_descent(X, y, np.ones(400), 2, lambdas[m], 0.1, 500), abs=1e-6)
+
+
 def test_softmax_says_when_descent_diverges(spark):
     df = spark.createDataFrame([(1e4, 0), (-1e4, 1), (2e4, 1)], "a double, y int")
     with pytest.raises(ValueError):
