@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from tablelearn.operators import neural
 from tablelearn.operators.neural import MLPConfig, gradients, init_params, load_network, save_network, score, train_folds, train_mlp, train_networks
 from tablelearn.plans.glyphs import suspect_labels
 
@@ -72,6 +73,16 @@ def test_networks_train_together_as_they_do_alone(spark, images):
         assert res.stopped == together[name].stopped
 
 
+def test_only_measures_reach_the_caller_while_networks_train(spark, images):
+    rows = images[0].selectExpr(*neural.IMAGE_COLUMNS, "CAST(image_id % 5 = 0 AS int) AS part")
+    first = spark.createDataFrame([("a", 0, None), ("b", 0, None)], neural.WEIGHTS)
+    wide = replace(CONFIG, layers=(6, 500, 3), optimizer="adam")
+    weights, measured = neural._epoch(rows, first, {"a": (CONFIG, True, 1), "b": (wide, True, 1)}, 1)
+    assert {name: len(m) for name, m in measured.items()} == {"a": 7, "b": 7}
+    assert [m[2] + m[5] for m in measured.values()] == [180, 180]
+    assert {r.name: r.size for r in weights.selectExpr("name", "length(state) AS size").collect()} == {"a": 8 * 83, "b": 8 * 3 * 5003}
+
+
 def test_full_batch_step_is_plain_descent(images):
     train, val = images
     cfg = replace(CONFIG, batch_size=None, epochs=3)
