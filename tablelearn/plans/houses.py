@@ -72,8 +72,8 @@ def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def write_current_listings(current: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the current listings as Parquet, hash-partitioned by ``listing_id`` so merges co-locate."""
-    d = current.repartition(partitions, "listing_id") if partitions else current.repartition("listing_id")
+    """Write the current listings as Parquet files sorted by ``listing_id``, in as many parts as they come in or as ``partitions`` says."""
+    d = current.repartition(partitions, "listing_id") if partitions else current
     d.sortWithinPartitions("listing_id").write.mode("errorifexists").parquet(path)
 
 
@@ -99,7 +99,7 @@ def house_feed_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = scratch_path(spark, "house-feed-compaction")
     table = base + "/table"
-    start_current_listings(spark, table_path_of(data_dir, "houses"), table, base + "/checkpoint", max_files_per_trigger=1, compact_every=4).awaitTermination()
+    start_current_listings(spark, table_path_of(data_dir, "houses"), table, base + "/checkpoint", max_files_per_trigger=1, compact_every=4, growth=4).awaitTermination()
     compact_listings(spark, table)
     return read_compacted_listings(spark, table)
 

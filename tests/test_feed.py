@@ -53,6 +53,16 @@ def test_deliveries_merge_into_the_written_table(spark, sf001, tmp_path):
     assert same_rows(merged, latest_listings(feed))
 
 
+def test_rewriting_grows_with_the_feed_not_with_its_square(spark, sf001, tmp_path):
+    feed = read_feed(spark, sf001)
+    feed.repartition(12).write.parquet(f"{tmp_path}/deliveries")
+    table, checkpoint = f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+    start_current_listings(spark, f"{tmp_path}/deliveries", table, checkpoint, max_files_per_trigger=1, compact_every=1, growth=4).awaitTermination()
+    assert len(os.listdir(f"{table}/versions")) == 2  # after the first and the fifth delivery
+    assert not os.path.exists(f"{checkpoint}/state")
+    assert same_rows(read_current_listings(spark, table), latest_listings(feed))
+
+
 def test_compaction(spark, sf001, tmp_path, monkeypatch):
     feed = read_feed(spark, sf001)
     parts = feed.withColumn("_part", F.pmod(F.xxhash64("listing_id", "scraped_at"), F.lit(3))).cache()
