@@ -398,7 +398,7 @@ def house_region_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_unpriced_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price of every current listing that states none, scored from the saved final model."""
-    latest = current_listings(spark, data_dir)
+    latest = stored(current_listings(spark, data_dir), "current-listings")  # dedupe the feed once for all passes
     prep = HousePrep.fit(latest)
     path = scratch_path(spark, "house-price-model")
     save_price_model(spark, prep, PriceModel.fit(prep.transform(latest.where(F.col("batch") == "dev"))), path)
