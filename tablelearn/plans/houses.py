@@ -437,7 +437,7 @@ def _new_year(year: int) -> Column:
 
 def house_price_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model trained on the feed as known each New Year (UTC) prices listings of the year that follows."""
-    feed, latest = read_feed(spark, data_dir), current_listings(spark, data_dir)
+    feed, latest = read_feed(spark, data_dir), stored(current_listings(spark, data_dir), "current-listings")
     days = F.floor(F.unix_seconds("listed_at") / 86400).cast("int")
     years = sorted(r[0] for r in latest.select(F.year(F.date_from_unix_date(days))).distinct().collect())
     out = []
