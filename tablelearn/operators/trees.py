@@ -3,7 +3,7 @@
 Rows never move while trees grow.  A pass sends each row down the trees as they stand and counts classes per
 node, feature and bin of values.  The end of every bin is a split whose gain is then known exactly.  The gain is
 convex in the class counts of the left side, so those at the corners of what a bin could add bound every split inside it;
-only bins that can still beat the best known split are counted again, in finer bins.  The result is the best of all observed
+only bins that can still beat the best known split are counted again, in finer bins or, where few rows are left, value by value.  The result is the best of all observed
 values, while what is shuffled and collected grows with nodes and bins, not with rows or distinct values.
 
 Equal gains go to the earlier feature, then to the smaller threshold.  Bootstrap samples and folds are weights: row r of tree t
@@ -29,6 +29,8 @@ from tablelearn.session import ship_package
 GAIN_DIGITS = 12
 #: Bins that the values of a feature are first counted in, and bins that one of them is cut into when it is counted again.
 BINS, FINER = 128, 32
+#: Rows up to which, in one pass, the values of the smallest bins are counted one by one.
+SINGLE_VALUES = 50_000
 #: Classes up to which bounds inside a bin are worked out; with more, every bin is counted to the end.
 BOUNDED_CLASSES = 8
 
@@ -176,104 +178,139 @@ def _split_gain(left: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _Range:
-    """Values of one feature in one node that are counted in bins: above ``low`` up to ``high``, cut at ``edges``."""
+    """Values of one feature in one node, from ``low`` to ``high``, that are counted in bins or, if ``single``, one by one."""
 
     tree: int
     node: int
     feature: int
     low: float
     high: float
-    edges: np.ndarray
+    single: bool
     before: np.ndarray
 
 
-def _count(rows: DataFrame, forest: Forest, ranges: list[_Range], features: list[str]):
-    """Class counts, smallest and largest value of every filled bin of the ranges, as a sorted pandas table."""
-    kinds, width = len(forest.classes), 1 + max((n for _, n in forest.nodes), default=1)
+def _last_below(lows: np.ndarray, first: np.ndarray, end: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """For each value the last place from ``first`` up to ``end`` whose entry in ``lows`` isn't above it, or else ``first`` - 1."""
+    at = first - 1
+    for power in reversed(range(int((end - first).max(initial=0)).bit_length())):
+        further = at + 2**power
+        at = np.where((further < end) & (lows[np.minimum(further, len(lows) - 1)] <= x), further, at)
+    return at
+
+
+def _count(rows: DataFrame, forest: Forest, ranges: list[_Range], edges: list[np.ndarray] | None):
+    """Rows, class counts, smallest and largest value of every filled bin of the ranges, as a sorted pandas table.
+
+    Bins end at the ``edges`` of each feature; without edges, every range is cut into FINER equal bins, and its smallest value has one of its own.
+    Ranges of the same node and feature must stand side by side in ascending order.
+    """
+    kinds, size, width = len(forest.classes), len(forest.features), 1 + max((n for _, n in forest.nodes), default=1)
     trees = 1 + max(r.tree for r in ranges)
-    feature, threshold = np.full((trees, width), -1), np.zeros((trees, width))
+    feature, threshold = np.full(trees * width, -1), np.zeros(trees * width)
     for (tree, at), n in forest.nodes.items():
         if n.feature is not None and tree < trees:
-            feature[tree, at], threshold[tree, at] = n.feature, n.threshold
-    deepest = width.bit_length()
-    wanted: dict[tuple[int, int], list[int]] = {}
-    for k, r in enumerate(ranges):
-        wanted.setdefault((r.tree, r.node), []).append(k)
-    shared = rows.sparkSession.sparkContext.broadcast((ranges, wanted, feature, threshold))
-    names = ["range", "bin", "low", "high", *(f"c{k}" for k in range(kinds))]
+            feature[tree * width + at], threshold[tree * width + at] = n.feature, n.threshold
+    slot = np.array([(r.tree * width + r.node) * size + r.feature for r in ranges])
+    first, end = np.zeros((2, trees * width * size), np.int64)
+    np.add.at(end, slot, 1)
+    first[slot[::-1]] = np.arange(len(ranges))[::-1]
+    end += first
+    low, high = np.array([r.low for r in ranges]), np.array([r.high for r in ranges])
+    single = np.array([r.single for r in ranges])
+    offset = np.cumsum([0, *(len(edges[r.feature]) + 1 if edges else FINER + 1 for r in ranges)])
+    shared = rows.sparkSession.sparkContext.broadcast((feature, threshold, first, end, low, high, single, offset, edges))
+    names = ["range", "bin", "value", "low", "high", "n", *(f"c{k}" for k in range(kinds))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranges, wanted, feature, threshold = shared.value
-        found: dict[int, np.ndarray] = {}
+        feature, threshold, first, end, low, high, single, offset, edges = shared.value
+        open_nodes = (end > first).reshape(-1, size).any(axis=1)
+        least, most, n, counts = np.full(offset[-1], np.inf), np.full(offset[-1], -np.inf), np.zeros(offset[-1]), np.zeros(offset[-1] * kinds)
+        alone: list[np.ndarray] = []
         for batch in batches:
             tree, label, weight, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            values = np.stack(columns, axis=1).astype(float)
-            inside = tree < len(feature)
-            tree, label, weight, values = tree[inside], label[inside], weight[inside], values[inside]
-            at = tree * width + 1
-            for _ in range(deepest):
-                chosen = feature.reshape(-1)[at]
-                left = values[np.arange(len(at)), np.maximum(chosen, 0)] <= threshold.reshape(-1)[at]
-                at = np.where(chosen < 0, at, at + at % width + ~left)
-            order = np.argsort(at, kind="stable")
-            places, first = np.unique(at[order], return_index=True)
-            for place, own in zip(places.tolist(), np.split(order, first[1:])):
-                for k in wanted.get(divmod(place, width), ()):
-                    r = ranges[k]
-                    x = values[own, r.feature]
-                    fits = (x > r.low) & (x <= r.high)
-                    x, cell = x[fits], own[fits]
-                    if not len(x):
-                        continue
-                    if k not in found:
-                        found[k] = np.zeros((len(r.edges) + 1, 2 + kinds))
-                        found[k][:, :2] = np.inf, -np.inf
-                    bins, table = np.searchsorted(r.edges, x, "left"), found[k]
-                    np.minimum.at(table[:, 0], bins, x)
-                    np.maximum.at(table[:, 1], bins, x)
-                    table[:, 2:] += np.bincount(bins * kinds + label[cell], weight[cell], len(table) * kinds).reshape(-1, kinds)
-        for k, table in found.items():
-            (filled,) = np.nonzero(table[:, 2:].any(axis=1))
-            arrays = [pa.array(np.full(len(filled), k, np.int32)), pa.array(filled.astype(np.int32)), *(pa.array(c) for c in table[filled].T)]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-    counts = rows.select("tree", "label", "weight", *features).mapInArrow(run, "range int, bin int, " + ", ".join(f"{n} double" for n in names[2:]))
-    sums = [F.min("low").alias("low"), F.max("high").alias("high"), *(F.sum(n).alias(n) for n in names[4:])]
-    return counts.groupBy("range", "bin").agg(*sums).toPandas().sort_values(["range", "bin"])  # sized by nodes and bins
+            inside = tree < trees
+            tree, label, weight = tree[inside].astype(np.int64), label[inside], weight[inside]
+            values = np.stack([c[inside] for c in columns], axis=1)
+            node, start, begin = np.ones(len(tree), np.int64), tree * width, np.arange(len(tree)) * size
+            for _ in range(width.bit_length()):
+                chosen = feature[start + node]
+                if chosen.max(initial=-1) < 0:
+                    break
+                left = values.ravel()[begin + np.maximum(chosen, 0)] <= threshold[start + node]
+                node = np.where(chosen < 0, node, 2 * node + ~left)
+            wanted = open_nodes[start + node]
+            place, label, weight, values = (start + node)[wanted] * size, label[wanted], weight[wanted], values[wanted]
+            for f in range(size):
+                (own,) = np.nonzero((end[place + f] > first[place + f]) & ~np.isnan(values[:, f]))
+                x, at = values[own, f], place[own] + f
+                if edges:
+                    found, cell = first[at], np.searchsorted(edges[f], x, "left")
+                else:
+                    found = _last_below(low, first[at], end[at], x)
+                    fits = (found >= first[at]) & (x <= high[found])
+                    own, x, found = own[fits], x[fits], found[fits]
+                    apart = single[found]
+                    alone.append(np.stack([found[apart], x[apart], label[own[apart]], weight[own[apart]]]))
+                    own, x, found = own[~apart], x[~apart], found[~apart]
+                    cell = np.ceil((x - low[found]) / (high[found] - low[found]) * FINER).astype(np.int64)
+                cell = cell + offset[found]
+                np.minimum.at(least, cell, x)
+                np.maximum.at(most, cell, x)
+                np.add.at(n, cell, 1.0)
+                np.add.at(counts, cell * kinds + label[own], weight[own])
+        (filled,) = np.nonzero(n)
+        found = np.searchsorted(offset, filled, "right") - 1
+        arrays = [found, filled - offset[found], np.full(len(filled), np.nan), least[filled], most[filled], n[filled], *counts.reshape(-1, kinds)[filled].T]
+        if alone:
+            found, x, label, weight = np.concatenate(alone, axis=1)
+            values, own, n = np.unique(np.stack([found, x]), axis=1, return_inverse=True, return_counts=True)
+            counts = np.bincount(own.ravel() * kinds + label.astype(np.int64), weight, len(n) * kinds).reshape(-1, kinds)
+            arrays = [np.concatenate(pair) for pair in zip(arrays, [values[0], np.zeros(len(n)), values[1], values[1], values[1], n, *counts.T])]
+        yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32 if k < 2 else float)) for k, a in enumerate(arrays)], names=names)
+
+    counts = rows.select("tree", "label", "weight", *forest.features).mapInArrow(run, "range int, bin int, " + ", ".join(f"{n} double" for n in names[2:]))
+    sums = [F.min("low").alias("low"), F.max("high").alias("high"), *(F.sum(n).alias(n) for n in names[5:])]
+    return counts.groupBy("range", "bin", "value").agg(*sums).drop("value").toPandas().sort_values(["range", "bin", "low"])  # sized by nodes and bins
 
 
 def _best_splits(rows: DataFrame, forest: Forest, open_nodes: dict, edges: list[np.ndarray], considered) -> dict:
     """The best split of every open node: (gain, feature, threshold, class counts on the left).  Nodes without one are left out."""
     nothing = np.zeros(len(forest.classes))
-    ranges = [_Range(t, n, f, -np.inf, np.inf, edges[f], nothing) for t, n in open_nodes for f in considered(t, n)]
+    ranges = [_Range(t, n, f, -np.inf, np.inf, False, nothing) for t, n in open_nodes for f in considered(t, n)]
+    numbers = {at: k for k, at in enumerate(open_nodes)}
     best: dict = {}
+    cuts: list[np.ndarray] | None = edges
     while ranges:
-        table = _count(rows, forest, ranges, forest.features)
-        place, counts = table["range"].to_numpy(), table.iloc[:, 4:].to_numpy()
+        table = _count(rows, forest, ranges, cuts)
+        place, size, counts = table["range"].to_numpy(), table["n"].to_numpy(), table.iloc[:, 5:].to_numpy()
         low, high = table["low"].to_numpy(), table["high"].to_numpy()
         total = np.array([open_nodes[r.tree, r.node] for r in ranges])[place]
         running = np.cumsum(counts, axis=0)
         first = np.searchsorted(place, place)
         after = running - (running - counts)[first] + np.array([r.before for r in ranges])[place]
         gain = np.round(_split_gain(after, total), GAIN_DIGITS)
-        for k in np.flatnonzero((total - after).any(axis=1)).tolist():
+        splits = np.flatnonzero((total - after).any(axis=1))
+        node, feature = (np.array(x)[place] for x in ([numbers[r.tree, r.node] for r in ranges], [r.feature for r in ranges]))
+        splits = splits[np.lexsort((high[splits], feature[splits], -gain[splits], node[splits]))]
+        for k in splits[np.unique(node[splits], return_index=True)[1]].tolist():
             r = ranges[place[k]]
             key = (-gain[k], r.feature, high[k])
             if (r.tree, r.node) not in best or key < best[r.tree, r.node][0]:
                 best[r.tree, r.node] = key, after[k]
         inner = np.flatnonzero(low < high)
-        most = np.full(len(inner), np.inf)
+        bound = np.full(len(inner), np.inf)
         if counts.shape[1] <= BOUNDED_CLASSES:
             corners = [_split_gain((after - counts)[inner] + counts[inner] * corner, total[inner]) for corner in product((0, 1), repeat=counts.shape[1])]
-            most = np.max(corners, axis=0)
-        finer = []
-        for k, bound in zip(inner.tolist(), most.tolist()):
-            r = ranges[place[k]]
-            known = best.get((r.tree, r.node))
-            if known is None or bound >= -known[0][0] - 10.0**-GAIN_DIGITS * 2:
-                cuts = np.linspace(low[k], high[k], FINER + 1)[:-1]  # the smallest value has a bin of its own, so bins always get smaller
-                finer.append(_Range(r.tree, r.node, r.feature, np.nextafter(low[k], -np.inf), high[k], np.unique(cuts[cuts < high[k]]), after[k] - counts[k]))
-        ranges = finer
+            bound = np.max(corners, axis=0)
+        known = np.array([-best[at][0][0] if at in best else -np.inf for at in open_nodes])
+        inner = inner[bound >= known[node[inner]] - 10.0**-GAIN_DIGITS * 2]
+        # The smallest bins are resolved at once, as many as together hold few enough rows.
+        single = np.zeros(len(place), bool)
+        smallest = inner[np.argsort(size[inner], kind="stable")]
+        single[smallest[np.cumsum(size[smallest]) <= SINGLE_VALUES]] = True
+        single |= ~np.isfinite(high - low)
+        ranges = [_Range(r.tree, r.node, r.feature, low[k], high[k], bool(single[k]), after[k] - counts[k]) for k in inner.tolist() for r in [ranges[place[k]]]]
+        cuts = None
     return {node: (float(-key[0]), key[1], float(key[2]), left) for node, (key, left) in best.items()}
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.operators import trees
 from tablelearn.operators.trees import bootstrap_weights, grow_forest
@@ -68,3 +69,20 @@ def test_bootstrap_draws_as_many_rows(spark):
     df = spark.range(500).withColumnRenamed("id", "key")
     drawn = bootstrap_weights(df, "key", 3, 1).groupBy("tree").sum("weight").collect()
     assert {r[0]: r[1] for r in drawn} == {0: 500.0, 1: 500.0, 2: 500.0}
+
+
+@pytest.mark.parametrize("single", [0, 60])
+def test_trees_are_exact_in_finer_bins(spark, monkeypatch, single):
+    monkeypatch.setattr(trees, "SINGLE_VALUES", single)
+    test_trees_are_exact(spark, monkeypatch, 3, 5)
+
+
+def test_few_passes_find_the_splits(spark, monkeypatch):
+    """Two passes at most for every level: values that are left over from the first bins are counted one by one."""
+    passes = []
+    count = trees._count
+    monkeypatch.setattr(trees, "_count", lambda *args: passes.append(1) or count(*args))
+    rows = spark.range(20_000).selectExpr("rand(1) AS x", "rand(2) AS y", "1.0 AS weight", "0 AS tree")
+    forest = trees.grow_forest(rows.withColumn("label", F.expr("CAST(x + y + rand(3) / 2 > 1.2 AS int)")), ["x", "y"], [0, 1], max_depth=3)
+    assert max(n.depth for n in forest.nodes.values()) == 3
+    assert len(passes) <= 6
