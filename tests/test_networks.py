@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.operators import neural
 from tablelearn.operators.neural import MLPConfig, gradients, init_params, load_network, save_network, score, train_folds, train_mlp, train_networks
@@ -124,3 +125,13 @@ def test_replaced_labels_are_suspect(images):
     assert (found.suspect == ((found.predicted != found.label) & (found.p_predicted >= usual))).all()
     wrong = found.image_id % 20 == 7
     assert found.suspect[wrong].mean() > 0.5 and found.suspect[~wrong].mean() < 0.05
+
+
+def test_networks_of_a_shard_train_in_several_tasks(spark):
+    images = spark.range(40).selectExpr("id AS image_id", "0 AS label", "array(0.5F) AS pixels", "0 AS part")
+    weights = spark.createDataFrame([(n, 0, None) for n in "abc"], neural.WEIGHTS)
+    placed = neural._placed(images, weights, list("abc"), MLPConfig(layers=(1, 2), shards=2), 1)
+    tasks = placed.groupBy(F.spark_partition_id().alias("task")).agg(F.collect_set("shard").alias("shards"), F.collect_list("name").alias("names"), F.count("image_id").alias("n")).collect()
+    assert len(tasks) == 4 and all(len(t.shards) == 1 for t in tasks)  # four slots for two shards
+    assert sorted(n for t in tasks for n in t.names) == list("aabbcc")
+    assert sum(t.n for t in tasks) == 80
