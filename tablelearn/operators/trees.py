@@ -18,8 +18,10 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablelearn.functions.keys import uniform
 from tablelearn.operators.curves import prefix_sums
@@ -227,10 +229,12 @@ def _count(rows: DataFrame, forest: Forest, ranges: list[_Range], edges: list[np
         least, most, n, counts = np.full(offset[-1], np.inf), np.full(offset[-1], -np.inf), np.zeros(offset[-1]), np.zeros(offset[-1] * kinds)
         alone: list[np.ndarray] = []
         for batch in batches:
-            tree, label, weight, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            inside = tree < trees
-            tree, label, weight = tree[inside].astype(np.int64), label[inside], weight[inside]
-            values = np.stack([c[inside] for c in columns], axis=1)
+            tree, label, *columns = (c.to_numpy(zero_copy_only=False) for k, c in enumerate(batch.columns) if k != 2)
+            row, weight = pc.list_parent_indices(batch.column(2)).to_numpy(), pc.list_flatten(batch.column(2)).to_numpy(zero_copy_only=False)
+            tree = tree[row].astype(np.int64) + np.arange(len(row)) - np.searchsorted(row, np.arange(batch.num_rows))[row]
+            inside = (weight > 0) & (tree < trees)
+            row, tree, weight = row[inside], tree[inside], weight[inside].astype(float)
+            label, values = label[row], np.stack(columns, axis=1)[row]
             node, start, begin = np.ones(len(tree), np.int64), tree * width, np.arange(len(tree)) * size
             for _ in range(width.bit_length()):
                 chosen = feature[start + node]
@@ -268,7 +272,7 @@ def _count(rows: DataFrame, forest: Forest, ranges: list[_Range], edges: list[np
             arrays = [np.concatenate(pair) for pair in zip(arrays, [values[0], np.zeros(len(n)), values[1], values[1], values[1], n, *counts.T])]
         yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32 if k < 2 else float)) for k, a in enumerate(arrays)], names=names)
 
-    counts = rows.select("tree", "label", "weight", *forest.features).mapInArrow(run, "range int, bin int, " + ", ".join(f"{n} double" for n in names[2:]))
+    counts = rows.select("tree", "label", "weights", *forest.features).mapInArrow(run, "range int, bin int, " + ", ".join(f"{n} double" for n in names[2:]))
     sums = [F.min("low").alias("low"), F.max("high").alias("high"), *(F.sum(n).alias(n) for n in names[5:])]
     return counts.groupBy("range", "bin", "value").agg(*sums).drop("value").toPandas().sort_values(["range", "bin", "low"])  # sized by nodes and bins
 
@@ -324,18 +328,21 @@ def grow_forest(rows: DataFrame, features: list[str], classes: list[int], label:
     a zero gain still splits.  A leaf predicts its most common class, the
     smallest on ties.  ``node_features`` says for some trees how many features each of their nodes
     considers, drawn anew for every node by a key of seed, tree and node; other trees consider all.
+    ``weight`` may be an array, as :func:`bootstrap_samples` gives it: the row's weights in the tree of ``tree_col`` and those that follow it.
     """
     ship_package(rows.sparkSession)
     forest = Forest(list(features), list(classes))
     position = F.array_position(F.array(*map(F.lit, classes)), F.col(label)) - 1
-    d = rows.select(F.col(tree_col).cast("int").alias("tree"), position.cast("int").alias("label"), F.col(weight).cast("double").alias("weight"),
-                    *[F.coalesce(F.col(f).cast("double"), F.lit(float("nan"))).alias(f) for f in features]).where("weight > 0 AND label >= 0").cache()
+    weights = F.col(weight) if isinstance(rows.schema[weight].dataType, ArrayType) else F.array(F.col(weight).cast("double"))
+    d = rows.select(F.col(tree_col).cast("int").alias("tree"), position.cast("int").alias("label"), weights.alias("weights"),
+                    *[F.coalesce(F.col(f).cast("double"), F.lit(float("nan"))).alias(f) for f in features]).where("tree >= 0 AND label >= 0").cache()
 
     def considered(tree: int, node: int) -> list[int]:
         count = (node_features or {}).get(tree, len(features))
         return sorted(np.random.default_rng((seed, tree, node)).permutation(len(features))[:count].tolist())
 
-    roots = d.groupBy("tree").pivot("label", list(range(len(classes)))).agg(F.sum("weight")).fillna(0.0).collect()
+    single = d.select("tree", "label", F.posexplode("weights").alias("further", "weight")).where("weight > 0")
+    roots = single.withColumn("tree", F.col("tree") + F.col("further")).groupBy("tree").pivot("label", list(range(len(classes)))).agg(F.sum(F.col("weight").cast("double"))).fillna(0.0).collect()
     level = {(r[0], 1): np.array(r[1:], float) for r in roots}
     shares = [k / BINS for k in range(1, BINS)]
     middle = d.agg(*[F.percentile_approx(F.nanvl(f, F.lit(None).cast("double")), shares, 10 * BINS).alias(f) for f in features]).first()
@@ -384,8 +391,8 @@ def score_forest(rows: DataFrame, forest: Forest, label: str, part: str, setting
     return counts.groupBy("setting", "part").agg(F.sum("n").alias("n"), F.sum("correct").alias("correct"))
 
 
-def bootstrap_weights(train: DataFrame, key: str, n_trees: int, seed: int = 42) -> DataFrame:
-    """Per (tree, row): how often the row is drawn in that tree's size-n sample with replacement.
+def bootstrap_samples(train: DataFrame, key: str, n_trees: int, seed: int = 42) -> DataFrame:
+    """Rows with ``weights``: how often each tree's size-n sample with replacement holds them.  Rows that no tree drew are left out.
 
     Draw r of tree t picks the row of rank floor(u(seed, t, r) * n); draws
     are generated from the rows themselves, so n never reaches the driver.
@@ -394,5 +401,12 @@ def bootstrap_weights(train: DataFrame, key: str, n_trees: int, seed: int = 42)
     trees = ranked.select("_rank", "_n", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
     picks = trees.select("tree", F.floor(uniform(seed, F.concat(F.lit("bootstrap:"), F.col("tree").cast("string")),
                                                  F.col("_rank")) * F.col("_n")).cast("long").alias("_rank"))
-    counts = picks.groupBy("tree", "_rank").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    # Draws of one row lie far apart, so they are brought together before they are counted.
+    counts = picks.repartition("_rank").groupBy("_rank").agg(F.array(*[F.count_if(F.col("tree") == t).cast("int") for t in range(n_trees)]).alias("weights"))
     return ranked.join(counts, "_rank", "inner").drop("_rank", "_n")
+
+
+def bootstrap_weights(train: DataFrame, key: str, n_trees: int, seed: int = 42) -> DataFrame:
+    """The samples of :func:`bootstrap_samples` with one row per (tree, row) and its ``weight``."""
+    samples = bootstrap_samples(train, key, n_trees, seed)
+    return samples.select(*train.columns, F.posexplode("weights").alias("tree", "weight")).where("weight > 0").withColumn("weight", F.col("weight").cast("double"))

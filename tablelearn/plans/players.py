@@ -21,7 +21,7 @@ from tablelearn.operators.quantiles import exact_percentiles
 from tablelearn.operators.ranking import assign_folds, holdout_split
 from tablelearn.operators.scaling import Standardizer
 from tablelearn.operators.softmax import fit_softmax
-from tablelearn.operators.trees import bootstrap_weights, grow_forest, score_forest, split_candidates
+from tablelearn.operators.trees import bootstrap_samples, grow_forest, score_forest, split_candidates
 from tablelearn.session import scratch_path, stored
 from tablelearn.sources.tables import read_table
 
@@ -263,8 +263,8 @@ def _grow(train: DataFrame, feats, n_trees: int | None):
     if n_trees is None:
         rows = train.select(*feats, F.col("war_class").alias("label"), F.lit(1.0).alias("weight"), F.lit(0).alias("tree"))
     else:
-        rows = bootstrap_weights(train, "season_row_id", n_trees, SEED).select(
-            *feats, F.col("war_class").alias("label"), "weight", "tree")
+        rows = bootstrap_samples(train, "season_row_id", n_trees, SEED).select(
+            *feats, F.col("war_class").alias("label"), F.col("weights").alias("weight"), F.lit(0).alias("tree"))
     return grow_forest(rows, feats, CLASSES, max_depth=TREE_DEPTH, min_samples_split=2)
 
 
@@ -339,8 +339,9 @@ def player_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sampled(rows: DataFrame, n_trees: int) -> DataFrame:
-    """Rows with their weight in each tree's bootstrap sample."""
-    return bootstrap_weights(rows, "season_row_id", n_trees, SEED).withColumnRenamed("war_class", "label").select("tree", "weight", "label", *STATS)
+    """Rows with their weights in all trees' bootstrap samples."""
+    return bootstrap_samples(rows, "season_row_id", n_trees, SEED).select(
+        F.lit(0).alias("tree"), F.col("weights").alias("weight"), F.col("war_class").alias("label"), *STATS)
 
 
 def player_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,9 +354,9 @@ def player_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     dev = holdout_split(seasons.where(F.col("batch") == "dev"), "season_row_id", 0.2, seed=SEED, salt="split").cache()
     most = max(TUNED_TREES)
     samples = _sampled(dev.where(F.col("split") == "train"), most)
-    beside = F.explode(F.array(*[F.col("tree") + k * most for k in range(len(TUNED_FEATURES))]))
+    beside = F.concat(*["weight"] * len(TUNED_FEATURES))
     drawn = {k * most + t: n for k, n in enumerate(TUNED_FEATURES) for t in range(most)}
-    forest = grow_forest(samples.withColumn("tree", beside), STATS, CLASSES, max_depth=max(TUNED_DEPTHS), node_features=drawn, seed=SEED)
+    forest = grow_forest(samples.withColumn("weight", beside), STATS, CLASSES, max_depth=max(TUNED_DEPTHS), node_features=drawn, seed=SEED)
     choices = [(n, depth, k) for n in TUNED_TREES for depth in TUNED_DEPTHS for k in range(len(TUNED_FEATURES))]
     settings = [(list(range(k * most, k * most + n)), depth) for n, depth, k in choices]
     counted = score_forest(dev.withColumn("part", (F.col("split") == "validation").cast("int")), forest, "war_class", "part", settings).collect()

@@ -86,3 +86,15 @@ def test_few_passes_find_the_splits(spark, monkeypatch):
     forest = trees.grow_forest(rows.withColumn("label", F.expr("CAST(x + y + rand(3) / 2 > 1.2 AS int)")), ["x", "y"], [0, 1], max_depth=3)
     assert max(n.depth for n in forest.nodes.values()) == 3
     assert len(passes) <= 6
+
+
+def test_samples_keep_one_row_for_all_trees(spark):
+    """Trees of rows that hold their weights in all samples are those of one row for each tree and weight."""
+    df = spark.range(300).selectExpr("id AS key", "rand(1) AS x", "rand(2) AS y").withColumn("label", F.expr("CAST(x + y > 1 AS int)")).cache()
+    samples = trees.bootstrap_samples(df, "key", 3, 1).withColumn("first", F.lit(2))
+    assert samples.count() <= 300
+    apart = bootstrap_weights(df, "key", 3, 1).withColumn("tree", F.col("tree") + 2)
+    a = grow_forest(samples, ["x", "y"], [0, 1], weight="weights", tree_col="first", max_depth=3)
+    b = grow_forest(apart, ["x", "y"], [0, 1], max_depth=3)
+    assert a.trees() == b.trees() == [2, 3, 4]
+    assert all(grown(a, t) == grown(b, t) for t in a.trees())
