@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tablelearn.functions.keys import uniform
 from tablelearn.operators.curves import prefix_sums
@@ -391,6 +391,26 @@ def score_forest(rows: DataFrame, forest: Forest, label: str, part: str, setting
     return counts.groupBy("setting", "part").agg(F.sum("n").alias("n"), F.sum("correct").alias("correct"))
 
 
+def add_votes(rows: DataFrame, forest: Forest, names: list[str]) -> DataFrame:
+    """Add the share of trees that vote for each class, in columns ``names`` in the order of the classes; all null for a forest without trees.
+
+    Trees are walked on arrays of rows: as column expressions they would outgrow what Spark compiles.
+    """
+    ship_package(rows.sparkSession)
+    schema = StructType([*rows.schema.fields, *(StructField(name, DoubleType()) for name in names)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            votes = [pa.nulls(batch.num_rows, pa.float64()) for _ in names]
+            if forest.nodes:
+                values = np.stack([batch.column(f).to_numpy(zero_copy_only=False).astype(float) for f in forest.features], axis=1)
+                leaves = forest.walk(values)[:, -1]
+                votes = [pa.array((leaves == c).sum(axis=0) / len(leaves)) for c in forest.classes]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *votes], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
 def bootstrap_samples(train: DataFrame, key: str, n_trees: int, seed: int = 42) -> DataFrame:
     """Rows with ``weights``: how often each tree's size-n sample with replacement holds them.  Rows that no tree drew are left out.
 

@@ -21,7 +21,7 @@ from tablelearn.operators.quantiles import exact_percentiles
 from tablelearn.operators.ranking import assign_folds, holdout_split
 from tablelearn.operators.scaling import Standardizer
 from tablelearn.operators.softmax import fit_softmax
-from tablelearn.operators.trees import bootstrap_samples, grow_forest, score_forest, split_candidates
+from tablelearn.operators.trees import Forest, add_votes, bootstrap_samples, grow_forest, score_forest, split_candidates
 from tablelearn.session import scratch_path, stored
 from tablelearn.sources.tables import read_table
 
@@ -259,6 +259,22 @@ def player_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("n_left").cast("long"), F.col("n_right").cast("long"), "gain", "is_best")
 
 
+def grow_together(trains: list[DataFrame]) -> list[Forest]:
+    """One forest like that of :func:`player_forest` for each training set; all grow in the same passes.
+
+    Sets may have different numbers of features.  Those that a set lacks are missing in all its rows, so its trees never split on them.
+    """
+    counts = [sum(c.startswith("x") for c in train.columns) for train in trains]
+    feats = [f"x{j}" for j in range(max(counts))]
+    samples = None
+    for k, (train, count) in enumerate(zip(trains, counts)):
+        own = bootstrap_samples(train, "season_row_id", FOREST_TREES, SEED).withColumns({f: F.lit(None).cast("double") for f in feats[count:]}).select(
+            *feats, F.col("war_class").alias("label"), F.col("weights").alias("weight"), F.lit(k * FOREST_TREES).alias("tree"))
+        samples = own if samples is None else samples.unionByName(own)
+    grown = grow_forest(samples, feats, CLASSES, max_depth=TREE_DEPTH, min_samples_split=2)
+    return [Forest(feats[:count], CLASSES, {at: n for at, n in grown.nodes.items() if at[0] // FOREST_TREES == k}) for k, count in enumerate(counts)]
+
+
 def _grow(train: DataFrame, feats, n_trees: int | None):
     if n_trees is None:
         rows = train.select(*feats, F.col("war_class").alias("label"), F.lit(1.0).alias("weight"), F.lit(0).alias("tree"))
@@ -292,16 +308,7 @@ def _renamed(forest, names):
     return forest
 
 
-def forest_votes(forest, cols) -> list:
-    trees = forest.trees()
-    preds = [forest.predict(t, cols) for t in trees]
-    votes = []
-    for c in CLASSES:
-        cnt = F.lit(0)
-        for p in preds:
-            cnt = cnt + (p == F.lit(c)).cast("int")
-        votes.append(cnt / F.lit(float(len(trees))))
-    return votes
+VOTES = [f"vote_{c}" for c in CLASSES]
 
 
 def player_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,10 +316,8 @@ def player_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _set_frame(feature_sets(spark, data_dir, ["base"]), "base").cache()
     feats = [f"x{j}" for j in range(4)]
     forest = _grow(d.where(F.col("split") == "train"), feats, FOREST_TREES)
-    votes = forest_votes(forest, [F.col(f) for f in feats])
-    test = d.where(F.col("split") == "test")
-    return test.select("season_row_id", *[v.alias(f"vote_{c}") for c, v in zip(CLASSES, votes)],
-                       argmax_class(votes, CLASSES).alias("predicted"), "war_class")
+    test = add_votes(d.where(F.col("split") == "test"), forest, VOTES)
+    return test.select("season_row_id", *VOTES, argmax_class([F.col(v) for v in VOTES], CLASSES).alias("predicted"), "war_class")
 
 
 def player_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,21 +404,21 @@ def player_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
     """LDA, softmax and forest on each feature set: one-vs-rest metrics and curve areas per class on test."""
     fs = feature_sets(spark, data_dir).cache()
     scored = []
-    for name, cols in FEATURE_SETS.items():
-        d = _set_frame(fs, name).withColumn("_y", _class_index()).cache()
-        feats = [f"x{j}" for j in range(len(cols))]
+    frames = {name: _set_frame(fs, name).withColumn("_y", _class_index()).cache() for name in FEATURE_SETS}
+    forests = grow_together([d.where(F.col("split") == "train") for d in frames.values()])
+    for (name, d), forest in zip(frames.items(), forests):
+        feats = forest.features
         train = d.where(F.col("split") == "train")
-        test = d.where(F.col("split") == "test")
         lda = LDA.fit(train, feats, "war_class")
         lda_pred = argmax_class(lda.scores(feats), lda.classes)
         lda_scores = [(lda_pred == F.lit(c)).cast("double") for c in CLASSES]
         sm = fit_softmax(train, feats, "_y", 3, [SOFTMAX_LAMBDA], **SOFTMAX_DESCENT)
         sm_probs = sm.probabilities(0, 0, feats)
-        forest = _grow(train, feats, FOREST_TREES)
-        votes = forest_votes(forest, [F.col(f) for f in feats])
-        for model, sc, pred in (("lda", lda_scores, lda_pred), ("softmax", sm_probs, argmax_class(sm_probs, CLASSES)),
-                                ("forest", votes, argmax_class(votes, CLASSES))):
-            scored.append(test.select(F.lit(name).alias("feature_set"), F.lit(model).alias("model"), "season_row_id",
+        test = d.where(F.col("split") == "test")
+        votes = [F.col(v) for v in VOTES]
+        for model, rows, sc, pred in (("lda", test, lda_scores, lda_pred), ("softmax", test, sm_probs, argmax_class(sm_probs, CLASSES)),
+                                      ("forest", add_votes(test, forest, VOTES), votes, argmax_class(votes, CLASSES))):
+            scored.append(rows.select(F.lit(name).alias("feature_set"), F.lit(model).alias("model"), "season_row_id",
                                       "war_class", pred.alias("predicted"), F.array(*sc).alias("scores")))
     allp = scored[0]
     for s in scored[1:]:

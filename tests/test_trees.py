@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators import trees
-from tablelearn.operators.trees import bootstrap_weights, grow_forest
+from tablelearn.operators.trees import add_votes, bootstrap_weights, grow_forest
+from tablelearn.plans import players
 
 
 def entropy(counts):
@@ -98,3 +99,23 @@ def test_samples_keep_one_row_for_all_trees(spark):
     b = grow_forest(apart, ["x", "y"], [0, 1], max_depth=3)
     assert a.trees() == b.trees() == [2, 3, 4]
     assert all(grown(a, t) == grown(b, t) for t in a.trees())
+
+
+def test_forests_of_several_feature_sets_grow_in_the_same_passes(spark, monkeypatch):
+    """Each is the forest that its set grows alone, and its votes are no part of the plan that Spark compiles."""
+    rows = spark.range(400).selectExpr("id AS season_row_id", "rand(1) AS x0", "rand(2) AS x1", "rand(3) AS x2")
+    wide = rows.withColumn("war_class", F.expr("1 + CAST(x0 + x1 > 1 AS int) + CAST(x2 > 0.7 AS int)")).cache()
+    narrow = wide.drop("x2").where("season_row_id % 7 > 0")
+    passes, count = [], trees._count
+    monkeypatch.setattr(trees, "_count", lambda *args: passes.append(1) or count(*args))
+    together = players.grow_together([wide, narrow])
+    used = len(passes)
+    alone = [players._grow(d, f.features, players.FOREST_TREES) for d, f in zip((wide, narrow), together)]
+    assert used < len(passes) - used
+    for k, (a, b) in enumerate(zip(together, alone)):
+        assert [grown(a, k * players.FOREST_TREES + t) for t in b.trees()] == [grown(b, t) for t in b.trees()]
+    votes = add_votes(wide, together[0], players.VOTES)
+    assert "CASE WHEN x0" not in votes._jdf.queryExecution().toString()
+    cols = [F.col(f) for f in alone[0].features]
+    share = sum((alone[0].predict(t, cols) == 2).cast("int") for t in alone[0].trees()) / players.FOREST_TREES
+    assert not votes.where(F.abs(share - F.col("vote_2")) > 1e-12).count()
