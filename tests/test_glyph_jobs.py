@@ -7,7 +7,7 @@ import pytest
 
 from tablelearn.plans import glyphs
 
-NETWORK_JOBS = [glyphs.glyph_per_class_noise, glyphs.glyph_mlp_extended]
+NETWORK_JOBS = [glyphs.glyph_per_class_noise, glyphs.glyph_mlp_extended, glyphs.glyph_network_search]
 
 
 @pytest.fixture(scope="module")
