@@ -7,7 +7,7 @@ import pytest
 
 from tablelearn.plans import glyphs
 
-NETWORK_JOBS = [glyphs.glyph_per_class_noise, glyphs.glyph_mlp_extended, glyphs.glyph_network_search]
+NETWORK_JOBS = [glyphs.glyph_per_class_noise, glyphs.glyph_mlp_extended, glyphs.glyph_network_search, glyphs.glyph_fill_labels]
 
 
 @pytest.fixture(scope="module")
@@ -34,13 +34,15 @@ def test_network_jobs_pair_and_split_images_once(spark, made_up, short_training,
     monkeypatch.setattr(glyphs, "paired", lambda *a: calls.append(a) or pair(*a))
     out = job(spark, made_up).toPandas()
     assert len(calls) == 1
+    if job is glyphs.glyph_fill_labels:
+        assert sorted(out.image_id) == list(range(60, 66)) and out.predicted.between(0, 46).all()
     if job is glyphs.glyph_per_class_noise:
         assert set(out.model) == {"baseline", "adam", "search_best"} and (out[out.sigma == 0]["drop"] == 0).all()
         assert (out.groupby("label").n.nunique() == 1).all()
 
 
 def test_labels_are_not_sent_to_every_machine(spark, made_up, short_training, capsys):
-    for df in (glyphs.paired(spark, made_up),):
+    for df in (glyphs.paired(spark, made_up), glyphs.glyph_fill_labels(spark, made_up)):
         capsys.readouterr()
         df.explain()
         plan = capsys.readouterr().out
