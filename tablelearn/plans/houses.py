house_clean_export: rank the exported rows once instead of three times

Symptom: Writing the raw files, fitting the scaling and writing the scaled files each prepared, ranked and shuffled all dev listings again.
Evidence: Three identical stages of 988,713 rows each, ten times sf0.1; 396 MB shuffled in all.
Fix: Keep the split rows on disk until both copies are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1860 -> 1218 s, shuffle 4.06 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 7.75 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8222 -> 4632 s, shuffle 23.32 -> 12.51 GB, spill 0.00 -> 0.00 GB, read 66.24 -> 46.58 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1568 -> 1100 s, shuffle 4.06 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 7.73 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from tablelearn.functions.guards import finite, is_finite, safe_div, safe_log1p, safe_sqrt
 from tablelearn.operators import linear
@@ -675,9 +676,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def house_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write cleaned dev listings as train / validation CSV folders (raw and scaled) and read them back."""
-    rows = clean_export_rows(house_prepared_features(spark, data_dir))
+    # Both copies and the scaling read the split rows: rank them once. They stay on disk, so that they take no memory from tasks.
+    rows = clean_export_rows(house_prepared_features(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
     path = scratch_path(spark, "house-clean-export")
     export_splits(rows, path + "/raw", path + "/scaled")
+    rows.unpersist()
     return read_export(spark, path + "/raw")
 
 
