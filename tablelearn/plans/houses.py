house_learning_curve: derive the features once before the rows are split

Symptom: Splitting the dev listings derived all features twice, once to count rows and once to rank them.
Evidence: On ten times sf0.1, the second derivation was the largest stage, about 25 of 95 CPU seconds.
Fix: Keep the features on disk until the split rows exist, keep the split rows on disk instead of in memory, and release both when they have been used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1212 -> 1201 s, shuffle 3.52 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 8.83 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4531 -> 3221 s, shuffle 20.25 -> 20.25 GB, spill 0.00 -> 0.00 GB, read 69.49 -> 52.69 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1222 -> 964 s, shuffle 3.52 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 8.82 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -845,11 +845,14 @@ def house_learning_curve(spark: SparkSession, data_dir: str, step: int = 50) ->
     accumulated with a running window over blocks; each prefix is then solved
     inside a task, so neither rows nor per-block state pass through the driver.
     """
-    rows = clean_export_rows(house_prepared_features(spark, data_dir)).cache()
+    # Splitting passes over the features twice, and the curve over the split rows five times: both are worked out once and kept on disk.
+    dev = house_prepared_features(spark, data_dir).where(F.col("batch") == "dev").persist(StorageLevel.DISK_ONLY)
+    rows = clean_export_rows(dev).persist(StorageLevel.DISK_ONLY)
     cols = FEATURES + ["precio"]
     p = len(FEATURES)
     q = len(cols)
     val_m = collect_moments(rows.where(F.col("split") == "validation"), cols)[()]
+    dev.unpersist()
     train = rows.where(F.col("split") == "train")
     shift = column_means(train, cols)
     ranked = add_rank(train, "listing_id", SEED, "curve", rank_col="_r", total_col="_n")
@@ -860,6 +863,7 @@ def house_learning_curve(spark: SparkSession, data_dir: str, step: int = 50) ->
     # Running totals over blocks, range-partitioned: no task holds every block.
     cum = prefix_sums(blocks, [F.col("block").asc()], {c: F.col(c) for c in sums}).select(
         "block", *[F.col(f"cum_{c}").alias(c) for c in sums])
+    rows.unpersist()  # the running sums are written
     val_n, val_mean, val_C = val_m.n, val_m.mean, val_m.C
     ship_package(spark)
 
